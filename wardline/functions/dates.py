@@ -63,7 +63,7 @@ def weekday_code(d: Column) -> Column:
 def parse_date_text(text: Column) -> Column:
     """Parse date text given as MMddyyyy, yyyyMMdd or an ISO form; null when nothing fits."""
     return F.coalesce(
-        F.try_to_date(text, F.lit(MMDDYYYY)),
-        F.try_to_date(text, F.lit(YYYYMMDD)),
+        F.try_to_date(text, MMDDYYYY),
+        F.try_to_date(text, YYYYMMDD),
         F.try_to_date(text),
     )

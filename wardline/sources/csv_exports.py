@@ -43,7 +43,7 @@ def read_csv_export(spark: SparkSession, path: str, table: str, header: bool = T
         if types.get(name) == "timestamp":
             cols.append(F.try_to_timestamp(text, F.lit(TIMESTAMP_TEXT)).alias(name))
         elif types.get(name) == "date":
-            cols.append(F.try_to_date(text, F.lit(DATE_TEXT)).alias(name))
+            cols.append(F.try_to_date(text, DATE_TEXT).alias(name))
         else:
             cols.append(text.alias(name))
     file_order = F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
