@@ -2,7 +2,7 @@
 
 ``number_rows`` sorts with a range partitioning (the sort key is sampled, so
 partitions are balanced even when one patient holds many records), cuts the
-lineage with a reliable checkpoint, counts the rows of every partition,
+lineage by writing the sorted rows to the checkpoint folder, counts the rows of every partition,
 prefix-sums that per-partition table and adds each row's position inside
 its partition.  Positions come from ``monotonically_increasing_id``, which
 encodes the partition index in its upper bits.
@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.session import materialize
+
 _PART, _POS, _N, _OFFSET = "_part", "_pos", "_n", "_offset"
 
 
@@ -36,15 +38,15 @@ def _partition_offsets(df: DataFrame, value: Column) -> DataFrame:
 def number_rows(df: DataFrame, order: Sequence[Column], counter: str = "counter") -> DataFrame:
     """Add ``counter`` = 1..n in ``order`` (ties are numbered in an arbitrary order).
 
-    The sorted rows are checkpointed (``spark.checkpoint.dir``) so that the
-    numbers stay fixed if a task or executor is lost afterwards.
+    The sorted rows are written to the checkpoint folder and read back, so
+    the numbers stay fixed if a task or executor is lost afterwards.
     """
     ordered = (
         df.orderBy(*order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    ordered = materialize(ordered, "numbered")
     offsets = _partition_offsets(ordered, F.lit(1))
     local = F.col(_POS) - F.shiftleft(F.col(_PART).cast("long"), 33)
     return (
@@ -69,8 +71,8 @@ def running_distinct_count(df: DataFrame, key: Column, counter: str, out: str) -
         .withColumn("_first", F.coalesce(F.col("_first"), F.lit(0)))
         .repartitionByRange(F.col(counter))
         .withColumn(_PART, F.spark_partition_id())
-        .checkpoint(eager=True)
     )
+    flagged = materialize(flagged, "first-sight")
     offsets = _partition_offsets(flagged, F.col("_first"))
     inside = Window.partitionBy(_PART).orderBy(counter).rowsBetween(Window.unboundedPreceding, 0)
     return (

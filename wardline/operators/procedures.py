@@ -15,9 +15,9 @@ PROCEDURE_SLOTS = 25
 
 def admissions(encounters: DataFrame) -> DataFrame:
     """Admission date per encounter id, from its row with the lowest ``src_order``."""
-    first = F.min(F.struct(F.col("src_order"), F.col("start_ts")))
+    first_start = F.min_by(F.col("start_ts"), F.col("src_order"))
     return encounters.filter(F.col("encounter_id").isNotNull()).groupBy("encounter_id").agg(
-        dates.utc_date(first.getField("start_ts")).alias("admit_date"))
+        dates.utc_date(first_start).alias("admit_date"))
 
 
 def dated_procedures(procedures: DataFrame, admitted: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Dates in every layout are cut from UTC timestamps.
 SESSION_TIME_ZONE = "UTC"
@@ -72,3 +72,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one job's files."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/wardline/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint root and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but stores columnar,
+    compressed files instead of serialized rows, and later stages read
+    only the columns they use.  Files live in the shared checkpoint folder,
+    so the result survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
