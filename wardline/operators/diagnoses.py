@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.joins import bounded_broadcast
 from wardline.operators.lists import first_n_lists, whole_lists
 
 # Principal diagnosis plus 24 further diagnosis slots.
@@ -18,7 +17,7 @@ def mapped_claim_lines(claims: DataFrame, crosswalk: DataFrame) -> DataFrame:
     ``crosswalk`` is the prepared lookup (snomed_code, icd_code); codes must
     match exactly.
     """
-    lookup = bounded_broadcast(crosswalk.filter(F.col("icd_code") != ""))
+    lookup = crosswalk.filter(F.col("icd_code") != "")
     joined = claims.join(lookup, claims["diagnosis_code"] == lookup["snomed_code"])
     return joined.select(
         F.col("src_order").alias("claim_order"),
@@ -50,8 +49,8 @@ def diagnosis_whole_lists(mapped: DataFrame) -> DataFrame:
 
 def with_reason_icd(encounters: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Add ``reason_icd``: the encounter's reason translated, empty text when unmapped."""
-    lookup = bounded_broadcast(crosswalk.select(
-        F.col("snomed_code").alias("_reason_key"), F.col("icd_code").alias("_reason_icd")))
+    lookup = crosswalk.select(
+        F.col("snomed_code").alias("_reason_key"), F.col("icd_code").alias("_reason_icd"))
     joined = encounters.join(lookup, encounters["reason_code"] == lookup["_reason_key"], "left")
     return joined.withColumn("reason_icd", F.coalesce(F.col("_reason_icd"), F.lit(""))).drop(
         "_reason_key", "_reason_icd")

@@ -1,7 +1,9 @@
 """Encounter enrichment from the reference tables and observations.
 
-Reference tables are recoded before the join (the small side does the
-work) and broadcast only after a bounded row count.
+Reference tables are recoded before the join, so the small side does the
+work.  The joins carry no broadcast hint: Spark broadcasts a side only when
+its measured size is below ``spark.sql.autoBroadcastJoinThreshold`` (and,
+with AQE, re-checks that at run time), and otherwise joins by shuffle.
 """
 
 from __future__ import annotations
@@ -11,7 +13,6 @@ from pyspark.sql import functions as F
 
 from wardline.functions import codes
 from wardline.functions.draws import DEFAULT_SEED, weighted_choice
-from wardline.operators.joins import bounded_broadcast
 
 # Characters of the registry id reported as the short and long facility id.
 FACILITY_ID_SHORT = 6
@@ -24,7 +25,7 @@ def with_city_county(df: DataFrame, city_col: str, out: str, city_table: DataFra
     Cities match case-insensitively after trimming; an unknown or null city
     is placed in Los Angeles county.
     """
-    table = bounded_broadcast(city_table.select("city_key", "county_name"))
+    table = city_table.select("city_key", "county_name")
     keyed = df.withColumn("_city_key", F.upper(F.trim(F.col(city_col))))
     joined = keyed.join(table, keyed["_city_key"] == table["city_key"], "left")
     county = F.coalesce(F.col("county_name"), F.lit(codes.DEFAULT_COUNTY))
@@ -35,7 +36,7 @@ def with_city_county(df: DataFrame, city_col: str, out: str, city_table: DataFra
 def facility_table(organizations: DataFrame, registry: DataFrame, city_table: DataFrame) -> DataFrame:
     """Per organization: name, state facility ids, hospital ZIP and county code."""
     orgs = organizations.select("organization_id", F.col("name").alias("facility_name"), "city", "zip")
-    ids = bounded_broadcast(registry.select(F.col("name").alias("_reg_name"), "hcai_id"))
+    ids = registry.select(F.col("name").alias("_reg_name"), "hcai_id")
     matched = orgs.join(ids, orgs["facility_name"] == ids["_reg_name"], "left")
     hcai = F.coalesce(F.col("hcai_id"), F.lit(""))
     table = matched.select(
@@ -51,7 +52,7 @@ def facility_table(organizations: DataFrame, registry: DataFrame, city_table: Da
 
 def with_facility(encounters: DataFrame, facilities: DataFrame) -> DataFrame:
     """Attach facility name, ids, ZIP and county; no organization gives empty ids."""
-    joined = encounters.join(bounded_broadcast(facilities), "organization_id", "left")
+    joined = encounters.join(facilities, "organization_id", "left")
     return joined.withColumn("oshpd_id", F.coalesce("oshpd_id", F.lit(""))).withColumn(
         "oshpd_id9", F.coalesce("oshpd_id9", F.lit("")))
 
@@ -70,7 +71,7 @@ def payer_table(payers: DataFrame) -> DataFrame:
 
 def with_payer(encounters: DataFrame, payers: DataFrame) -> DataFrame:
     """Attach payer categories and plan code; an unknown payer is category 09, plan 0000."""
-    joined = encounters.join(bounded_broadcast(payer_table(payers)), "payer_id", "left")
+    joined = encounters.join(payer_table(payers), "payer_id", "left")
     return (
         joined.withColumn("pay_cat", F.coalesce("pay_cat", F.lit("09")))
         .withColumn("pay_cat_ip", F.coalesce("pay_cat_ip", F.lit("09")))

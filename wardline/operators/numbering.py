@@ -8,7 +8,7 @@ its partition.  Positions come from ``monotonically_increasing_id``, which
 encodes the partition index in its upper bits.
 
 ``running_distinct_count`` turns "distinct keys seen so far" into a running
-sum of first-sight flags, computed the same way.
+sum of first-sight flags, computed per block of consecutive numbers.
 """
 
 from __future__ import annotations
@@ -22,11 +22,16 @@ from wardline.session import materialize
 
 _PART, _POS, _N, _OFFSET = "_part", "_pos", "_n", "_offset"
 
+# Rows per block of the running distinct count; the per-block offsets table
+# has one row per block, which keeps its broadcast small.
+COUNTER_BLOCK = 1_000_000
+
 
 def _partition_offsets(df: DataFrame, value: Column) -> DataFrame:
     """Per partition: the sum of ``value`` over all earlier partitions.
 
-    One row per partition, so broadcasting it is bounded by the partition count.
+    One row per partition (or block), so broadcasting it is bounded by the
+    partition count.
     """
     sizes = df.groupBy(_PART).agg(F.sum(value).alias(_N))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
@@ -61,7 +66,10 @@ def running_distinct_count(df: DataFrame, key: Column, counter: str, out: str) -
 
     ``counter`` must number the rows 1..n.  The first row of each key is
     found by an aggregation (partial aggregation makes a hot key cheap) and
-    joined back on the unique counter, never on the key itself.
+    joined back on the unique counter, never on the key itself.  The running
+    sum of first-sight flags is taken per block of ``COUNTER_BLOCK``
+    consecutive counters plus the flags of all earlier blocks, so no window
+    spans all rows.
     """
     keyed = df.withColumn("_key", key)
     firsts = keyed.groupBy("_key").agg(F.min(counter).alias(counter)).select(
@@ -69,10 +77,8 @@ def running_distinct_count(df: DataFrame, key: Column, counter: str, out: str) -
     flagged = (
         keyed.join(firsts, counter, "left")
         .withColumn("_first", F.coalesce(F.col("_first"), F.lit(0)))
-        .repartitionByRange(F.col(counter))
-        .withColumn(_PART, F.spark_partition_id())
+        .withColumn(_PART, F.floor((F.col(counter) - 1) / COUNTER_BLOCK))
     )
-    flagged = materialize(flagged, "first-sight")
     offsets = _partition_offsets(flagged, F.col("_first"))
     inside = Window.partitionBy(_PART).orderBy(counter).rowsBetween(Window.unboundedPreceding, 0)
     return (

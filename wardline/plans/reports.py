@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wardline.functions import codes, dates
 from wardline.operators import encounters, enrich, linkage, patients, profiling
-from wardline.operators.joins import bounded_broadcast
 from wardline.plans import sql_text as q
 from wardline.sources.lookups import crosswalk_lookup, registry_lookup
 from wardline.sources.schemas import SCHEMAS, SOURCE_TABLES
@@ -113,7 +112,7 @@ FROM r GROUP BY pay_cat
 def unmapped_diagnosis_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claim diagnosis codes the crosswalk cannot translate, with line and encounter counts."""
     claims = read_table(spark, source_dir, "claims").filter(F.col("diagnosis_code").isNotNull())
-    lookup = bounded_broadcast(crosswalk_lookup(read_table(spark, source_dir, "code_crosswalk")))
+    lookup = crosswalk_lookup(read_table(spark, source_dir, "code_crosswalk"))
     joined = claims.join(lookup, claims["diagnosis_code"] == lookup["snomed_code"], "left")
     unmapped = joined.filter(F.col("icd_code").isNull() | (F.col("icd_code") == ""))
     return unmapped.groupBy("diagnosis_code").agg(
@@ -243,7 +242,7 @@ def approx_distinct_patients_by_facility(spark: SparkSession, source_dir: str) -
     estimates = rows.groupBy("organization_id").agg(
         F.approx_count_distinct("patient_id", DISTINCT_SKETCH_RSD).alias("estimate"))
     small = estimates.filter(F.col("estimate") <= EXACT_DISTINCT_LIMIT).select("organization_id")
-    exact = rows.join(bounded_broadcast(small), "organization_id", "left_semi").groupBy(
+    exact = rows.join(small, "organization_id", "left_semi").groupBy(
         "organization_id").agg(F.count_distinct("patient_id").alias("exact"))
     return estimates.join(exact, "organization_id", "left").select(
         "organization_id", F.coalesce("exact", "estimate").cast("long").alias("patients_approx"))
@@ -273,7 +272,7 @@ def unmatched_facilities(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("organization_id").isNotNull())
     per_org = enc.groupBy("organization_id").agg(F.count(F.lit(1)).alias("inpatient_rows"))
     orgs = read_table(spark, source_dir, "organizations").select("organization_id", "name")
-    names = bounded_broadcast(registry_lookup(read_table(spark, source_dir, "hospital_registry")).select("name"))
+    names = registry_lookup(read_table(spark, source_dir, "hospital_registry")).select("name")
     unmatched = orgs.join(names, "name", "left_anti")
     return unmatched.join(per_org, "organization_id").select("organization_id", "name", "inpatient_rows")
 
