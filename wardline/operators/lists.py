@@ -1,9 +1,10 @@
 """Ordered lists per group, built without gathering a hot group in one task.
 
-``first_n`` keeps the first n rows of every group in two window passes: the
-first pass splits each group by a hash of the order column, so a group that
-holds a large share of all rows is spread over many tasks, and keeps n rows
-per piece; the second pass ranks the at most ``n * pieces`` survivors.
+``first_n`` keeps the first n rows of every group with a rank filter.
+Spark plans it as a window group limit that runs on both sides of the
+shuffle: every map task keeps at most n rows per group before exchanging,
+so even a group holding a large share of all rows sends at most n rows per
+task, and the final ranking sees at most ``n * map tasks`` rows of it.
 
 ``whole_lists`` builds an uncapped list: rows are first collected in
 sorted chunks of consecutive order values, then the chunks are
@@ -18,22 +19,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HASH_PIECES = 16
 CHUNK_ORDER_SPAN = 4096
 
 
 def first_n(df: DataFrame, group: Sequence[str], order: str, n: int, position: str = "_pos") -> DataFrame:
     """Rows ranked 1..n within their group by ``order``, with their rank in ``position``."""
-    piece = F.pmod(F.xxhash64(F.col(order)), F.lit(HASH_PIECES))
-    by_piece = Window.partitionBy(*group, "_piece").orderBy(order)
-    reduced = (
-        df.withColumn("_piece", piece)
-        .withColumn(position, F.row_number().over(by_piece))
-        .filter(F.col(position) <= n)
-        .drop("_piece")
-    )
     by_group = Window.partitionBy(*group).orderBy(order)
-    return reduced.withColumn(position, F.row_number().over(by_group)).filter(F.col(position) <= n)
+    return df.withColumn(position, F.row_number().over(by_group)).filter(F.col(position) <= n)
 
 
 def first_n_lists(
