@@ -47,6 +47,9 @@ CASES = [
     (reports.postpartum_larc_rate, reports.POSTPARTUM_LARC_RATE_SQL),
     (reports.top_procedures_per_facility, reports.TOP_PROCEDURES_PER_FACILITY_SQL),
     (reports.unmatched_facilities, reports.UNMATCHED_FACILITIES_SQL),
+    (reports.discharges_by_county_year, reports.DISCHARGES_BY_COUNTY_YEAR_SQL),
+    (reports.payer_mix_by_facility, reports.PAYER_MIX_BY_FACILITY_SQL),
+    (reports.readmissions_30d, reports.READMISSIONS_30D_SQL),
     (ingest.source_ingest, ingest.SOURCE_INGEST_SQL),
     (ingest.encounter_upsert, ingest.ENCOUNTER_UPSERT_SQL),
     (streaming.streaming_discharge_extract, streaming.STREAMING_DISCHARGE_EXTRACT_SQL),

@@ -283,3 +283,90 @@ FROM encounters e JOIN organizations o ON e.organization_id = o.organization_id
 WHERE e.{q.INPATIENT} AND o.name NOT IN (SELECT ltrim(name) FROM hospital_registry WHERE name IS NOT NULL)
 GROUP BY 1, 2
 """
+
+
+def discharges_by_county_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current inpatient discharges and distinct patients per patient county code and discharge year."""
+    cur = current_inpatient(spark, source_dir).filter(F.col("stop_ts").isNotNull()).select(
+        "patient_id", F.year(dates.utc_date(F.col("stop_ts"))).alias("dsch_yr"))
+    pats = read_table(spark, source_dir, "patients").select(
+        "patient_id", codes.county_code(F.col("county")).alias("patcnty"))
+    return cur.join(pats, "patient_id").groupBy("patcnty", "dsch_yr").agg(
+        F.count(F.lit(1)).alias("discharges"), F.count_distinct("patient_id").alias("patients"))
+
+
+DISCHARGES_BY_COUNTY_YEAR_SQL = f"""
+WITH {q.CURRENT}
+SELECT {q.county('p.county')} AS patcnty, CAST(year(timezone('UTC', c.stop_ts)) AS INTEGER) AS dsch_yr,
+  count(*) AS discharges, count(DISTINCT p.patient_id) AS patients
+FROM cur c JOIN patients p ON c.patient_id = p.patient_id
+WHERE c.{q.INPATIENT} AND c.stop_ts IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def payer_mix_by_facility(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current inpatient discharges per organization and payer category, with their share."""
+    cur = current_inpatient(spark, source_dir).select("organization_id", "payer_id")
+    rows = enrich.with_payer(cur, read_table(spark, source_dir, "payers"))
+    counts = rows.groupBy("organization_id", "pay_cat").agg(F.count(F.lit(1)).alias("discharges"))
+    per_org = Window.partitionBy("organization_id")
+    return counts.withColumn("share", F.col("discharges") / F.sum("discharges").over(per_org))
+
+
+PAYER_MIX_BY_FACILITY_SQL = f"""
+WITH {q.CURRENT},
+n AS (SELECT c.organization_id, {q.payer_category('y.name', 'y.ownership', '02')} AS pay_cat, count(*) AS discharges
+      FROM cur c LEFT JOIN payers y ON c.payer_id = y.payer_id WHERE c.{q.INPATIENT} GROUP BY 1, 2)
+SELECT organization_id, pay_cat, discharges,
+  discharges / sum(discharges) OVER (PARTITION BY organization_id) AS share
+FROM n
+"""
+
+# Days after discharge within which a new admission counts as a readmission.
+READMISSION_DAYS = 30
+
+
+def readmissions_30d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Discharges followed by the same patient's next admission within 30 days, per organization.
+
+    Current inpatient discharges of known patients are numbered in
+    (patient, admission time, encounter id) order with the distributed
+    numbering; a discharge's next stay is the row numbered one higher, found
+    by a one-to-one join on that number, so no window or pair set spans a
+    patient's stays.
+    """
+    from wardline.operators.numbering import number_rows
+
+    cur = current_inpatient(spark, source_dir).filter(F.col("stop_ts").isNotNull())
+    pats = read_table(spark, source_dir, "patients").select("patient_id")
+    stays = cur.join(pats, "patient_id").select(
+        "encounter_id", "patient_id", "organization_id", "start_ts",
+        dates.utc_date(F.col("start_ts")).alias("admit_date"), dates.utc_date(F.col("stop_ts")).alias("dsch_date"))
+    numbered = number_rows(stays, [F.col("patient_id"), F.col("start_ts"), F.col("encounter_id")], "n")
+    following = numbered.select(
+        (F.col("n") - 1).alias("n"), F.col("patient_id").alias("next_patient"),
+        F.col("admit_date").alias("next_admit"))
+    gap = F.datediff(F.col("next_admit"), F.col("dsch_date"))
+    flagged = numbered.join(following, "n", "left").withColumn(
+        "readmitted", (F.col("next_patient") == F.col("patient_id")) & (gap >= 0) & (gap <= READMISSION_DAYS))
+    return flagged.groupBy("organization_id").agg(
+        F.count(F.lit(1)).alias("discharges"),
+        F.count(F.when(F.col("readmitted"), True)).alias("readmissions"),
+    ).withColumn("rate", F.col("readmissions") / F.col("discharges"))
+
+
+READMISSIONS_30D_SQL = f"""
+WITH {q.CURRENT},
+s AS (SELECT c.encounter_id, c.patient_id, c.organization_id, {q.utc_date('c.stop_ts')} AS dsch_date,
+        lead(c.patient_id) OVER w AS next_patient, lead({q.utc_date('c.start_ts')}) OVER w AS next_admit
+      FROM cur c JOIN patients p ON c.patient_id = p.patient_id
+      WHERE c.{q.INPATIENT} AND c.stop_ts IS NOT NULL
+      WINDOW w AS (ORDER BY c.patient_id, c.start_ts, c.encounter_id))
+SELECT organization_id, count(*) AS discharges,
+  count(*) FILTER (WHERE next_patient = patient_id AND date_diff('day', dsch_date, next_admit) BETWEEN 0 AND 30)
+    AS readmissions,
+  count(*) FILTER (WHERE next_patient = patient_id AND date_diff('day', dsch_date, next_admit) BETWEEN 0 AND 30)
+    / count(*) AS rate
+FROM s GROUP BY organization_id
+"""
