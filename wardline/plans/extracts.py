@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardline.operators import encounters, layouts
 from wardline.plans import records, selection
 from wardline.plans import sql_text as q
-from wardline.session import work_dir
+from wardline.session import materialize, work_dir
 from wardline.sinks import files
 from wardline.sources.tables import Sources
 
@@ -79,15 +79,23 @@ def larc_study_extract(spark: SparkSession, source_dir: str, out_dir: str | None
 
 
 def _split_by_year(spark: SparkSession, laid_out: DataFrame, year_col: str, name: str,
-                   out_dir: str | None) -> DataFrame:
-    """Write the full extract and one folder per year; return records per year."""
+                   out_dir: str | None, helpers: tuple[str, ...] = ()) -> DataFrame:
+    """Write the full extract and one folder per year; return records per year.
+
+    ``helpers`` are columns carried only to split the rows; they are not
+    written.  The counts are kept in the checkpoint folder, so the records
+    are computed once for both writes and the counts.
+    """
     root = out_dir or work_dir(spark, name)
     kept = laid_out.persist(StorageLevel.MEMORY_AND_DISK)
-    files.write_csv(kept, f"{root}/full")
-    files.write_by_year(kept, f"{root}/by_year", year_col)
-    counts = kept.groupBy(F.col(year_col).cast("int").alias("dsch_yr")).agg(
-        F.count(F.lit(1)).alias("records"))
-    return counts
+    try:
+        files.write_csv(kept.drop(*helpers), f"{root}/full")
+        files.write_by_year(kept, f"{root}/by_year", year_col, drop=helpers)
+        counts = kept.groupBy(F.col(year_col).cast("int").alias("dsch_yr")).agg(
+            F.count(F.lit(1)).alias("records"))
+        return materialize(counts, f"{name}-counts")
+    finally:
+        kept.unpersist()
 
 
 def pdd_yearly_extract(spark: SparkSession, source_dir: str, years: str = PDD_YEARS,
@@ -104,15 +112,15 @@ def pdd_yearly_extract(spark: SparkSession, source_dir: str, years: str = PDD_YE
 
 
 def inpatient_yearly_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Inpatient records written whole and split per discharge year (null year included)."""
+    """Inpatient records written whole and split per discharge year (null year included).
+
+    The inpatient layout has no year column; the discharge date inside
+    every file carries the year, and the split uses a helper copy of it.
+    """
     src = Sources.load(spark, source_dir)
     recs = records.discharge_records(src, records.ExtractOptions())
     laid_out = layouts.conform(recs, layouts.INPATIENT_FIELDS, keep=("dsch_yr",))
-    root = out_dir or work_dir(spark, "inpatient-yearly")
-    kept = laid_out.persist(StorageLevel.MEMORY_AND_DISK)
-    files.write_csv(kept.drop("dsch_yr"), f"{root}/full")
-    files.write_by_year(kept, f"{root}/by_year", "dsch_yr")
-    return kept.groupBy(F.col("dsch_yr").cast("int").alias("dsch_yr")).agg(F.count(F.lit(1)).alias("records"))
+    return _split_by_year(spark, laid_out, "dsch_yr", "inpatient-yearly", out_dir, helpers=("dsch_yr",))
 
 
 _YEARLY_RECORDS = f"""

@@ -41,14 +41,15 @@ def write_fixed_width(lines: DataFrame, path: str, single_file: bool = False,
 
 
 def write_by_year(df: DataFrame, path: str, year: str, as_text: bool = False,
-                  mode: str = "overwrite") -> str:
+                  mode: str = "overwrite", drop: tuple[str, ...] = ()) -> str:
     """One folder per value of ``year`` (``discharge_year=YYYY``); empty years get none.
 
     The partition column is a copy of ``year``, so the year column itself
     remains in every file.  With ``as_text`` the frame holds fixed-width
-    lines in ``value`` plus the ``year`` column.
+    lines in ``value`` plus the ``year`` column.  ``drop`` names helper
+    columns that are not written.
     """
-    split = df.withColumn(YEAR_PARTITION, F.col(year))
+    split = df.withColumn(YEAR_PARTITION, F.col(year)).drop(*drop)
     if as_text:
         split = split.select("value", YEAR_PARTITION)
         split.write.mode(mode).partitionBy(YEAR_PARTITION).text(path)
