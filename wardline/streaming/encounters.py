@@ -1,14 +1,18 @@
 """Keeping discharge tables current while encounter exports stream in.
 
 Encounter rows arrive as Parquet files in any order, some months late and
-some revising earlier rows.  Each micro-batch is merged into the
-current-state table (latest ``exported_at`` wins, ties to the greater
-``src_order``); the merge is idempotent, so a batch replayed after a stop
-changes nothing, and the stream's checkpoint records which files were
-processed.  No row is discarded for lateness: the current state, not a
-watermark, decides what counts.  The discharge tables are then derived
-from the current state, so a revised version replaces (or removes) the
-row or count of its earlier version.
+some revising earlier rows.  A streaming aggregation keeps the current
+version of every ``encounter_id`` in Spark's state store (latest
+``exported_at`` wins, ties to the greater ``src_order``), so each
+micro-batch costs work in proportion to its own rows.  In update mode every
+batch emits the new current rows of the ids it touched; they are appended
+to a change log, one folder per batch id, written with overwrite so that a
+batch replayed after a stop replaces its own folder instead of adding to
+it.  The stream's checkpoint holds the processed files and the state.  No
+row is discarded for lateness: there is no watermark, the current state
+decides what counts.  The discharge tables read the latest change of each
+id, so a revised version replaces (or removes) the row or count of its
+earlier version.
 """
 
 from __future__ import annotations
@@ -18,12 +22,12 @@ from pyspark.sql import functions as F
 
 from wardline.functions import codes, dates
 from wardline.operators import encounters
-from wardline.plans.ingest import latest_snapshot, merge_encounters
 from wardline.session import ensure_utc, work_dir
 from wardline.sources.schemas import SCHEMAS
 from wardline.sources.tables import read_table
 
-CURRENT = "current"
+CHANGES = "changes"
+BATCH = "batch_id"
 
 
 def run_encounter_stream(spark: SparkSession, source: str, state: str, checkpoint: str,
@@ -31,27 +35,29 @@ def run_encounter_stream(spark: SparkSession, source: str, state: str, checkpoin
     """Process every encounter file available under ``source`` into ``state``, then stop.
 
     Rerunning with the same ``checkpoint`` continues where the last run
-    stopped; files already merged are not read again.
+    stopped; files already processed are not read again.
     """
     ensure_utc(spark)
     reader = spark.readStream.schema(SCHEMAS["encounters"]).option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source)
+    latest = encounters.current_versions(reader.parquet(source))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_encounters(batch.sparkSession, batch, state)
+    def append_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{state}/{CHANGES}/{BATCH}={batch_id}")
 
-    query = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    query = (latest.writeStream.outputMode("update").foreachBatch(append_changes)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def current_state(spark: SparkSession, state: str) -> DataFrame:
-    snapshot = latest_snapshot(spark, state)
-    if snapshot is None:
-        raise FileNotFoundError(f"no complete snapshot under {state}")
-    return spark.read.parquet(f"{snapshot}/{CURRENT}")
+    """The current version of every encounter id: its change from the latest batch."""
+    changes = spark.read.parquet(f"{state}/{CHANGES}")
+    cols = [c for c in changes.columns if c not in ("encounter_id", BATCH)]
+    latest = changes.groupBy("encounter_id").agg(
+        F.max(F.struct(F.col(BATCH).alias("_b"), *[F.col(c) for c in cols])).alias("_v"))
+    return latest.select("encounter_id", *[F.col(f"_v.{c}").alias(c) for c in cols])
 
 
 def discharge_table(current: DataFrame, patients: DataFrame) -> DataFrame:
