@@ -39,8 +39,10 @@ def test_incomplete_snapshot_is_ignored(spark):
     target = os.path.join(_scratch(), "t")
     ingest.merge_encounters(spark, read_table(spark, src, "encounters"), target)
     # a merge that stopped before finishing leaves a snapshot without its marker
-    os.makedirs(os.path.join(target, "1", "current"))
-    assert ingest.latest_snapshot(spark, target).endswith("/0")
+    os.makedirs(os.path.join(target, "0000000001-stopped", "current"))
+    assert os.path.basename(ingest.latest_snapshot(spark, target)).startswith("0000000000-")
+    ingest.merge_encounters(spark, read_table(spark, src, "encounters"), target)
+    assert os.path.basename(ingest.latest_snapshot(spark, target)).startswith("0000000002-")
 
 
 def test_stream_restart_with_late_and_revised_files(spark):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ def ingest_sources(spark: SparkSession, source_dir: str, out_dir: str) -> dict[s
     written = {}
     for table in SOURCE_TABLES:
         path = f"{out_dir}/{table}"
-        with_file_order(read_table(spark, source_dir, table)).write.mode("overwrite").parquet(path)
+        with_file_order(read_table(spark, source_dir, table)).write.mode("errorifexists").parquet(path)
         written[table] = path
     lookups = {
         "crosswalk_lookup": crosswalk_lookup(read_table(spark, source_dir, "code_crosswalk")),
@@ -37,7 +39,7 @@ def ingest_sources(spark: SparkSession, source_dir: str, out_dir: str) -> dict[s
     }
     for name, df in lookups.items():
         path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         written[name] = path
     return written
 
@@ -71,9 +73,10 @@ def merge_encounters(spark: SparkSession, batch: DataFrame, target: str) -> Data
     far and the current version of every id.  Both are recomputed from the
     previous state and the batch with set union and "latest wins", so
     merging a batch again, or batches in another order, gives the same
-    table.  A new snapshot is written under ``target/<n>`` and only then
-    marked complete, so a stop mid-merge leaves the previous snapshot in
-    force and the merge can simply be rerun.
+    table.  A new snapshot is written to a new folder under ``target`` and
+    only then marked complete, so a stop mid-merge leaves the previous
+    snapshot in force and the merge can simply be rerun; nothing written
+    before is replaced.
     """
     previous = latest_snapshot(spark, target)
     cols = [f.name for f in SCHEMAS["encounters"].fields]
@@ -86,9 +89,9 @@ def merge_encounters(spark: SparkSession, batch: DataFrame, target: str) -> Data
     seen = seen.distinct()
     latest = encounters.current_versions(current).drop("versions")
     counts = seen.groupBy("encounter_id").agg(F.count(F.lit(1)).cast("int").alias("versions"))
-    snapshot = f"{target.rstrip('/')}/{_next_generation(spark, target)}"
-    seen.write.mode("overwrite").parquet(f"{snapshot}/{VERSION_KEYS}")
-    latest.join(counts, "encounter_id").write.mode("overwrite").parquet(f"{snapshot}/{CURRENT}")
+    snapshot = f"{target.rstrip('/')}/{_next_generation(spark, target):010d}-{uuid.uuid4().hex[:8]}"
+    seen.write.mode("errorifexists").parquet(f"{snapshot}/{VERSION_KEYS}")
+    latest.join(counts, "encounter_id").write.mode("errorifexists").parquet(f"{snapshot}/{CURRENT}")
     _mark_complete(spark, snapshot)
     return spark.read.parquet(f"{snapshot}/{CURRENT}")
 
@@ -106,14 +109,15 @@ def _generations(spark: SparkSession, target: str) -> list[int]:
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.isdigit():
-            found.append(int(name))
+        number = name.split("-", 1)[0]
+        if number.isdigit():
+            found.append((int(number), name))
     return sorted(found)
 
 
 def _next_generation(spark: SparkSession, target: str) -> int:
     existing = _generations(spark, target)
-    return (existing[-1] + 1) if existing else 0
+    return (existing[-1][0] + 1) if existing else 0
 
 
 def _mark_complete(spark: SparkSession, snapshot: str) -> None:
@@ -123,8 +127,8 @@ def _mark_complete(spark: SparkSession, snapshot: str) -> None:
 
 def latest_snapshot(spark: SparkSession, target: str) -> str | None:
     """The newest completely written snapshot of a current-state table, if any."""
-    for generation in reversed(_generations(spark, target)):
-        snapshot = f"{target.rstrip('/')}/{generation}"
+    for _, name in reversed(_generations(spark, target)):
+        snapshot = f"{target.rstrip('/')}/{name}"
         fs, marker = _fs(spark, f"{snapshot}/_COMPLETE")
         if fs.exists(marker):
             return snapshot

@@ -3,7 +3,9 @@
 CSV follows the layouts' dialect: a header line, '"' as quote and escape,
 null and empty text both written as nothing, and no trimming of values.
 Large extracts are written as a folder of part files so every task writes
-its own share; ``single_file`` gathers small extracts into one file.
+its own share; ``single_file`` gathers small extracts into one file.  By
+default a writer refuses a folder that already exists rather than
+replacing what is there.
 """
 
 from __future__ import annotations
@@ -26,14 +28,14 @@ CSV_OPTIONS = {
 YEAR_PARTITION = "discharge_year"
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> str:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> str:
     out = df.coalesce(1) if single_file else df
     out.write.mode(mode).options(**CSV_OPTIONS).csv(path)
     return path
 
 
 def write_fixed_width(lines: DataFrame, path: str, single_file: bool = False,
-                      mode: str = "overwrite") -> str:
+                      mode: str = "errorifexists") -> str:
     """Write one text line per record (column ``value``), no header."""
     out = lines.coalesce(1) if single_file else lines
     out.write.mode(mode).text(path)
@@ -41,7 +43,7 @@ def write_fixed_width(lines: DataFrame, path: str, single_file: bool = False,
 
 
 def write_by_year(df: DataFrame, path: str, year: str, as_text: bool = False,
-                  mode: str = "overwrite", drop: tuple[str, ...] = ()) -> str:
+                  mode: str = "errorifexists", drop: tuple[str, ...] = ()) -> str:
     """One folder per value of ``year`` (``discharge_year=YYYY``); empty years get none.
 
     The partition column is a copy of ``year``, so the year column itself

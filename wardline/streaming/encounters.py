@@ -6,9 +6,10 @@ version of every ``encounter_id`` in Spark's state store (latest
 ``exported_at`` wins, ties to the greater ``src_order``), so each
 micro-batch costs work in proportion to its own rows.  In update mode every
 batch emits the new current rows of the ids it touched; they are appended
-to a change log, one folder per batch id, written with overwrite so that a
-batch replayed after a stop replaces its own folder instead of adding to
-it.  The stream's checkpoint holds the processed files and the state.  No
+to a change log, one folder per batch id.  A batch replayed after a stop
+finds its folder already complete and writes nothing; a replay of a batch
+whose write had failed writes a fresh attempt folder (a failed write leaves
+no data files behind, and repeated rows of a batch are identical).  The stream's checkpoint holds the processed files and the state.  No
 row is discarded for lateness: there is no watermark, the current state
 decides what counts.  The discharge tables read the latest change of each
 id, so a revised version replaces (or removes) the row or count of its
@@ -17,6 +18,8 @@ earlier version.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,17 @@ from wardline.sources.tables import read_table
 
 CHANGES = "changes"
 BATCH = "batch_id"
+ATTEMPT = "attempt"
+
+
+def _has_complete_attempt(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return False
+    return any(fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+               for status in fs.listStatus(path))
 
 
 def run_encounter_stream(spark: SparkSession, source: str, state: str, checkpoint: str,
@@ -44,7 +58,10 @@ def run_encounter_stream(spark: SparkSession, source: str, state: str, checkpoin
     latest = encounters.current_versions(reader.parquet(source))
 
     def append_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{state}/{CHANGES}/{BATCH}={batch_id}")
+        folder = f"{state}/{CHANGES}/{BATCH}={batch_id}"
+        if _has_complete_attempt(batch.sparkSession, folder):
+            return
+        batch.write.mode("errorifexists").parquet(f"{folder}/{ATTEMPT}={uuid.uuid4().hex[:12]}")
 
     query = (latest.writeStream.outputMode("update").foreachBatch(append_changes)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -54,7 +71,7 @@ def run_encounter_stream(spark: SparkSession, source: str, state: str, checkpoin
 def current_state(spark: SparkSession, state: str) -> DataFrame:
     """The current version of every encounter id: its change from the latest batch."""
     changes = spark.read.parquet(f"{state}/{CHANGES}")
-    cols = [c for c in changes.columns if c not in ("encounter_id", BATCH)]
+    cols = [c for c in changes.columns if c not in ("encounter_id", BATCH, ATTEMPT)]
     latest = changes.groupBy("encounter_id").agg(
         F.max(F.struct(F.col(BATCH).alias("_b"), *[F.col(c) for c in cols])).alias("_v"))
     return latest.select("encounter_id", *[F.col(f"_v.{c}").alias(c) for c in cols])
