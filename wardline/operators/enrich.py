@@ -1,6 +1,6 @@
-"""Encounter enrichment from the reference tables and observations.
+"""Encounter enrichment from the lookup tables and observations.
 
-Reference tables are recoded before the join, so the small side does the
+Lookup tables are recoded before the join, so the small side does the
 work.  The joins carry no broadcast hint: Spark broadcasts a side only when
 its measured size is below ``spark.sql.autoBroadcastJoinThreshold`` (and,
 with AQE, re-checks that at run time), and otherwise joins by shuffle.

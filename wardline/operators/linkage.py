@@ -6,7 +6,8 @@ min-label propagation over the bipartite graph patient <-> identifier:
 each round every identifier takes the smallest label of its patients and
 every patient the smallest label of its identifiers.  No pairs are ever
 formed inside an identifier group, so a hot SSN costs one aggregation row,
-not a quadratic join.  A label is the pair (``src_order``, ``patient_id``),
+not a quadratic join.  Each round's labels are written to the checkpoint
+folder, which keeps the plan of the next round short.  A label is the pair (``src_order``, ``patient_id``),
 so the final label names the group's earliest patient.
 """
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.patients import ssn_link_key
+from wardline.session import materialize
 
 MAX_ROUNDS = 64
 
@@ -33,23 +35,22 @@ def identifier_memberships(patients: DataFrame) -> DataFrame:
 
 def connected_components(patients: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """patient_id, person_id (earliest patient of the group) and group_size."""
-    members = identifier_memberships(patients).checkpoint(eager=True)
+    members = materialize(identifier_memberships(patients), "linkage-members")
     labels = patients.select(
         F.col("patient_id").alias("node"),
         F.struct(F.col("src_order").alias("order"), F.col("patient_id").alias("id")).alias("label"))
-    labels = labels.checkpoint(eager=True)
+    labels = materialize(labels, "linkage-labels")
     for _ in range(max_rounds):
         ident_label = (
             members.join(labels, "node").groupBy("ident").agg(F.min("label").alias("ident_label"))
         )
         proposed = members.join(ident_label, "ident").groupBy("node").agg(
             F.min("ident_label").alias("proposed"))
-        updated = (
-            labels.join(proposed, "node", "left")
-            .select("node", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                    (F.col("proposed") < F.col("label")).alias("_changed"))
-            .checkpoint(eager=True)
-        )
+        updated = materialize(
+            labels.join(proposed, "node", "left").select(
+                "node", F.least("label", F.coalesce("proposed", "label")).alias("label"),
+                (F.col("proposed") < F.col("label")).alias("_changed")),
+            "linkage-labels")
         changed = updated.filter(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

@@ -10,7 +10,7 @@ language row, coverage.
 Every per-encounter input (languages, diagnosis groups, procedure slots,
 DRG) is aggregated to the encounter grain first and joined on
 ``encounter_id``, so the record side is shuffled on that key once and the
-following joins reuse its partitioning.  Reference tables are recoded
+following joins reuse its partitioning.  Lookup tables are recoded
 first; Spark broadcasts them only when their measured size is below its
 broadcast threshold.
 """

@@ -134,18 +134,18 @@ FROM f
 
 def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows after each stage of the extract, exposing losses and fan-out."""
-    spark_src = Sources.load(spark, source_dir)
+    src = Sources.load(spark, source_dir)
     opts = records.ExtractOptions()
-    inpatient = records.selected_encounters(spark_src, opts).select("encounter_id", "patient_id")
-    pats = spark_src.patients.select("patient_id")
+    inpatient = records.selected_encounters(src, opts).select("encounter_id", "patient_id")
+    pats = src.patients.select("patient_id")
     with_patient = inpatient.join(pats, "patient_id")
-    with_language = enrich.with_languages(with_patient, enrich.language_rows(spark_src.observations))
-    full = records.record_grain(spark_src, opts)
+    with_language = enrich.with_languages(with_patient, enrich.language_rows(src.observations))
+    full = records.record_grain(src, opts)
 
     def count(stage: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(stage).alias("stage"), "rows")
 
-    parts = [count("patients", spark_src.patients), count("inpatient", inpatient),
+    parts = [count("patients", src.patients), count("inpatient", inpatient),
              count("with_patient", with_patient), count("with_language", with_language),
              count("records", full)]
     result = parts[0]

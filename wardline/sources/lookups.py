@@ -1,4 +1,4 @@
-"""Lookups prepared from reference exports.
+"""Lookups prepared from the fixed-size lookup exports.
 
 Keys and values lose leading spaces only (trailing spaces and case are
 meaningful); when a key repeats, its latest row (highest ``src_order``)

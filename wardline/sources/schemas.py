@@ -79,8 +79,8 @@ SCHEMAS: dict[str, StructType] = {
 
 SOURCE_TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
-# Fixed-size reference tables: they do not grow with the clinical data.
-REFERENCE_TABLES = ("payers", "organizations", "code_crosswalk", "hospital_registry")
+# Fixed-size lookup exports: they do not grow with the clinical data.
+LOOKUP_TABLES = ("payers", "organizations", "code_crosswalk", "hospital_registry")
 
 # Positions read from the simulator's headerless-by-meaning CSV exports
 # (zero-based position -> column name).  Only these columns carry meaning.
