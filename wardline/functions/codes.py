@@ -120,13 +120,20 @@ TYPE_OF_CARE = 1
 LANGUAGE_OBSERVATION = "Preferred language"
 
 
+def sql_text(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def lookup(col: Column, table: dict[str, str], default: str | None) -> Column:
-    """Exact-match recode of ``col`` through ``table``; misses and nulls get ``default``."""
-    (first_key, first_value), *rest = table.items()
-    expr = F.when(col == F.lit(first_key), F.lit(first_value))
-    for key, value in rest:
-        expr = expr.when(col == F.lit(key), F.lit(value))
-    return expr.otherwise(F.lit(default).cast("string"))
+    """Exact-match recode of ``col`` through ``table``; misses and nulls get ``default``.
+
+    The table becomes one constant map, so a recode is a single expression
+    however many entries the table has.
+    """
+    pairs = ", ".join(f"{sql_text(k)}, {sql_text(v)}" for k, v in table.items())
+    found = F.try_element_at(F.expr(f"map({pairs})"), col)
+    return F.coalesce(found, F.lit(default).cast("string"))
 
 
 def race_code(race: Column) -> Column:

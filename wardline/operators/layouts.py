@@ -2,16 +2,17 @@
 
 A layout is an ordered list of fields.  Each field has its short id (PDD
 only), its long name, its fixed width, its justification and the record
-expression that fills it (``None`` for fields the data cannot fill; they
-are written empty).  Repeating groups are generated by rule.
+expression (SQL text over the record's columns) that fills it (``None`` for
+fields the data cannot fill; they are written empty).  Repeating groups are
+generated by rule.
 
 Records keep their code lists as arrays until this last projection, so the
-wide rows only exist at export time.
+wide rows only exist at export time.  The projection is sent to Spark as
+one list of expressions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,21 +25,21 @@ LEFT, RIGHT = "left", "right"
 class Field:
     name: str
     width: int
-    source: str | Callable[[], Column] | None
+    source: str | None
     fieldid: str | None = None
     justify: str = LEFT
     dtype: str = "string"
 
+    def sql(self) -> str:
+        return f"CAST({self.source if self.source is not None else 'NULL'} AS {self.dtype})"
+
     def column(self) -> Column:
-        if self.source is None:
-            return F.lit(None).cast(self.dtype)
-        col = F.col(self.source) if isinstance(self.source, str) else self.source()
-        return col.cast(self.dtype)
+        return F.expr(self.sql())
 
 
-def _slot(array: str, index: int, part: str) -> Callable[[], Column]:
+def _slot(array: str, index: int, part: str) -> str:
     """Element ``index`` (0-based) of a list column; null past the end."""
-    return lambda: F.get(F.col(array), index).getField(part)
+    return f"get({array}, {index}).{part}"
 
 
 def diagnosis_fields(width: int, with_ids: bool) -> list[Field]:
@@ -160,15 +161,14 @@ PDD_FIELDS: list[Field] = (
 )
 
 
-def _ip(name: str, width: int, source: str | Callable[[], Column] | None, justify: str = LEFT,
+def _ip(name: str, width: int, source: str | None, justify: str = LEFT,
         dtype: str = "string") -> Field:
     return Field(name, width, source, None, justify, dtype)
 
 
-def _joined(array: str, part: str) -> Callable[[], Column]:
+def _joined(array: str, part: str) -> str:
     """A whole code list as ';'-joined text, a null element written as empty text."""
-    return lambda: F.array_join(
-        F.transform(F.col(array), lambda e: F.coalesce(e[part], F.lit(""))), ";")
+    return f"array_join(transform({array}, e -> coalesce(e.{part}, '')), ';')"
 
 
 # Inpatient layout fields before the diagnoses, in layout order: long name,
@@ -239,8 +239,8 @@ def conform(records: DataFrame, fields: list[Field], use_ids: bool = False,
     ``use_ids`` names columns by short id instead of long name.  ``keep``
     appends helper columns (for example a partition column) after the layout.
     """
-    cols = [f.column().alias(f.fieldid if use_ids and f.fieldid else f.name) for f in fields]
-    return records.select(*cols, *[F.col(k) for k in keep])
+    exprs = [f"{f.sql()} AS `{f.fieldid if use_ids and f.fieldid else f.name}`" for f in fields]
+    return records.selectExpr(*exprs, *[f"`{k}`" for k in keep])
 
 
 def fixed_width_lines(records: DataFrame, fields: list[Field]) -> DataFrame:
@@ -251,7 +251,6 @@ def fixed_width_lines(records: DataFrame, fields: list[Field]) -> DataFrame:
     """
     parts = []
     for f in fields:
-        text = F.coalesce(f.column().cast("string"), F.lit(""))
-        pad = F.lpad if f.justify == RIGHT else F.rpad
-        parts.append(pad(text, f.width, " "))
-    return records.select(F.concat(*parts).alias("value"))
+        pad = "lpad" if f.justify == RIGHT else "rpad"
+        parts.append(f"{pad}(coalesce(CAST({f.sql()} AS STRING), ''), {f.width}, ' ')")
+    return records.selectExpr(f"concat({', '.join(parts)}) AS value")
