@@ -96,3 +96,17 @@ def test_discharge_records_on_odd_tables(spark):
     recs = records.discharge_records(Sources.load(spark, data_dir("odd")))
     got = recs.select("counter").collect()
     assert sorted(r.counter for r in got) == list(range(1, len(got) + 1))
+
+
+def test_inpatient_yearly_fixed_width(spark):
+    from wardline.plans.extracts import inpatient_yearly_extract
+    out = os.path.join(_scratch(), "ip-yearly")
+    counts = {r.dsch_yr: r.records for r in
+              inpatient_yearly_extract(spark, data_dir("sf0.001"), out_dir=out, fixed_width=True).collect()}
+    lines = {}
+    for folder in glob.glob(f"{out}/by_year/{files.YEAR_PARTITION}=*"):
+        year = folder.rsplit("=", 1)[1]
+        rows = [line for f in glob.glob(f"{folder}/part-*") for line in open(f, encoding="utf-8").read().split("\n") if line]
+        assert all(len(line) == layouts.LINE_WIDTH for line in rows)
+        lines[None if year == "__HIVE_DEFAULT_PARTITION__" else int(year)] = len(rows)
+    assert lines == counts

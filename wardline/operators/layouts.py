@@ -243,14 +243,15 @@ def conform(records: DataFrame, fields: list[Field], use_ids: bool = False,
     return records.selectExpr(*exprs, *[f"`{k}`" for k in keep])
 
 
-def fixed_width_lines(records: DataFrame, fields: list[Field]) -> DataFrame:
+def fixed_width_lines(records: DataFrame, fields: list[Field], keep: tuple[str, ...] = ()) -> DataFrame:
     """One text column ``value``: every field cut or padded to its width.
 
     Nulls become spaces; long values keep their left end; right-justified
-    fields are padded on the left.  No header, no delimiter.
+    fields are padded on the left.  No header, no delimiter.  ``keep``
+    appends helper columns after ``value``.
     """
     parts = []
     for f in fields:
         pad = "lpad" if f.justify == RIGHT else "rpad"
         parts.append(f"{pad}(coalesce(CAST({f.sql()} AS STRING), ''), {f.width}, ' ')")
-    return records.selectExpr(f"concat({', '.join(parts)}) AS value")
+    return records.selectExpr(f"concat({', '.join(parts)}) AS value", *[f"`{k}`" for k in keep])

@@ -79,7 +79,7 @@ def larc_study_extract(spark: SparkSession, source_dir: str, out_dir: str | None
 
 
 def _split_by_year(spark: SparkSession, laid_out: DataFrame, year_col: str, name: str,
-                   out_dir: str | None, helpers: tuple[str, ...] = ()) -> DataFrame:
+                   out_dir: str | None, helpers: tuple[str, ...] = (), as_text: bool = False) -> DataFrame:
     """Write the full extract and one folder per year; return records per year.
 
     ``helpers`` are columns carried only to split the rows; they are not
@@ -89,8 +89,11 @@ def _split_by_year(spark: SparkSession, laid_out: DataFrame, year_col: str, name
     root = out_dir or work_dir(spark, name)
     kept = laid_out.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        files.write_csv(kept.drop(*helpers), f"{root}/full")
-        files.write_by_year(kept, f"{root}/by_year", year_col, drop=helpers)
+        if as_text:
+            files.write_fixed_width(kept.drop(*helpers), f"{root}/full")
+        else:
+            files.write_csv(kept.drop(*helpers), f"{root}/full")
+        files.write_by_year(kept, f"{root}/by_year", year_col, as_text=as_text, drop=helpers)
         counts = kept.groupBy(F.col(year_col).cast("int").alias("dsch_yr")).agg(
             F.count(F.lit(1)).alias("records"))
         return materialize(counts, f"{name}-counts")
@@ -111,16 +114,22 @@ def pdd_yearly_extract(spark: SparkSession, source_dir: str, years: str = PDD_YE
     return _split_by_year(spark, laid_out, "dsch_yr", "pdd-yearly", out_dir)
 
 
-def inpatient_yearly_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def inpatient_yearly_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                             fixed_width: bool = False) -> DataFrame:
     """Inpatient records written whole and split per discharge year (null year included).
 
-    The inpatient layout has no year column; the discharge date inside
-    every file carries the year, and the split uses a helper copy of it.
+    CSV by default, fixed-width lines with ``fixed_width``.  The inpatient
+    layout has no year column; the discharge date inside every file carries
+    the year, and the split uses a helper copy of it.
     """
     src = Sources.load(spark, source_dir)
     recs = records.discharge_records(src, records.ExtractOptions())
-    laid_out = layouts.conform(recs, layouts.INPATIENT_FIELDS, keep=("dsch_yr",))
-    return _split_by_year(spark, laid_out, "dsch_yr", "inpatient-yearly", out_dir, helpers=("dsch_yr",))
+    if fixed_width:
+        laid_out = layouts.fixed_width_lines(recs, layouts.INPATIENT_FIELDS, keep=("dsch_yr",))
+    else:
+        laid_out = layouts.conform(recs, layouts.INPATIENT_FIELDS, keep=("dsch_yr",))
+    return _split_by_year(spark, laid_out, "dsch_yr", "inpatient-yearly", out_dir, helpers=("dsch_yr",),
+                          as_text=fixed_width)
 
 
 _YEARLY_RECORDS = f"""

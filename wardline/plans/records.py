@@ -234,13 +234,6 @@ def discharge_records(src: Sources, options: ExtractOptions = ExtractOptions(),
     return number_records(derived)
 
 
-def extract_options(encounter_class: str | None = encounters.INPATIENT, years: str | None = None,
-                    seed: int = DEFAULT_SEED, **kwargs) -> ExtractOptions:
-    """Options from user-facing values (a 'YYYY-YYYY' text for ``years``)."""
-    span = encounters.parse_year_range(years) if years else None
-    return ExtractOptions(encounter_class=encounter_class, years=span, seed=seed, **kwargs)
-
-
 def study_cohort(src: Sources, as_of: dt.date) -> DataFrame:
     """The contraception study cohort: California women aged 15-50 with children."""
     women = patients.cohort(src.patients, sex="F", min_age=15, max_age=50, state="California",
