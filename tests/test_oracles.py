@@ -23,6 +23,7 @@ CASES = [
     (clinical.procedure_days, clinical.PROCEDURE_DAYS_SQL),
     (clinical.procedure_lists, clinical.PROCEDURE_LISTS_SQL),
     (clinical.delivery_drg, clinical.DELIVERY_DRG_SQL),
+    (clinical.drg_whitelist, clinical.DRG_WHITELIST_SQL),
     (clinical.crosswalk_load, clinical.CROSSWALK_LOAD_SQL),
     (clinical.registry_load, clinical.REGISTRY_LOAD_SQL),
     (clinical.mapped_claim_diagnoses, clinical.MAPPED_CLAIM_DIAGNOSES_SQL),

@@ -92,6 +92,19 @@ def drg_whitelist(spark: SparkSession, source_dir: str) -> DataFrame:
     return drgs.select("encounter_id", codes.drg_whitelist(F.col("MSDRG")).alias("MSDRG"))
 
 
+DRG_WHITELIST_SQL = f"""
+WITH ids AS (SELECT DISTINCT encounter_id FROM encounters WHERE {q.INPATIENT} AND encounter_id IS NOT NULL),
+f AS (
+  SELECT i.encounter_id,
+    coalesce(bool_or(p.code = '11466000'), false) AS d788,
+    coalesce(bool_or(p.code = '85548006'), false) AS d768,
+    coalesce(bool_or(p.code = '66348005'), false) AS d807
+  FROM ids i LEFT JOIN procedures p ON p.encounter_id = i.encounter_id GROUP BY i.encounter_id)
+SELECT encounter_id, CASE WHEN d788 THEN '788' WHEN d768 THEN '768' WHEN d807 THEN '807' ELSE '' END AS MSDRG
+FROM f
+"""
+
+
 def crosswalk_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The concept-to-ICD lookup: trimmed keys, latest duplicate wins."""
     return crosswalk_lookup(read_table(spark, source_dir, "code_crosswalk"))
