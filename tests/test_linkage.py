@@ -49,3 +49,14 @@ def test_components_match_brute_force(spark):
     got = {r.patient_id: (r.person_id, r.group_size) for r in connected_components(df).collect()}
     assert got == _brute_force(rows)
     assert got["p1"] == ("p2", 3) and got["p4"] == ("p4", 2) and got["p6"] == ("p6", 1)
+
+
+def test_long_chain_converges(spark):
+    # made-up chain: patient i shares an SSN with i+1 when i is even, an address when i is odd
+    n = 200
+    rows = [(f"p{i:03d}", n - i, f"{i // 2:09d}", dt.date(1990, 1, 1), f"{(i + 1) // 2} Chain St")
+            for i in range(n)]
+    df = spark.createDataFrame(rows, "patient_id string, src_order long, ssn string, birth_date date, street string")
+    got = {r.patient_id: (r.person_id, r.group_size) for r in connected_components(df, max_rounds=20).collect()}
+    assert got == _brute_force(rows)
+    assert set(got.values()) == {("p199", n)}

@@ -6,7 +6,9 @@ min-label propagation over the bipartite graph patient <-> identifier:
 each round every identifier takes the smallest label of its patients and
 every patient the smallest label of its identifiers.  No pairs are ever
 formed inside an identifier group, so a hot SSN costs one aggregation row,
-not a quadratic join.  Each round's labels are written to the checkpoint
+not a quadratic join.  Each round also replaces a label by the label of
+the patient it names (pointer jumping), so long chains of links converge in
+few rounds.  Each round's labels are written to the checkpoint
 folder, which keeps the plan of the next round short.  A label is the pair (``src_order``, ``patient_id``),
 so the final label names the group's earliest patient.
 """
@@ -46,10 +48,16 @@ def connected_components(patients: DataFrame, max_rounds: int = MAX_ROUNDS) -> D
         )
         proposed = members.join(ident_label, "ident").groupBy("node").agg(
             F.min("ident_label").alias("proposed"))
+        stepped = labels.join(proposed, "node", "left").select(
+            "node", F.least("label", F.coalesce("proposed", "label")).alias("label"),
+            F.col("label").alias("_old"))
+        # pointer jumping: also take the label of the node named by the label,
+        # so a long chain of links shortens geometrically
+        parents = stepped.select(F.col("node").alias("_parent"), F.col("label").alias("_parent_label"))
+        jumped = stepped.join(parents, stepped["label.id"] == parents["_parent"], "left").select(
+            "node", F.least("label", F.coalesce("_parent_label", "label")).alias("label"), "_old")
         updated = materialize(
-            labels.join(proposed, "node", "left").select(
-                "node", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                (F.col("proposed") < F.col("label")).alias("_changed")),
+            jumped.select("node", "label", (F.col("label") < F.col("_old")).alias("_changed")),
             "linkage-labels")
         changed = updated.filter(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
