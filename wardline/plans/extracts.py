@@ -36,12 +36,18 @@ def inpatient_lines(src: Sources, options: records.ExtractOptions = records.Extr
 
 
 def _written(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None, text: bool = False) -> DataFrame:
+    """Write the extract, then return it as read back from the written files.
+
+    Reading the files back costs one scan and shows what was delivered: in
+    CSV an empty text and a null are both written as nothing, so both come
+    back as null.
+    """
     path = out_dir or work_dir(spark, name)
     if text:
         files.write_fixed_width(df, path)
-    else:
-        files.write_csv(df, path)
-    return df
+        return spark.read.text(path)
+    files.write_csv(df, path)
+    return spark.read.schema(df.schema).options(**files.CSV_OPTIONS).csv(path)
 
 
 def pdd_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
