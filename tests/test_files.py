@@ -110,3 +110,13 @@ def test_inpatient_yearly_fixed_width(spark):
         assert all(len(line) == layouts.LINE_WIDTH for line in rows)
         lines[None if year == "__HIVE_DEFAULT_PARTITION__" else int(year)] = len(rows)
     assert lines == counts
+
+
+def test_pdd_yearly_long_names(spark):
+    from wardline.plans.extracts import pdd_yearly_extract
+    out = os.path.join(_scratch(), "pdd-long")
+    counts = pdd_yearly_extract(spark, data_dir("sf0.001"), out_dir=out, long_names=True).collect()
+    folders = glob.glob(f"{out}/by_year/{files.YEAR_PARTITION}=*")
+    assert len(folders) == len(counts) > 0
+    header = open(glob.glob(f"{folders[0]}/part-*")[0], encoding="utf-8").readline()
+    assert "Discharge Year" in header and header.startswith("Type of Care,")

@@ -109,3 +109,12 @@ def test_year_filter_and_study_cohort(spark):
     assert extracts.pdd_records(src, records.ExtractOptions(years=(2023, 2023))).count() == 1
     cohort = src.patients.filter(F.lit(False)).select("patient_id")
     assert extracts.pdd_records(src, records.ExtractOptions(cohort=cohort)).count() == 0
+
+
+def test_population_sample_limits_patients(spark):
+    case = one_record_case()
+    case["patients"].append(dict(case["patients"][0], patient_id="p2", src_order=2))
+    case["encounters"].append(dict(case["encounters"][0], encounter_id="e2", src_order=2, patient_id="p2"))
+    src = sources(spark, **case)
+    assert extracts.pdd_records(src, records.ExtractOptions(population=1)).count() == 1
+    assert extracts.pdd_records(src, records.ExtractOptions(population=5)).count() == 2

@@ -108,16 +108,18 @@ def _split_by_year(spark: SparkSession, laid_out: DataFrame, year_col: str, name
 
 
 def pdd_yearly_extract(spark: SparkSession, source_dir: str, years: str = PDD_YEARS,
-                       out_dir: str | None = None) -> DataFrame:
+                       out_dir: str | None = None, long_names: bool = False) -> DataFrame:
     """PDD records of a discharge-year range, written whole and split per year.
 
     The range is validated first; the year column stays inside each file
-    and years without records get no folder.
+    (as ``dsch_yr``, or ``Discharge Year`` with ``long_names``) and years
+    without records get no folder.
     """
     span = encounters.parse_year_range(years)
     src = Sources.load(spark, source_dir)
-    laid_out = pdd_records(src, records.ExtractOptions(years=span))
-    return _split_by_year(spark, laid_out, "dsch_yr", "pdd-yearly", out_dir)
+    laid_out = pdd_records(src, records.ExtractOptions(years=span), long_names=long_names)
+    year_col = "Discharge Year" if long_names else "dsch_yr"
+    return _split_by_year(spark, laid_out, year_col, "pdd-yearly", out_dir)
 
 
 def inpatient_yearly_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None,

@@ -41,6 +41,7 @@ class ExtractOptions:
     """What one extract selects and how it fills drawn fields.
 
     ``cohort`` (a DataFrame with ``patient_id``) limits the patients;
+    ``population`` keeps a reproducible sample of that many of them;
     ``city_table`` (``city_key``, ``county_name``) places hospital cities in
     counties and defaults to a table learned from the patients' addresses.
     """
@@ -50,6 +51,7 @@ class ExtractOptions:
     seed: int = DEFAULT_SEED
     country_code: str = "US"
     cohort: DataFrame | None = None
+    population: int | None = None
     city_table: DataFrame | None = None
 
 
@@ -64,6 +66,8 @@ def selected_patients(src: Sources, options: ExtractOptions) -> DataFrame:
     pats = src.patients
     if options.cohort is not None:
         pats = pats.join(options.cohort.select("patient_id").distinct(), "patient_id", "left_semi")
+    if options.population is not None:
+        pats = patients.sample(pats, options.population, options.seed)
     return pats
 
 
