@@ -56,6 +56,7 @@ class ExtractOptions:
 
 
 def selected_encounters(src: Sources, options: ExtractOptions) -> DataFrame:
+    """Encounter rows of the chosen class and discharge years."""
     enc = encounters.of_class(src.encounters, options.encounter_class)
     if options.years is not None:
         enc = encounters.discharged_in_years(enc, *options.years)
@@ -63,6 +64,7 @@ def selected_encounters(src: Sources, options: ExtractOptions) -> DataFrame:
 
 
 def selected_patients(src: Sources, options: ExtractOptions) -> DataFrame:
+    """Patients of the cohort and population sample, or all patients."""
     pats = src.patients
     if options.cohort is not None:
         pats = pats.join(options.cohort.select("patient_id").distinct(), "patient_id", "left_semi")
@@ -72,6 +74,7 @@ def selected_patients(src: Sources, options: ExtractOptions) -> DataFrame:
 
 
 def mapped_claims(src: Sources) -> DataFrame:
+    """Claim lines whose diagnosis maps through the prepared crosswalk."""
     return diagnoses.mapped_claim_lines(src.claims, crosswalk_lookup(src.code_crosswalk))
 
 

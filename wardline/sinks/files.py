@@ -29,6 +29,7 @@ YEAR_PARTITION = "discharge_year"
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> str:
+    """Write ``df`` as CSV in the layouts' dialect, with a header line."""
     out = df.coalesce(1) if single_file else df
     out.write.mode(mode).options(**CSV_OPTIONS).csv(path)
     return path
