@@ -118,3 +118,26 @@ def test_population_sample_limits_patients(spark):
     src = sources(spark, **case)
     assert extracts.pdd_records(src, records.ExtractOptions(population=1)).count() == 1
     assert extracts.pdd_records(src, records.ExtractOptions(population=5)).count() == 2
+
+
+def test_hot_patient_encounter_and_ssn(spark):
+    """One patient holds a third of the stays, one stay most procedures, many share the null SSN."""
+    case = one_record_case()
+    base_enc = case["encounters"][0]
+    case["patients"] = [dict(case["patients"][0], patient_id=f"p{i}", src_order=i, ssn=None if i % 3 else "999-12-3456")
+                        for i in range(60)]
+    case["encounters"] = [dict(base_enc, encounter_id=f"e{i}", src_order=i,
+                               patient_id="p0" if i < 100 else f"p{i % 60}") for i in range(300)]
+    case["procedures"] = [dict(src_order=i, start_ts=ts("2023-05-28T02:00:00Z"), encounter_id="e0",
+                               code=f"C{i:04d}") for i in range(600)]
+    case["claims"], case["observations"] = [], []
+    rows = extracts.pdd_records(sources(spark, **case)).collect()
+    assert len(rows) == 300
+    assert sorted(r.counter for r in rows) == list(range(1, 301))
+    first = min(rows, key=lambda r: r.counter)
+    assert first.proc_p == "C0000" and first.oproc24 == "C0024"
+    # patients in export order: p0's 100 stays first, then the others by patient
+    by_counter = sorted(rows, key=lambda r: r.counter)
+    assert {r.pat_id for r in by_counter[:100]} == {100000000001}
+    distinct_ssns = len({("sentinel" if i % 3 else "999123456") for i in range(60)})
+    assert by_counter[-1].pat_id == 100000000000 + distinct_ssns
