@@ -11,18 +11,25 @@ from __future__ import annotations
 
 import argparse
 
+from wardline.functions.draws import DEFAULT_SEED
+from wardline.operators.encounters import ENCOUNTER_CLASSES, INPATIENT, parse_year_range
 from wardline.plans import clinical, core, extracts, ingest, reports, rules, selection
+from wardline.plans.records import ExtractOptions
 from wardline.session import build_session
 from wardline.sinks.files import write_csv
 from wardline.streaming import encounters as streaming
 
-# Jobs that write their own files to an output folder.
-WRITING_JOBS = {
+# Extracts that take the selection options (class, years, population, seed).
+OPTION_JOBS = {
     "pdd_extract": extracts.pdd_extract,
     "pdd_verbose_extract": extracts.pdd_verbose_extract,
     "inpatient_csv_extract": extracts.inpatient_csv_extract,
     "inpatient_verbose_extract": extracts.inpatient_verbose_extract,
     "inpatient_fixed_width_extract": extracts.inpatient_fixed_width_extract,
+}
+
+# Other jobs that write their own files to an output folder.
+WRITING_JOBS = {
     "larc_study_extract": extracts.larc_study_extract,
     "inpatient_yearly_extract": extracts.inpatient_yearly_extract,
     "source_ingest": ingest.source_ingest,
@@ -64,16 +71,27 @@ TABLE_JOBS = {
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="wardline", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted([*WRITING_JOBS, *TABLE_JOBS, "pdd_yearly_extract"]))
+    parser.add_argument("job", choices=sorted([*OPTION_JOBS, *WRITING_JOBS, *TABLE_JOBS, "pdd_yearly_extract"]))
     parser.add_argument("--source", required=True, help="folder holding <table>.parquet exports")
     parser.add_argument("--out", help="output folder (must not exist yet)")
-    parser.add_argument("--years", default=extracts.PDD_YEARS, help="discharge years for pdd_yearly_extract")
+    parser.add_argument("--years", help="inclusive discharge years 'YYYY-YYYY' (pdd_yearly_extract: "
+                        f"default {extracts.PDD_YEARS})")
+    parser.add_argument("--encounter-class", default=INPATIENT, choices=ENCOUNTER_CLASSES,
+                        help="encounter class the extracts select")
+    parser.add_argument("--population", type=int, help="reproducible sample of this many patients")
+    parser.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the drawn fields and samples")
     args = parser.parse_args(argv)
 
     spark = build_session()
+    options = ExtractOptions(encounter_class=args.encounter_class,
+                             years=parse_year_range(args.years) if args.years else None,
+                             seed=args.seed, population=args.population)
     if args.job == "pdd_yearly_extract":
-        result = extracts.pdd_yearly_extract(spark, args.source, years=args.years, out_dir=args.out)
+        result = extracts.pdd_yearly_extract(spark, args.source, years=args.years or extracts.PDD_YEARS,
+                                             out_dir=args.out)
         result.orderBy("dsch_yr").show(100, truncate=False)
+    elif args.job in OPTION_JOBS:
+        OPTION_JOBS[args.job](spark, args.source, out_dir=args.out, options=options)
     elif args.job in WRITING_JOBS:
         WRITING_JOBS[args.job](spark, args.source, out_dir=args.out)
     else:

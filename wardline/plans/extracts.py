@@ -50,30 +50,45 @@ def _written(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None,
     return spark.read.schema(df.schema).options(**files.CSV_OPTIONS).csv(path)
 
 
-def pdd_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """PDD records written as CSV with short field ids; returns the records."""
-    return _written(spark, pdd_records(Sources.load(spark, source_dir)), "pdd", out_dir)
+Options = records.ExtractOptions | None
 
 
-def pdd_verbose_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def pdd_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                options: Options = None) -> DataFrame:
+    """PDD records written as CSV with short field ids; returns the written records."""
+    src = Sources.load(spark, source_dir)
+    return _written(spark, pdd_records(src, options or records.ExtractOptions()), "pdd", out_dir)
+
+
+def pdd_verbose_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                        options: Options = None) -> DataFrame:
     """PDD records written as CSV under the layout's long names."""
-    return _written(spark, pdd_records(Sources.load(spark, source_dir), long_names=True), "pdd-verbose", out_dir)
+    src = Sources.load(spark, source_dir)
+    laid_out = pdd_records(src, options or records.ExtractOptions(), long_names=True)
+    return _written(spark, laid_out, "pdd-verbose", out_dir)
 
 
-def inpatient_csv_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def inpatient_csv_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                          options: Options = None) -> DataFrame:
     """Inpatient records (154 columns) written as CSV."""
-    return _written(spark, inpatient_records(Sources.load(spark, source_dir)), "inpatient", out_dir)
+    src = Sources.load(spark, source_dir)
+    return _written(spark, inpatient_records(src, options or records.ExtractOptions()), "inpatient", out_dir)
 
 
-def inpatient_verbose_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def inpatient_verbose_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                              options: Options = None) -> DataFrame:
     """Inpatient records plus facility name and whole code lists (159 columns) written as CSV."""
-    return _written(spark, inpatient_records(Sources.load(spark, source_dir), verbose=True),
-                    "inpatient-verbose", out_dir)
+    src = Sources.load(spark, source_dir)
+    laid_out = inpatient_records(src, options or records.ExtractOptions(), verbose=True)
+    return _written(spark, laid_out, "inpatient-verbose", out_dir)
 
 
-def inpatient_fixed_width_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def inpatient_fixed_width_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                                  options: Options = None) -> DataFrame:
     """Inpatient records written as fixed-width text lines of 1,431 characters."""
-    return _written(spark, inpatient_lines(Sources.load(spark, source_dir)), "inpatient-fw", out_dir, text=True)
+    src = Sources.load(spark, source_dir)
+    lines = inpatient_lines(src, options or records.ExtractOptions())
+    return _written(spark, lines, "inpatient-fw", out_dir, text=True)
 
 
 def larc_study_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
