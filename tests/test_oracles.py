@@ -62,7 +62,10 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_statement(spark, scale, job, sql):
     source_dir = data_dir(scale)
-    assert_same(job(spark, source_dir), source_dir, sql)
+    result = job(spark, source_dir)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
+    assert_same(result, source_dir, sql)
 
 
 def test_draw_and_recode_domains(spark):
