@@ -5,6 +5,8 @@
 
 Extract jobs write their layout files to ``--out``; every other job writes
 its result table there as CSV (or prints it when ``--out`` is omitted).
+``ingest_csv`` turns the simulator's CSV output folder (``--source``) and
+the two lookup files into the Parquet tables the other jobs read.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from wardline.plans import clinical, core, extracts, ingest, reports, rules, sel
 from wardline.plans.records import ExtractOptions
 from wardline.session import build_session
 from wardline.sinks.files import write_csv
+from wardline.sources.csv_exports import ingest_csv_exports
 from wardline.streaming import encounters as streaming
 
 # Extracts that take the selection options (class, years, population, seed).
@@ -71,7 +74,7 @@ TABLE_JOBS = {
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="wardline", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted([*OPTION_JOBS, *WRITING_JOBS, *TABLE_JOBS, "pdd_yearly_extract"]))
+    parser.add_argument("job", choices=sorted([*OPTION_JOBS, *WRITING_JOBS, *TABLE_JOBS, "pdd_yearly_extract", "ingest_csv"]))
     parser.add_argument("--source", required=True, help="folder holding <table>.parquet exports")
     parser.add_argument("--out", help="output folder (must not exist yet)")
     parser.add_argument("--years", help="inclusive discharge years 'YYYY-YYYY' (pdd_yearly_extract: "
@@ -80,9 +83,16 @@ def main(argv: list[str] | None = None) -> None:
                         help="encounter class the extracts select")
     parser.add_argument("--population", type=int, help="reproducible sample of this many patients")
     parser.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the drawn fields and samples")
+    parser.add_argument("--crosswalk", help="ingest_csv: concept-to-ICD crosswalk CSV")
+    parser.add_argument("--registry", help="ingest_csv: facility registry CSV")
     args = parser.parse_args(argv)
 
     spark = build_session()
+    if args.job == "ingest_csv":
+        if not (args.out and args.crosswalk and args.registry):
+            parser.error("ingest_csv needs --out, --crosswalk and --registry")
+        ingest_csv_exports(spark, args.source, args.crosswalk, args.registry, args.out)
+        return
     options = ExtractOptions(encounter_class=args.encounter_class,
                              years=parse_year_range(args.years) if args.years else None,
                              seed=args.seed, population=args.population)

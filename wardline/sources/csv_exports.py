@@ -50,3 +50,50 @@ def read_csv_export(spark: SparkSession, path: str, table: str, header: bool = T
                           F.monotonically_increasing_id())
     positioned = raw.select(*cols, file_order.alias("_file_order"))
     return number_rows(positioned, [F.col("_file_order")], "src_order").drop("_file_order")
+
+
+# Where the simulator writes each export, relative to its output folder.
+EXPORT_FILES = {
+    "patients": "csv/patients.csv",
+    "encounters": "csv/encounters.csv",
+    "procedures": "csv/procedures.csv",
+    "observations": "csv/observations.csv",
+    "organizations": "csv/organizations.csv",
+    "payers": "csv/payers.csv",
+    "claims": "cpcds/CPCDS_Claims.csv",
+    "coverages": "cpcds/CPCDS_Coverages.csv",
+}
+
+
+def _declared(df: DataFrame, table: str) -> DataFrame:
+    """All declared columns of ``table`` in order; columns the CSV lacks are null."""
+    have = set(df.columns)
+    return df.select(*[
+        (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in SCHEMAS[table].fields
+    ])
+
+
+def ingest_csv_exports(spark: SparkSession, export_dir: str, crosswalk_csv: str, registry_csv: str,
+                       out_dir: str, header: bool = True) -> dict[str, str]:
+    """Turn the simulator's CSV exports into the Parquet tables the jobs read.
+
+    ``export_dir`` is the simulator's output folder; ``crosswalk_csv`` (concept
+    code, ICD code) and ``registry_csv`` (the facility registry) are the two
+    lookup files.  Every table gets its declared schema, ``src_order`` in file
+    order, and null for columns the CSV does not carry.  The CSV exports have
+    no patient attribute table, so an empty one is written.  Returns table
+    name -> written folder (``<out_dir>/<table>.parquet``).
+    """
+    sources = {table: f"{export_dir.rstrip('/')}/{rel}" for table, rel in EXPORT_FILES.items()}
+    sources["code_crosswalk"] = crosswalk_csv
+    sources["hospital_registry"] = registry_csv
+    written = {}
+    for table, path in sources.items():
+        target = f"{out_dir.rstrip('/')}/{table}.parquet"
+        _declared(read_csv_export(spark, path, table, header), table).write.mode("errorifexists").parquet(target)
+        written[table] = target
+    target = f"{out_dir.rstrip('/')}/patient_attributes.parquet"
+    spark.createDataFrame([], SCHEMAS["patient_attributes"]).write.mode("errorifexists").parquet(target)
+    written["patient_attributes"] = target
+    return written
