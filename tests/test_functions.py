@@ -135,3 +135,19 @@ def test_layout_shapes():
     assert len(layouts.INPATIENT_VERBOSE_FIELDS) == 159
     assert layouts.LINE_WIDTH == 1431
     assert len({f.fieldid for f in layouts.PDD_FIELDS}) == 213
+
+
+def test_repeating_groups_order():
+    pdd = [f.fieldid for f in layouts.PDD_FIELDS]
+    start = pdd.index("odiag1")
+    assert pdd[start:start + 4] == ["odiag1", "opoa1", "odiag2", "opoa2"]
+    assert pdd[start + 46:start + 48] == ["odiag24", "opoa24"]
+    proc = pdd.index("proc_p")
+    assert pdd[proc:proc + 6] == ["proc_p", "proc_pdt", "proc_pdy", "oproc1", "procdt1", "procdy1"]
+    assert pdd[proc + 72:proc + 75] == ["oproc24", "procdt24", "procdy24"]
+    assert pdd[proc + 75:proc + 77] == ["ecm1", "epoa1"]
+    names = [f.name for f in layouts.INPATIENT_FIELDS]
+    assert names[names.index("Principal Procedure Code"):][:4] == [
+        "Principal Procedure Code", "Principal Procedure Date", "Principal Procedure Days", "Procedure Code 1"]
+    widths = {f.name: f.width for f in layouts.INPATIENT_FIELDS}
+    assert widths["Diagnosis 1"] == 7 and widths["Procedure Days 24"] == 8 and widths["Not in Use 2"] == 356
