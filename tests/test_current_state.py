@@ -64,3 +64,11 @@ def test_stream_restart_with_late_and_revised_files(spark):
     assert_same(streaming.daily_discharges(current), src, streaming.STREAMING_DAILY_DISCHARGES_SQL)
     patients = read_table(spark, src, "patients")
     assert_same(streaming.discharge_table(current, patients), src, streaming.STREAMING_DISCHARGE_EXTRACT_SQL)
+
+
+def test_stream_reads_a_table_folder(spark):
+    src = data_dir("sf0.001")
+    tables = _scratch()
+    for name in ("encounters", "patients"):
+        read_table(spark, src, name).repartition(3).write.parquet(os.path.join(tables, f"{name}.parquet"))
+    assert_same(streaming.streaming_daily_discharges(spark, tables), src, streaming.STREAMING_DAILY_DISCHARGES_SQL)

@@ -94,8 +94,15 @@ def daily_discharges(current: DataFrame) -> DataFrame:
 
 
 def _streamed_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the folder's encounter export (one file, or a folder of part files) into new state."""
     root = work_dir(spark, "encounter-stream")
-    run_encounter_stream(spark, source_dir, f"{root}/state", f"{root}/checkpoint")
+    table = f"{source_dir.rstrip('/')}/encounters.parquet"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        run_encounter_stream(spark, table, f"{root}/state", f"{root}/checkpoint", glob="*.parquet")
+    else:
+        run_encounter_stream(spark, source_dir, f"{root}/state", f"{root}/checkpoint")
     return current_state(spark, f"{root}/state")
 
 
