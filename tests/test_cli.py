@@ -13,7 +13,7 @@ def test_cli_writes_a_report_and_an_extract(spark):
     main(["demographic_counts", "--source", data_dir("sf0.001"), "--out", f"{out}/counts"])
     assert glob.glob(f"{out}/counts/part-*.csv")
     main(["inpatient_fixed_width_extract", "--source", data_dir("sf0.001"), "--out", f"{out}/fw",
-          "--encounter-class", "emergency", "--population", "20"])
+          "--encounter-class", "emergency", "--population", "20", "--single-file"])
     lines = [line for f in glob.glob(f"{out}/fw/part-*") for line in open(f, encoding="utf-8").read().split("\n") if line]
     assert lines and all(len(line) == 1431 for line in lines)
-    assert os.path.exists(f"{out}/fw/_SUCCESS")
+    assert os.path.exists(f"{out}/fw/_SUCCESS") and len(glob.glob(f"{out}/fw/part-*")) == 1

@@ -83,6 +83,7 @@ def main(argv: list[str] | None = None) -> None:
                         help="encounter class the extracts select")
     parser.add_argument("--population", type=int, help="reproducible sample of this many patients")
     parser.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the drawn fields and samples")
+    parser.add_argument("--single-file", action="store_true", help="extracts: write one file instead of parts")
     parser.add_argument("--crosswalk", help="ingest_csv: concept-to-ICD crosswalk CSV")
     parser.add_argument("--registry", help="ingest_csv: facility registry CSV")
     args = parser.parse_args(argv)
@@ -101,7 +102,8 @@ def main(argv: list[str] | None = None) -> None:
                                              out_dir=args.out)
         result.orderBy("dsch_yr").show(100, truncate=False)
     elif args.job in OPTION_JOBS:
-        OPTION_JOBS[args.job](spark, args.source, out_dir=args.out, options=options)
+        OPTION_JOBS[args.job](spark, args.source, out_dir=args.out, options=options,
+                              single_file=args.single_file)
     elif args.job in WRITING_JOBS:
         WRITING_JOBS[args.job](spark, args.source, out_dir=args.out)
     else:

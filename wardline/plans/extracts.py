@@ -35,18 +35,20 @@ def inpatient_lines(src: Sources, options: records.ExtractOptions = records.Extr
     return layouts.fixed_width_lines(records.discharge_records(src, options), layouts.INPATIENT_FIELDS)
 
 
-def _written(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None, text: bool = False) -> DataFrame:
+def _written(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None, text: bool = False,
+             single_file: bool = False) -> DataFrame:
     """Write the extract, then return it as read back from the written files.
 
     Reading the files back costs one scan and shows what was delivered: in
     CSV an empty text and a null are both written as nothing, so both come
-    back as null.
+    back as null.  ``single_file`` writes one file (for extracts small
+    enough for one task).
     """
     path = out_dir or work_dir(spark, name)
     if text:
-        files.write_fixed_width(df, path)
+        files.write_fixed_width(df, path, single_file=single_file)
         return spark.read.text(path)
-    files.write_csv(df, path)
+    files.write_csv(df, path, single_file=single_file)
     return spark.read.schema(df.schema).options(**files.CSV_OPTIONS).csv(path)
 
 
@@ -54,41 +56,43 @@ Options = records.ExtractOptions | None
 
 
 def pdd_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                options: Options = None) -> DataFrame:
+                options: Options = None, single_file: bool = False) -> DataFrame:
     """PDD records written as CSV with short field ids; returns the written records."""
     src = Sources.load(spark, source_dir)
-    return _written(spark, pdd_records(src, options or records.ExtractOptions()), "pdd", out_dir)
+    return _written(spark, pdd_records(src, options or records.ExtractOptions()), "pdd", out_dir,
+                    single_file=single_file)
 
 
 def pdd_verbose_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                        options: Options = None) -> DataFrame:
+                        options: Options = None, single_file: bool = False) -> DataFrame:
     """PDD records written as CSV under the layout's long names."""
     src = Sources.load(spark, source_dir)
     laid_out = pdd_records(src, options or records.ExtractOptions(), long_names=True)
-    return _written(spark, laid_out, "pdd-verbose", out_dir)
+    return _written(spark, laid_out, "pdd-verbose", out_dir, single_file=single_file)
 
 
 def inpatient_csv_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                          options: Options = None) -> DataFrame:
+                          options: Options = None, single_file: bool = False) -> DataFrame:
     """Inpatient records (154 columns) written as CSV."""
     src = Sources.load(spark, source_dir)
-    return _written(spark, inpatient_records(src, options or records.ExtractOptions()), "inpatient", out_dir)
+    return _written(spark, inpatient_records(src, options or records.ExtractOptions()), "inpatient", out_dir,
+                    single_file=single_file)
 
 
 def inpatient_verbose_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                              options: Options = None) -> DataFrame:
+                              options: Options = None, single_file: bool = False) -> DataFrame:
     """Inpatient records plus facility name and whole code lists (159 columns) written as CSV."""
     src = Sources.load(spark, source_dir)
     laid_out = inpatient_records(src, options or records.ExtractOptions(), verbose=True)
-    return _written(spark, laid_out, "inpatient-verbose", out_dir)
+    return _written(spark, laid_out, "inpatient-verbose", out_dir, single_file=single_file)
 
 
 def inpatient_fixed_width_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                                  options: Options = None) -> DataFrame:
+                                  options: Options = None, single_file: bool = False) -> DataFrame:
     """Inpatient records written as fixed-width text lines of 1,431 characters."""
     src = Sources.load(spark, source_dir)
     lines = inpatient_lines(src, options or records.ExtractOptions())
-    return _written(spark, lines, "inpatient-fw", out_dir, text=True)
+    return _written(spark, lines, "inpatient-fw", out_dir, text=True, single_file=single_file)
 
 
 def larc_study_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
