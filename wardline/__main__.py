@@ -1,6 +1,6 @@
 """Command line: run one job over a folder of exports.
 
-    spark-submit -m wardline pdd_extract --source /data/exports --out /data/out/pdd
+    spark-submit --py-files wardline.zip wardline/__main__.py pdd_extract --source /data/exports --out /data/out/pdd
     python -m wardline source_fill_rates --source /data/exports --out /data/out/fill
 
 Extract jobs write their layout files to ``--out``; every other job writes
