@@ -141,3 +141,21 @@ def test_hot_patient_encounter_and_ssn(spark):
     assert {r.pat_id for r in by_counter[:100]} == {100000000001}
     distinct_ssns = len({("sentinel" if i % 3 else "999123456") for i in range(60)})
     assert by_counter[-1].pat_id == 100000000000 + distinct_ssns
+
+
+def test_records_do_not_depend_on_partitioning(spark):
+    from tests.compare import data_dir
+    from wardline.sources.tables import Sources
+
+    source = data_dir("sf0.001")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for partitions in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            src = Sources.load(spark, source)
+            src = Sources(**{name: getattr(src, name).repartition(int(partitions)) for name in src.__dataclass_fields__})
+            results.append(sorted((tuple(r) for r in extracts.pdd_records(src).collect()), key=repr))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
