@@ -138,12 +138,12 @@ def latest_snapshot(spark: SparkSession, target: str) -> str | None:
 def encounter_upsert(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Merge the encounters export into a current-state table keyed by encounter_id.
 
-    The export is merged twice to show the merge is idempotent; the result
-    is the current table with every encounters column and the version count.
+    Returns the current table with every encounters column and the version
+    count.  Merging into an existing ``target`` adds to its state; merging
+    the same rows again leaves it unchanged.
     """
     root = target or work_dir(spark, "encounters-current")
     rows = read_table(spark, source_dir, "encounters")
-    merge_encounters(spark, rows, root)
     return merge_encounters(spark, rows, root).select(
         *[f.name for f in SCHEMAS["encounters"].fields], "versions")
 
