@@ -33,6 +33,15 @@ CHANGES = "changes"
 BATCH = "batch_id"
 ATTEMPT = "attempt"
 
+# The state of a long history (one row per encounter id) does not fit in
+# executor memory, so streams keep it in RocksDB on local disk with
+# changelog checkpoints, unless the session chose a store already.
+STATE_STORE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def _has_complete_attempt(spark: SparkSession, folder: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -52,6 +61,9 @@ def run_encounter_stream(spark: SparkSession, source: str, state: str, checkpoin
     stopped; files already processed are not read again.
     """
     ensure_utc(spark)
+    for key, value in STATE_STORE_CONF.items():
+        if not spark.conf.get(key, None):
+            spark.conf.set(key, value)
     reader = spark.readStream.schema(SCHEMAS["encounters"]).option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
