@@ -34,8 +34,9 @@ BATCH = "batch_id"
 ATTEMPT = "attempt"
 
 # The state of a long history (one row per encounter id) does not fit in
-# executor memory, so streams keep it in RocksDB on local disk with
-# changelog checkpoints, unless the session chose a store already.
+# executor memory, so streams keep it in Spark's RocksDB state store, whose
+# changelog checkpoints go to the stream's checkpoint folder, unless the
+# session chose a store already.
 STATE_STORE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
