@@ -151,3 +151,9 @@ def test_repeating_groups_order():
         "Principal Procedure Code", "Principal Procedure Date", "Principal Procedure Days", "Procedure Code 1"]
     widths = {f.name: f.width for f in layouts.INPATIENT_FIELDS}
     assert widths["Diagnosis 1"] == 7 and widths["Procedure Days 24"] == 8 and widths["Not in Use 2"] == 356
+
+
+def test_lookup_keys_with_quotes_and_backslashes(spark):
+    table = {"O'Brien": "Q", "a\\b": "B", "": "E"}
+    got = _one_col(spark, ["O'Brien", "a\\b", "", "other", None], lambda c: codes.lookup(c, table, "d"))
+    assert got == ["Q", "B", "E", "d", "d"]
