@@ -61,15 +61,21 @@ WHERE e.{q.INPATIENT} GROUP BY 1, 2, 3
 """
 
 
-def current_inpatient(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current versions of encounters whose class is inpatient."""
-    current = encounters.current_versions(read_table(spark, source_dir, "encounters"))
-    return encounters.of_class(current)
+def current_inpatient(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """Current versions of encounters whose class is inpatient, with ``columns``.
+
+    Only the columns a report needs are read and carried through the
+    version aggregation.
+    """
+    rows = read_table(spark, source_dir, "encounters").select(
+        "encounter_id", "src_order", "exported_at", "encounter_class", *columns)
+    return encounters.of_class(encounters.current_versions(rows))
 
 
 def discharges_by_facility_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Volume, patients, charges and mean stay per organization and discharge year."""
-    cur = current_inpatient(spark, source_dir).filter(F.col("stop_ts").isNotNull())
+    cur = current_inpatient(spark, source_dir, "organization_id", "patient_id", "start_ts", "stop_ts",
+                            "total_cost").filter(F.col("stop_ts").isNotNull())
     admit, dsch = dates.utc_date(F.col("start_ts")), dates.utc_date(F.col("stop_ts"))
     return cur.groupBy("organization_id", F.year(dsch).alias("dsch_yr")).agg(
         F.count(F.lit(1)).alias("discharges"),
@@ -91,7 +97,7 @@ FROM cur WHERE {q.INPATIENT} AND stop_ts IS NOT NULL GROUP BY 1, 2
 
 def charges_by_payer_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Discharges and charges of current inpatient discharges per payer category."""
-    cur = current_inpatient(spark, source_dir).select("payer_id", "total_cost")
+    cur = current_inpatient(spark, source_dir, "payer_id", "total_cost")
     rows = enrich.with_payer(cur, read_table(spark, source_dir, "payers"))
     charge = codes.charge_dollars(F.col("total_cost"))
     return rows.groupBy("pay_cat").agg(
@@ -177,7 +183,7 @@ FROM patients WHERE ssn IS NOT NULL GROUP BY 1 HAVING count(DISTINCT patient_id)
 
 def postpartum_larc_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of delivery discharges with a contraceptive device placed in the same stay, per year."""
-    cur = current_inpatient(spark, source_dir).filter(F.col("stop_ts").isNotNull()).select(
+    cur = current_inpatient(spark, source_dir, "stop_ts").filter(F.col("stop_ts").isNotNull()).select(
         "encounter_id", F.year(dates.utc_date(F.col("stop_ts"))).alias("dsch_yr"))
     procs = read_table(spark, source_dir, "procedures").filter(
         F.col("code").isin(*DELIVERY_CONCEPTS, *codes.DEVICE_CONCEPTS))
@@ -208,7 +214,7 @@ GROUP BY 1
 
 def top_procedures_per_facility(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five most frequent procedure codes of current inpatient discharges per organization."""
-    cur = current_inpatient(spark, source_dir).filter(F.col("organization_id").isNotNull()).select(
+    cur = current_inpatient(spark, source_dir, "organization_id").filter(F.col("organization_id").isNotNull()).select(
         "encounter_id", "organization_id")
     procs = read_table(spark, source_dir, "procedures").filter(F.col("code").isNotNull()).select(
         "encounter_id", "code")
@@ -288,7 +294,7 @@ GROUP BY 1, 2
 
 def discharges_by_county_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current inpatient discharges and distinct patients per patient county code and discharge year."""
-    cur = current_inpatient(spark, source_dir).filter(F.col("stop_ts").isNotNull()).select(
+    cur = current_inpatient(spark, source_dir, "patient_id", "stop_ts").filter(F.col("stop_ts").isNotNull()).select(
         "patient_id", F.year(dates.utc_date(F.col("stop_ts"))).alias("dsch_yr"))
     pats = read_table(spark, source_dir, "patients").select(
         "patient_id", codes.county_code(F.col("county")).alias("patcnty"))
@@ -308,7 +314,7 @@ GROUP BY 1, 2
 
 def payer_mix_by_facility(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current inpatient discharges per organization and payer category, with their share."""
-    cur = current_inpatient(spark, source_dir).select("organization_id", "payer_id")
+    cur = current_inpatient(spark, source_dir, "organization_id", "payer_id")
     rows = enrich.with_payer(cur, read_table(spark, source_dir, "payers"))
     counts = rows.groupBy("organization_id", "pay_cat").agg(F.count(F.lit(1)).alias("discharges"))
     per_org = Window.partitionBy("organization_id")
@@ -337,7 +343,8 @@ def readmissions_30d(spark: SparkSession, source_dir: str) -> DataFrame:
     by a one-to-one join on that number, so no window or pair set spans a
     patient's stays.
     """
-    cur = current_inpatient(spark, source_dir).filter(F.col("stop_ts").isNotNull())
+    cur = current_inpatient(spark, source_dir, "patient_id", "organization_id", "start_ts", "stop_ts").filter(
+        F.col("stop_ts").isNotNull())
     pats = read_table(spark, source_dir, "patients").select("patient_id")
     stays = cur.join(pats, "patient_id").select(
         "encounter_id", "patient_id", "organization_id", "start_ts",
