@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from wardline.operators.patients import ssn_link_key
 from wardline.session import materialize
 
-MAX_ROUNDS = 64
-
 
 def identifier_memberships(patients: DataFrame) -> DataFrame:
     """(node, ident) rows: each patient's linking identifiers."""
@@ -35,22 +33,28 @@ def identifier_memberships(patients: DataFrame) -> DataFrame:
     return ssn.unionByName(address).filter(F.col("ident").isNotNull())
 
 
-def connected_components(patients: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """patient_id, person_id (earliest patient of the group) and group_size."""
-    members = materialize(identifier_memberships(patients), "linkage-members")
-    labels = patients.select(
-        F.col("patient_id").alias("node"),
-        F.struct(F.col("src_order").alias("order"), F.col("patient_id").alias("id")).alias("label"))
+def component_labels(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Connected components of nodes that share identifiers: (node, label), the least label of each.
+
+    ``members`` has (node, ident) rows, ``labels`` a (node, label) row per node, where ``label.id`` names
+    a node.  Only identifiers of two or more nodes, and nodes that have one, take part in the rounds; labels
+    only ever fall, so the rounds end by themselves.
+    """
     labels = materialize(labels, "linkage-labels")
-    for _ in range(max_rounds):
+    members = materialize(members.distinct(), "linkage-members")
+    shared = members.groupBy("ident").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("ident")
+    members = materialize(members.join(shared, "ident", "left_semi"), "linkage-shared")
+    linked = labels.join(members.select("node").distinct(), "node", "left_semi")
+    alone = labels.join(members.select("node").distinct(), "node", "left_anti")
+    changed = 1
+    while changed:
         ident_label = (
-            members.join(labels, "node").groupBy("ident").agg(F.min("label").alias("ident_label"))
+            members.join(linked, "node").groupBy("ident").agg(F.min("label").alias("ident_label"))
         )
         proposed = members.join(ident_label, "ident").groupBy("node").agg(
             F.min("ident_label").alias("proposed"))
-        stepped = labels.join(proposed, "node", "left").select(
-            "node", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-            F.col("label").alias("_old"))
+        stepped = linked.join(proposed, "node").select(
+            "node", F.least("label", "proposed").alias("label"), F.col("label").alias("_old"))
         # pointer jumping: also take the label of the node named by the label,
         # so a long chain of links shortens geometrically
         parents = stepped.select(F.col("node").alias("_parent"), F.col("label").alias("_parent_label"))
@@ -60,11 +64,15 @@ def connected_components(patients: DataFrame, max_rounds: int = MAX_ROUNDS) -> D
             jumped.select("node", "label", (F.col("label") < F.col("_old")).alias("_changed")),
             "linkage-labels")
         changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"patient linkage did not converge in {max_rounds} rounds")
+        linked = updated.drop("_changed")
+    return linked.unionByName(alone)
+
+
+def connected_components(patients: DataFrame) -> DataFrame:
+    """patient_id, person_id (earliest patient of the group) and group_size."""
+    labels = component_labels(identifier_memberships(patients), patients.select(
+        F.col("patient_id").alias("node"),
+        F.struct(F.col("src_order").alias("order"), F.col("patient_id").alias("id")).alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("patient_id"), F.col("label.id").alias("person_id"), "group_size")
