@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardline.llm.words import Slice, slices
 
@@ -23,29 +24,41 @@ def share_package(spark: SparkSession) -> None:
 
 
 def with_text_columns(docs: DataFrame, text: str, keep: Sequence[str], fields: str,
-                      function: Callable[[Slice], Sequence]) -> DataFrame:
+                      function: Callable[..., Sequence], using: Sequence[str] = ()) -> DataFrame:
     """The columns ``keep`` of every row, followed by the columns ``fields`` (a DDL string).
 
-    ``function`` gets the texts of some consecutive rows (null counts as empty) and returns one array of
-    their length for each field.  Columns are handed over by position, so names that occur twice do no harm.
+    ``function`` gets the texts of some consecutive rows (null counts as empty), then their values of the
+    columns ``using``, and returns one array of their length for each field.
+    """
+    def every_row(part: Slice, *values: pa.Array) -> tuple[None, Sequence]:
+        return None, function(part, *values)
+
+    return text_rows(docs, text, keep, fields, every_row, using)
+
+
+def text_rows(docs: DataFrame, text: str, keep: Sequence[str], fields: str,
+              function: Callable[..., tuple[np.ndarray | None, Sequence]], using: Sequence[str] = ()) -> DataFrame:
+    """Like ``with_text_columns``, but any number of rows for each text.
+
+    ``function`` first returns the text number that each row of its arrays belongs to.
     """
     added = T.StructType.fromDDL(fields)
     schema = T.StructType([docs.schema[name] for name in keep] + list(added))
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark.sql.pandas.types import to_arrow_schema
-
         target = to_arrow_schema(schema)
         for batch in rows:
             for part in slices(batch.column(batch.num_columns - 1)):
-                kept = [c.slice(part.first, len(part)) for c in batch.columns[:-1]]
-                new = function(part)
+                columns = [c.slice(part.first, len(part)) for c in batch.columns[:-1]]
+                owner, new = function(part, *columns[len(keep):])
+                kept = columns[:len(keep)] if owner is None else [c.take(pa.array(owner)) for c in columns[:len(keep)]]
                 arrays = [c.cast(f.type) if c.type != f.type else c for c, f in zip(kept, target)]
-                arrays += [pa.array(c, type=f.type) if isinstance(c, (list, np.ndarray)) else c.cast(f.type)
+                arrays += [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, type=f.type)
                            for c, f in zip(new, list(target)[len(kept):])]
                 yield pa.RecordBatch.from_arrays(arrays, names=target.names)
 
     share_package(docs.sparkSession)
-    source = docs.select(*[F.col(name).alias(f"_{i}") for i, name in enumerate(keep)],
+    # by position, so names that occur twice do no harm
+    source = docs.select(*[F.col(name).alias(f"_{i}") for i, name in enumerate([*keep, *using])],
                          F.col(text).cast("string").alias("_text"))
     return source.mapInArrow(batches, schema)
