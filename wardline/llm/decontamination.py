@@ -231,6 +231,13 @@ def without_spans(text: Column, spans: Column) -> Column:
         lambda done: F.concat(done["kept"], piece(done["at"], F.octet_length(text))))
 
 
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """``docs`` with every passage that lies in a benchmark window cut out of the text; null texts stay null."""
+    found = benchmark_matches(docs, benchmark, window, keep=docs.columns)
+    clean = F.when(F.size("hit_spans") > 0, without_spans(F.col("text"), F.col("hit_spans"))).otherwise(F.col("text"))
+    return found.select(*[clean.alias(c) if c == "text" else c for c in docs.columns])
+
+
 def document_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's words inside benchmark passages of 10 words, and a digest of the items concerned."""
     docs, benchmark = read_documents(spark, source_dir), read_corpus_table(spark, source_dir, "benchmark")

@@ -17,7 +17,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.tables import read_documents
@@ -32,6 +32,7 @@ RECALL = 0.9999
 TREES = 24
 DEEPEST = 8
 BLOCK_TEXTS = 2_000
+_NO_ID = (1 << 63) - 1
 
 
 def prefix_depth(similarity: float = SIMILARITY, recall: float = RECALL, trees: int = TREES) -> int:
@@ -113,17 +114,19 @@ def linked_texts(ids: np.ndarray, block: np.ndarray, keys: np.ndarray, hashes: n
 
 def _verify(width: int, similarity: float):
     """Compare the texts of each group of an Arrow stream sorted by (group, low, high)."""
-    names = ["text_id", "links", "first_text"]
+    names = ["number", "links", "first"]
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
-        rows = rows.sort_by("text_id").combine_chunks()
+        rows = rows.sort_by("number").combine_chunks()
+        number = rows["number"].to_numpy()
+        rows = rows.filter(pa.array(np.concatenate([[True], number[1:] != number[:-1]])))  # a repeated row counts once
         found = [_text_shingles(part, width) for part in slices(rows["text"])]
         hashes = np.concatenate([h for h, _ in found])
         bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(b) for _, b in found]))])
         keys = np.array(rows["keys"].combine_chunks().flatten()).reshape(rows.num_rows, -1)
         low, high, own = (rows[c].to_numpy() for c in ("low", "high", "own"))
         block = np.where(low == high, 0, np.where(own == low, 1, 2))
-        ids = rows["text_id"].to_numpy()
+        ids = rows["number"].to_numpy()
         links, first = linked_texts(ids, block, keys, hashes, bounds, similarity)
         some = links > 0
         return pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (ids, links, first)], names)
@@ -149,6 +152,12 @@ def _verify(width: int, similarity: float):
     return verify
 
 
+def _text_key(text: Column) -> list[Column]:
+    """Two hashes that stand for a text."""
+    text = F.coalesce(text, F.lit(""))
+    return [F.xxhash64(text).alias("_a"), F.xxhash64(F.lit(1), text).alias("_b")]
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, width: int = SHINGLE_WORDS,
                     recall: float = RECALL, trees: int = TREES, block_texts: int = BLOCK_TEXTS) -> DataFrame:
     """doc_id, class_id, text_id and n_links of every document.
@@ -157,53 +166,64 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, width: int
     least ``similarity``; words are runs of anything but ASCII white space, and a text of fewer than five,
     but not none, has one shingle.  ``text_id`` is the least doc_id with the same text, ``n_links`` the
     number of other texts linked to it, and ``class_id`` the least doc_id that links and copies connect
-    it with.  A text that is null or has no word is alone in its class.
+    it with.  A text that is null or has no word is alone in its class.  Repeated rows are copies; a null
+    doc_id counts as larger than all others.
     """
     spark = docs.sparkSession
     depth = prefix_depth(similarity, recall, trees)
-    text = F.coalesce(F.col("text"), F.lit(""))
-    keyed = with_text_columns(
-        docs.select("doc_id", F.xxhash64(text).alias("_a"), F.xxhash64(F.lit(1), text).alias("_b"), "text"), "text",
-        ["doc_id", "_a", "_b"], "keys array<long>", lambda part: trie_keys(part, width, trees, depth))
-    keyed = materialize(keyed, "trie-keys")
+    keyed = materialize(with_text_columns(
+        docs.select("doc_id", *_text_key(F.col("text")), "text"), "text", ["doc_id", "_a", "_b"], "keys array<long>",
+        lambda part: trie_keys(part, width, trees, depth)), "trie-keys")
     wordless = keyed.filter(F.size("keys") == 0).select(
         "doc_id", F.col("doc_id").alias("class_id"), F.col("doc_id").alias("text_id"), F.lit(0).cast("long").alias("n_links"))
     copies = keyed.filter(F.size("keys") > 0)
-    texts = materialize(copies.groupBy("_a", "_b").agg(F.min("doc_id").alias("text_id"), F.first("keys").alias("keys")),
-                        "distinct-texts")
+    # numbered once written, so the numbers hold whatever is run again
+    texts = materialize(copies.groupBy("_a", "_b").agg(F.min("doc_id").alias("text_id"), F.first("keys").alias("keys"))
+                        .withColumn("number", F.monotonically_increasing_id()), "distinct-texts")
+    label = F.struct(F.coalesce("text_id", F.lit(_NO_ID)).alias("order"), F.col("number").alias("id")).alias("label")
 
     # texts that meet under some trie node, directly or through others
     candidates = component_labels(
-        texts.select(F.col("text_id").alias("node"), F.explode("keys").alias("ident")),
-        texts.select(F.col("text_id").alias("node"), F.struct(F.col("text_id").alias("id")).alias("label")))
-    candidates = candidates.select(F.col("node").alias("text_id"), F.col("label.id").alias("group"))
+        texts.select(F.col("number").alias("node"), F.explode("keys").alias("ident")),
+        texts.select(F.col("number").alias("node"), label))
+    candidates = candidates.select(F.col("node").alias("number"), F.col("label.id").alias("group"))
     sizes = candidates.groupBy("group").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(
         "group", F.ceil(F.col("_n") / block_texts).cast("int").alias("_blocks"))
-    block = F.pmod(F.xxhash64("text_id"), F.col("_blocks")).cast("int")
-    blocks = candidates.join(sizes, "group").withColumn("own", block).join(texts.select("text_id", "keys"), "text_id")
-    rows = blocks.join(docs.select(F.col("doc_id").alias("text_id"), "text"), "text_id").select(
-        "group", "own", "text_id", "keys", "text",
+    block = F.pmod(F.xxhash64("number"), F.col("_blocks")).cast("int")
+    blocks = candidates.join(sizes, "group").withColumn("own", block).join(
+        texts.withColumn("_id", F.coalesce("text_id", F.lit(_NO_ID))).drop("text_id"), "number")
+    source = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("_id"), *_text_key(F.col("text")), "text")
+    rows = blocks.join(source, ["_id", "_a", "_b"]).select(
+        "group", "own", "number", "keys", "text",
         F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_other")).select(
         "group", F.least("own", "_other").alias("low"), F.greatest("own", "_other").alias("high"),
-        "own", "text_id", "keys", "text")
+        "own", "number", "keys", "text")
     share_package(spark)
     linked = materialize(
         rows.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high").mapInArrow(
-            _verify(width, similarity), "text_id long, links long, first_text long"), "verified-links")
-
-    links = linked.groupBy("text_id").agg(F.sum("links").alias("n_links"))
-    members = linked.select(F.col("text_id").alias("node"), F.col("first_text").alias("ident")).union(
-        linked.select("first_text", "first_text"))
-    classes = component_labels(members, links.select(
-        F.col("text_id").alias("node"), F.struct(F.col("text_id").alias("id")).alias("label")))
-    found = links.join(classes, links["text_id"] == classes["node"]).select(
-        F.col("text_id").alias("_text"), F.col("label.id").alias("_class"), "n_links")
-    named = texts.select("_a", "_b", "text_id").join(found, F.col("text_id") == F.col("_text"), "left")
+            _verify(width, similarity), "number long, links long, first long"), "verified-links")
+
+    links = linked.groupBy("number").agg(F.sum("links").alias("n_links"))
+    members = linked.select(F.col("number").alias("node"), F.col("first").alias("ident")).union(
+        linked.select("first", "first"))
+    classes = component_labels(members, links.join(texts, "number").select(F.col("number").alias("node"), label))
+    found = links.join(classes, links["number"] == classes["node"]).select(
+        "number", F.col("label.order").alias("class_id"), "n_links")
+    named = texts.select("_a", "_b", "text_id", "number").join(found, "number", "left")
     return copies.select("doc_id", "_a", "_b").join(named, ["_a", "_b"]).select(
-        "doc_id", F.coalesce("_class", "text_id").alias("class_id"), "text_id",
+        "doc_id", F.nullif(F.coalesce("class_id", "text_id"), F.lit(_NO_ID)).alias("class_id"), "text_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links")).unionByName(wordless)
 
 
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """The document with the least doc_id of every class of near duplicates.
+
+    Documents without a doc_id can't be told apart and all stay; of rows that share a doc_id one stays.
+    """
+    first = near_duplicates(docs).filter("doc_id = class_id").select("doc_id").distinct()
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id is null"))
+
+
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Class of near duplicates and number of links of every document."""
     return near_duplicates(read_documents(spark, source_dir))

@@ -168,6 +168,15 @@ def classify_quality(docs: DataFrame, model: Evidence, host: str = "source", pat
         "doc_id", "site_rate", (1 / (1 + F.exp(-odds))).alias("p_bad"), (odds <= 0).alias("kept"))
 
 
+def good_documents(docs: DataFrame, model: Evidence) -> DataFrame:
+    """``docs`` without those that ``classify_quality`` rejects.
+
+    Where rows share a doc_id, all of them go with a rejected one; rows without a doc_id stay.
+    """
+    rejected = classify_quality(docs, model).filter(~F.col("kept")).select("doc_id")
+    return docs.join(rejected, "doc_id", "left_anti")
+
+
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's verdict, learned from the labelled ones."""
     docs = read_documents(spark, source_dir)

@@ -222,22 +222,31 @@ def _cut_passages(part: Slice, wanted: pa.Array) -> tuple[np.ndarray, Sequence]:
                    pa.array([data[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary())]
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Adds ``_id`` and ``_text``, by which documents are told apart even if they share an id or have none."""
+    return docs.withColumns({"_id": F.coalesce("doc_id", F.lit(-1)), "_text": F.xxhash64("text")})
+
+
 def repeated_spans(docs: DataFrame, shard_passages: int = SHARD_PASSAGES) -> DataFrame:
-    """doc_id and ``repeated``, the windows of each text that the corpus has elsewhere: first, end, first, end ..."""
+    """``_id``, ``_text`` and ``repeated``, the windows of each text that the corpus has elsewhere: first, end, first, end ...
+
+    ``_id`` and ``_text`` stand for a document, as ``_keyed`` adds them.
+    """
     spark = docs.sparkSession
     share_package(spark)
-    found = materialize(text_rows(docs, "text", ["doc_id"], "anchor long, passage long, start int, stop int, places int",
+    docs = _keyed(docs.select("doc_id", "text"))
+    found = materialize(text_rows(docs, "text", ["_id", "_text"], "anchor long, passage long, start int, stop int, places int",
                                   passages), "passages")
     common = found.groupBy("anchor").agg(F.sum("places").alias("_places")).filter("_places > 1").select("anchor")
     found = materialize(found.join(common, "anchor", "left_semi"), "repeated-anchors")
 
     distinct = found.groupBy("anchor", "passage").agg(
-        F.min(F.struct("doc_id", "start", "stop")).alias("_at"), F.sum("places").alias("_places"))
+        F.min(F.struct("_id", "_text", "start", "stop")).alias("_at"), F.sum("places").alias("_places"))
     shards = distinct.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / shard_passages).cast("int").alias("shards"))
     listed = distinct.join(shards, "anchor").withColumn("shard", F.pmod(F.xxhash64("passage"), "shards").cast("int"))
-    by_text = listed.groupBy(F.col("_at.doc_id").alias("doc_id")).agg(F.collect_list(F.struct(
+    by_text = listed.groupBy("_at._id", "_at._text").agg(F.collect_list(F.struct(
         "anchor", "passage", "shard", "shards", F.col("_at.start").alias("start"), F.col("_at.stop").alias("stop"))).alias("_wanted"))
-    texts = text_rows(docs.select("doc_id", "text").join(by_text, "doc_id"),
+    texts = text_rows(docs.join(by_text, ["_id", "_text"]),
                       "text", [], "anchor long, passage long, shard int, shards int, text binary", _cut_passages, ["_wanted"])
     searched = materialize(texts.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard").mapInArrow(
         _search_shards, _RESULT), "shard-windows")
@@ -249,7 +258,7 @@ def repeated_spans(docs: DataFrame, shard_passages: int = SHARD_PASSAGES) -> Dat
         "_size")).filter("_n > 1").select("anchor", "passage", F.array(F.lit(0), F.col("_size")).alias("spans"))
     spans = searched.filter("part is null").select("anchor", "passage", "spans").union(merged).union(whole).groupBy(
         "anchor", "passage").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    return found.join(spans, ["anchor", "passage"]).groupBy("doc_id").agg(F.flatten(F.collect_list(
+    return found.join(spans, ["anchor", "passage"]).groupBy("_id", "_text").agg(F.flatten(F.collect_list(
         F.transform("spans", lambda at: at + F.col("start")))).alias("repeated"))
 
 
@@ -285,7 +294,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     Where a cut leaves part of a character, that is dropped as well.  Null texts stay null.
     """
-    marked = docs.join(repeated_spans(docs), "doc_id", "left")
+    marked = _keyed(docs).join(repeated_spans(docs), ["_id", "_text"], "left")
     others = [c for c in docs.columns if c != "text"]
     cut = with_text_columns(marked.withColumn("_null", F.col("text").isNull()), "text", [*others, "_null"],
                             "_kept string", _cleaned, ["repeated"])
@@ -295,10 +304,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 def repeat_digests(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept_sha256 of every text, as if repeats had been cut out.
 
-    A null text is empty; texts under 200 bytes have no window.  A doc_id that occurs twice is two texts
-    that share their repeats.
+    A null text is empty; texts under 200 bytes have no window.  Repeated rows are documents of their own,
+    so all their windows repeat.
     """
-    marked = docs.select("doc_id", "text").join(repeated_spans(docs.select("doc_id", "text")), "doc_id", "left")
+    marked = _keyed(docs.select("doc_id", "text")).join(repeated_spans(docs), ["_id", "_text"], "left")
     return with_text_columns(marked, "text", ["doc_id"], "n_bytes long, n_removed long, n_spans long, kept_sha256 string",
                              _digest, ["repeated"])
 
