@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,15 +74,15 @@ class Evidence:
                 + np.bincount(own // WORD_SLOTS, self.words[own % WORD_SLOTS], len(part)))
 
 
-def fit_evidence(shapes: np.ndarray, words: list[np.ndarray], bad: np.ndarray, rounds: int = 300) -> Evidence:
-    """Logistic regression on the shape ratios and on the words that are clearly more common in one class.
+def fit_evidence(shapes: np.ndarray, flat: np.ndarray, owner: np.ndarray, bad: np.ndarray,
+                 rounds: int = 300) -> Evidence:
+    """Logistic regression on the shape ratios and on the words that are clearly more common in bad documents.
 
+    ``flat`` has the word slots of all documents, ``owner`` the document that each belongs to.
     Without both classes in the sample there is nothing to tell apart and all log odds are very low.
     """
     if not len(bad) or bad.all() or not bad.any():
         return Evidence(-20.0, np.zeros(7), np.zeros(WORD_SLOTS), 1e-6)
-    flat = np.concatenate(words).astype(np.int64)
-    owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
     within = [np.bincount(flat[bad[owner] == kind], minlength=WORD_SLOTS) for kind in (False, True)]
     total, share = within[0] + within[1], bad.mean()
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -116,9 +117,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_
     share = documents / max(labels.count(), 1)
     chosen = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(share * 1_000_000))
     rows = with_text_columns(docs.join(chosen, "doc_id").select("doc_id", "_bad", "text"), "text", ["doc_id", "_bad"],
-                             "shape array<double>, words array<int>", _features).toPandas().sort_values("doc_id")
-    return fit_evidence(np.array(rows["shape"].tolist()).reshape(-1, 7), [np.asarray(w, np.int64) for w in rows["words"]],
-                        rows["_bad"].to_numpy(bool))
+                             "shape array<double>, words array<int>", _features).toArrow().sort_by("doc_id").combine_chunks()
+    # Arrow buffers as they came: lists of Python numbers would take many times the memory
+    flat = pc.list_flatten(rows["words"]).to_numpy()
+    owner = np.repeat(np.arange(len(rows), dtype=np.int32), pc.list_value_length(rows["words"]).to_numpy())
+    return fit_evidence(pc.list_flatten(rows["shape"]).to_numpy().reshape(-1, 7), flat, owner, rows["_bad"].to_numpy())
 
 
 def _log_odds(p: Column) -> Column:
