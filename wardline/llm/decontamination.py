@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.tables import read_corpus_table, read_documents
-from wardline.llm.texts import with_text_columns
+from wardline.llm.texts import under_own_names, with_text_columns
 from wardline.llm.words import ALPHANUMERIC, RollingHash, Slice, find_words, slices
 
 PART_WORDS = 500_000
@@ -233,9 +233,12 @@ def without_spans(text: Column, spans: Column) -> Column:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """``docs`` with every passage that lies in a benchmark window cut out of the text; null texts stay null."""
-    found = benchmark_matches(docs, benchmark, window, keep=docs.columns)
-    clean = F.when(F.size("hit_spans") > 0, without_spans(F.col("text"), F.col("hit_spans"))).otherwise(F.col("text"))
-    return found.select(*[clean.alias(c) if c == "text" else c for c in docs.columns])
+    def cut(docs: DataFrame) -> DataFrame:
+        found = benchmark_matches(docs, benchmark, window, keep=docs.columns)
+        clean = F.when(F.size("hit_spans") > 0, without_spans(F.col("text"), F.col("hit_spans"))).otherwise(F.col("text"))
+        return found.select(*[clean.alias(c) if c == "text" else c for c in docs.columns])
+
+    return under_own_names(docs, cut)
 
 
 def document_contamination(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,9 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm.suffix_arrays import MOST_BYTES, common_prefixes, suffix_array
+from wardline.llm.suffix_arrays import common_prefixes, suffix_array
 from wardline.llm.tables import read_documents
-from wardline.llm.texts import share_package, text_rows, with_text_columns
+from wardline.llm.texts import share_package, text_rows, under_own_names, with_text_columns
 from wardline.llm.words import RollingHash, Slice, sums
 from wardline.session import materialize
 
@@ -294,11 +294,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     Where a cut leaves part of a character, that is dropped as well.  Null texts stay null.
     """
-    marked = _keyed(docs).join(repeated_spans(docs), ["_id", "_text"], "left")
-    others = [c for c in docs.columns if c != "text"]
-    cut = with_text_columns(marked.withColumn("_null", F.col("text").isNull()), "text", [*others, "_null"],
-                            "_kept string", _cleaned, ["repeated"])
-    return cut.select(*[F.when(~F.col("_null"), F.col("_kept")).alias(c) if c == "text" else c for c in docs.columns])
+    def cut(docs: DataFrame) -> DataFrame:
+        marked = _keyed(docs).join(repeated_spans(docs), ["_id", "_text"], "left")
+        others = [c for c in docs.columns if c != "text"]
+        kept = with_text_columns(marked.withColumn("_null", F.col("text").isNull()), "text", [*others, "_null"],
+                                 "_kept string", _cleaned, ["repeated"])
+        return kept.select(*[F.when(~F.col("_null"), F.col("_kept")).alias(c) if c == "text" else c for c in docs.columns])
+
+    return under_own_names(docs, cut)
 
 
 def repeat_digests(docs: DataFrame) -> DataFrame:

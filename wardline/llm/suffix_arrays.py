@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 
 POSITION_BITS = 21  # two ranks and a place are sorted as one 64-bit number
-MOST_BYTES = (1 << POSITION_BITS) - 2
 
 
 def suffix_array(data: np.ndarray, depth: int, wanted: np.ndarray) -> np.ndarray:

@@ -14,7 +14,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardline.llm.words import Slice, slices
 
-
 PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
@@ -23,6 +22,12 @@ def share_package(spark: SparkSession) -> None:
     spark.sparkContext.environment.setdefault("PYTHONPATH", PACKAGE_ROOT)
 
 
+def under_own_names(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``change(docs)``, which must keep the columns, with names that no operator uses for all but doc_id and text."""
+    names = [c if c in ("doc_id", "text") else f"column_{i}_" for i, c in enumerate(docs.columns)]
+    return change(docs.toDF(*names)).toDF(*docs.columns)
+
+
 def with_text_columns(docs: DataFrame, text: str, keep: Sequence[str], fields: str,
                       function: Callable[..., Sequence], using: Sequence[str] = ()) -> DataFrame:
     """The columns ``keep`` of every row, followed by the columns ``fields`` (a DDL string).
