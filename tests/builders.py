@@ -37,9 +37,9 @@ def one_record_case() -> dict[str, list[dict]]:
                             stop_ts=ts("2023-05-30T01:00:00Z"), patient_id="p1", organization_id="o1",
                             payer_id="y1", encounter_class="inpatient", total_cost="12345.99",
                             reason_code="111", exported_at=ts("2023-06-01T00:00:00Z"))],
-        "organizations": [dict(organization_id="o1", name="CEDARS-SINAI MEDICAL CENTER",
-                               city="LOS ANGELES", zip="900486137")],
-        "hospital_registry": [dict(src_order=1, name="CEDARS-SINAI MEDICAL CENTER", hcai_id="106190555")],
+        "organizations": [dict(organization_id="o1", name="EXAMPLE BAY HOSPITAL",
+                               city="LOS ANGELES", zip="900001234")],
+        "hospital_registry": [dict(src_order=1, name="EXAMPLE BAY HOSPITAL", hcai_id="106999001")],
         "payers": [dict(payer_id="y1", name="Aetna", ownership="PRIVATE")],
         "observations": [dict(src_order=1, observed_at=ts("2023-05-28T00:00:00Z"), encounter_id="e1",
                               description="Preferred language", value="Spanish")],

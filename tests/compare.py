@@ -10,7 +10,7 @@ import os
 import duckdb
 
 SOURCE_TABLES = ("patients", "encounters", "procedures", "observations", "organizations", "payers",
-                 "claims", "coverages", "code_crosswalk", "hospital_registry", "patient_attributes")
+                 "claims", "coverages", "code_crosswalk", "hospital_registry", "patient_attributes", "city_county")
 
 
 def data_dir(scale: str) -> str:

@@ -33,14 +33,14 @@ def test_csv_exports_to_pdd_record(spark):
     _write(f"{exports}/csv/observations.csv", "DATE", [
         {2: "e1", 5: "Preferred language", 6: "Spanish"}], 7)
     _write(f"{exports}/csv/organizations.csv", "Id,NAME", [
-        {0: "o1", 1: "CEDARS-SINAI MEDICAL CENTER", 3: "LOS ANGELES", 5: "900486137"}], 6)
+        {0: "o1", 1: "EXAMPLE BAY HOSPITAL", 3: "LOS ANGELES", 5: "900001234"}], 6)
     _write(f"{exports}/csv/payers.csv", "Id,NAME,OWNERSHIP", [{0: "y1", 1: "Aetna", 2: "PRIVATE"}], 3)
     _write(f"{exports}/cpcds/CPCDS_Claims.csv", "claim", [
         {8: "e1", 21: "c1", 88: "999", 90: "Y"}, {8: "e1", 21: "c1", 88: "222", 90: "Y"},
         {8: "e1", 21: "c1", 88: "111", 90: "N"}], 91)
     _write(f"{exports}/cpcds/CPCDS_Coverages.csv", "coverage", [{0: "c1", 4: "PPO"}], 5)
     _write(f"{root}/crosswalk.csv", "SNOMED,ICD", [{0: "111", 1: " DX1"}, {0: "222", 1: " DX2"}], 2)
-    _write(f"{root}/hospitals.csv", "provider_num", [{2: "CEDARS-SINAI MEDICAL CENTER", 19: "106190555"}], 20)
+    _write(f"{root}/hospitals.csv", "provider_num", [{2: "EXAMPLE BAY HOSPITAL", 19: "106999001"}], 20)
 
     tables = os.path.join(root, "tables")
     ingest_csv_exports(spark, exports, f"{root}/crosswalk.csv", f"{root}/hospitals.csv", tables)

@@ -13,6 +13,7 @@ CASES = [
     (selection.encounter_class_filter, selection.ENCOUNTER_CLASS_FILTER_SQL),
     (selection.discharge_year_filter, selection.DISCHARGE_YEAR_FILTER_SQL),
     (selection.preferred_language, selection.PREFERRED_LANGUAGE_SQL),
+    (selection.hospital_county_codes, selection.HOSPITAL_COUNTY_CODES_SQL),
     (selection.cohort_filter, selection.COHORT_FILTER_SQL),
     (selection.keep_rule_mothers, selection.KEEP_RULE_MOTHERS_SQL),
     (selection.larc_study_encounters, selection.LARC_STUDY_ENCOUNTERS_SQL),

@@ -7,7 +7,7 @@ from wardline.operators import layouts
 from wardline.plans import extracts, records
 
 EXPECTED_PDD = dict(
-    typcare=1, oshpd_id="190555", oshpd_id9="106190555", hplzip="90048", hplcnty="19",
+    typcare=1, oshpd_id="999001", oshpd_id9="106999001", hplzip="90000", hplcnty="19",
     data_id=1000000001, pat_id=100000000001, counter=1, bthdate="02281990", dob_raw="02281990",
     agdyadm=0, agdydsch=0, agyradm=33, agyrdsch=33, agecatadm="06", agecatdsch="06", agecatdsch10="03",
     sex="F", ethncty="E2", race1="R5", admtdate="05272023", admtday=0, admtmth=5, qtr_adm=2, admtyr=2023,
@@ -35,16 +35,16 @@ def test_inpatient_layouts(spark):
     src = sources(spark, **one_record_case())
     csv = extracts.inpatient_records(src).collect()[0].asDict()
     assert csv["Admission Date"] == "20230527" and csv["Discharge Date"] == "20230530"
-    assert csv["Facility Identification Number"] == "190555"
+    assert csv["Facility Identification Number"] == "999001"
     assert csv["Payer Category"] == "03" and csv["Patient SSN"] == "999123456"
     verbose = extracts.inpatient_records(src, verbose=True).collect()[0].asDict()
-    assert verbose["Facility Name"] == "CEDARS-SINAI MEDICAL CENTER"
+    assert verbose["Facility Name"] == "EXAMPLE BAY HOSPITAL"
     assert verbose["Procedure Codes"] == "66348005;11466000"
     assert verbose["Procedure Dates"] == "20230527;20230528"
     assert verbose["Diagnosis Codes"] == "DX2;DX1" and verbose["Present on Admission"] == "Y;N"
     lines = [r.value for r in extracts.inpatient_lines(src).collect()]
     assert len(lines) == 1 and len(lines[0]) == layouts.LINE_WIDTH
-    assert lines[0].startswith("1190555" + "02281990" + "F" + "E2" + "R5" + " " * 8)
+    assert lines[0].startswith("1999001" + "02281990" + "F" + "E2" + "R5" + " " * 8)
 
 
 def test_orphans_and_fan_out(spark):
@@ -77,8 +77,8 @@ def test_patient_numbers_share_repeated_ssns(spark):
                                stop_ts=ts("2023-05-30T01:00:00Z"), patient_id=f"p{i}",
                                encounter_class="inpatient", exported_at=ts("2023-06-01T00:00:00Z"))
                           for i in range(5)]
-    rows = records.number_records(records.record_grain(sources(spark, **case), records.ExtractOptions()))
-    got = [r.pat_id - 100000000000 for r in rows.orderBy("counter").collect()]
+    rows = records.patient_numbers(sources(spark, **case), records.ExtractOptions())
+    got = [r.pat_id - 100000000000 for r in rows.orderBy("patient_id").collect()]
     assert got == [1, 1, 2, 3, 3]
 
 

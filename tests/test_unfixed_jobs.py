@@ -3,13 +3,17 @@
 import collections
 
 import duckdb
+from pyspark.sql import functions as F
 
+from tests.builders import table, ts
 from tests.compare import data_dir
 from tests.test_linkage import _brute_force
-from wardline.functions import codes
+from wardline.functions import codes, dates
+from wardline.operators import enrich
 from wardline.operators.layouts import PDD_FIELDS
-from wardline.plans import reports, rules, selection
+from wardline.plans import reports, rules
 from wardline.plans.extracts import pdd_fill_rates
+from wardline.sources.lookups import city_lookup
 
 
 def _within_four_sigma(counts: dict, probabilities: dict) -> None:
@@ -55,24 +59,45 @@ def test_dates_survive_their_layout_texts(spark):
     assert rows and all(r.round_trip_ok for r in rows)
 
 
-def test_city_county_codes_match_brute_force(spark):
-    source = data_dir("sf0.01")
-    patients = duckdb.sql(f"SELECT city, county, state FROM '{source}/patients.parquet'").fetchall()
-    pairs = collections.Counter()
-    for city, county, state in patients:
-        name = county.replace(" County", "") if county else None
-        if state == "California" and name in codes.COUNTY_CODES and city and city.strip():
-            pairs[(city.strip().upper(), name)] += 1
-    best = {}
-    for (city, name), n in pairs.items():
-        if city not in best or (-n, name) < (-best[city][1], best[city][0]):
-            best[city] = (name, n)
-    got = selection.city_county_code(spark, source).collect()
-    assert got
-    for r in got:
-        key = r.city.strip().upper() if r.city else None
-        county = best.get(key, (codes.DEFAULT_COUNTY, 0))[0]
-        assert r.county_code == codes.COUNTY_CODES[county]
+def test_hospital_cities_get_their_county(spark):
+    cities = table(spark, "city_county", [
+        dict(src_order=1, city="Fremont", county="Kern"), dict(src_order=2, city="FREMONT", county="Alameda"),
+        dict(src_order=3, city="Fresno", county="Fresno County"), dict(src_order=4, city="Reno", county="Washoe")])
+    orgs = spark.createDataFrame([("fremont",), ("FRESNO",), ("Reno",), ("Nowhere",), (" Fresno",), (None,)], "city string")
+    got = enrich.with_city_county(orgs, "city", "code", city_lookup(cities)).collect()
+    assert {r.city: r.code for r in got} == {
+        "fremont": "01", "FRESNO": "10", "Reno": "00", "Nowhere": "19", " Fresno": "19", None: None}
+
+
+def _readmissions(spark, folder, stays):
+    """Readmissions after the stays (first and last day, or None while open) of one patient."""
+    rows = [dict(encounter_id=f"e{i}", src_order=i, patient_id="p1", organization_id="o1", encounter_class="inpatient",
+                 start_ts=ts(f"{a}T10:00:00Z"), stop_ts=ts(f"{b}T09:00:00Z") if b else None,
+                 exported_at=ts("2024-01-01T00:00:00Z")) for i, (a, b) in enumerate(stays)]
+    table(spark, "encounters", rows).write.parquet(f"{folder}/encounters.parquet")
+    table(spark, "patients", [dict(patient_id="p1", src_order=1)]).write.parquet(f"{folder}/patients.parquet")
+    (row,) = reports.readmissions_30d(spark, str(folder)).collect()
+    return row.discharges, row.readmissions
+
+
+def test_readmissions_count_open_and_overlapping_stays(spark, tmp_path):
+    assert _readmissions(spark, tmp_path / "open", [("2023-01-01", "2023-01-05"), ("2023-02-04", None)]) == (1, 1)
+    assert _readmissions(spark, tmp_path / "late", [("2023-01-01", "2023-01-05"), ("2023-02-05", None)]) == (1, 0)
+    # the second stay overlaps the first; the third follows both
+    stays = [("2023-01-01", "2023-01-10"), ("2023-01-05", "2023-01-20"), ("2023-01-25", "2023-01-26")]
+    assert _readmissions(spark, tmp_path / "overlap", stays) == (3, 2)
+
+
+def test_slash_dates_parse(spark):
+    texts = spark.createDataFrame([("02/28/1990",), ("2/8/1990",), ("02281990",), ("1990-02-28",), ("soon",)], "t string")
+    got = [str(r.d) for r in texts.select(dates.parse_date_text(F.col("t")).alias("d")).collect()]
+    assert got == ["1990-02-28", "1990-02-08", "1990-02-28", "1990-02-28", "None"]
+
+
+def test_record_numbering_opens_only_its_own_tables(spark, tmp_path):
+    for name in ("patients", "encounters", "observations", "claims", "coverages", "code_crosswalk"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{data_dir('sf0.001')}/{name}.parquet")
+    assert rules.record_numbering(spark, str(tmp_path)).count() > 0
 
 
 def test_linkage_on_patients_matches_brute_force(spark):

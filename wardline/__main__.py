@@ -4,7 +4,7 @@
     python -m wardline source_fill_rates --source /data/exports --out /data/out/fill
 
 Extract jobs write their layout files to ``--out``; every other job writes
-its result table there as CSV (or prints it when ``--out`` is omitted).
+its result table there as CSV.
 ``ingest_csv`` turns the simulator's CSV output folder (``--source``) and
 the two lookup files into the Parquet tables the other jobs read.
 """
@@ -76,7 +76,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="wardline", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted([*OPTION_JOBS, *WRITING_JOBS, *TABLE_JOBS, "pdd_yearly_extract", "ingest_csv"]))
     parser.add_argument("--source", required=True, help="folder holding <table>.parquet exports")
-    parser.add_argument("--out", help="output folder (must not exist yet)")
+    parser.add_argument("--out", required=True, help="output folder (must not exist yet)")
     parser.add_argument("--years", help="inclusive discharge years 'YYYY-YYYY' (pdd_yearly_extract: "
                         f"default {extracts.PDD_YEARS})")
     parser.add_argument("--encounter-class", default=INPATIENT, choices=ENCOUNTER_CLASSES,
@@ -86,32 +86,27 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--single-file", action="store_true", help="extracts: write one file instead of parts")
     parser.add_argument("--crosswalk", help="ingest_csv: concept-to-ICD crosswalk CSV")
     parser.add_argument("--registry", help="ingest_csv: facility registry CSV")
+    parser.add_argument("--cities", help="ingest_csv: CSV of cities and their counties")
     args = parser.parse_args(argv)
 
     spark = build_session()
     if args.job == "ingest_csv":
-        if not (args.out and args.crosswalk and args.registry):
-            parser.error("ingest_csv needs --out, --crosswalk and --registry")
-        ingest_csv_exports(spark, args.source, args.crosswalk, args.registry, args.out)
+        if not (args.crosswalk and args.registry):
+            parser.error("ingest_csv needs --crosswalk and --registry")
+        ingest_csv_exports(spark, args.source, args.crosswalk, args.registry, args.out, cities_csv=args.cities)
         return
     options = ExtractOptions(encounter_class=args.encounter_class,
                              years=parse_year_range(args.years) if args.years else None,
                              seed=args.seed, population=args.population)
     if args.job == "pdd_yearly_extract":
-        result = extracts.pdd_yearly_extract(spark, args.source, years=args.years or extracts.PDD_YEARS,
-                                             out_dir=args.out)
-        result.orderBy("dsch_yr").show(100, truncate=False)
+        extracts.pdd_yearly_extract(spark, args.source, years=args.years or extracts.PDD_YEARS, out_dir=args.out)
     elif args.job in OPTION_JOBS:
         OPTION_JOBS[args.job](spark, args.source, out_dir=args.out, options=options,
                               single_file=args.single_file)
     elif args.job in WRITING_JOBS:
         WRITING_JOBS[args.job](spark, args.source, out_dir=args.out)
     else:
-        result = TABLE_JOBS[args.job](spark, args.source)
-        if args.out:
-            write_csv(result, args.out)
-        else:
-            result.show(100, truncate=False)
+        write_csv(TABLE_JOBS[args.job](spark, args.source), args.out)
 
 
 if __name__ == "__main__":

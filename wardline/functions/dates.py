@@ -61,9 +61,10 @@ def weekday_code(d: Column) -> Column:
 
 
 def parse_date_text(text: Column) -> Column:
-    """Parse date text given as MMddyyyy, yyyyMMdd or an ISO form; null when nothing fits."""
+    """Parse date text given as MMddyyyy, yyyyMMdd, MM/dd/yyyy or an ISO form; null when nothing fits."""
     return F.coalesce(
         F.try_to_date(text, MMDDYYYY),
         F.try_to_date(text, YYYYMMDD),
+        F.try_to_date(text, "M/d/yyyy"),
         F.try_to_date(text),
     )

@@ -22,24 +22,24 @@ FACILITY_ID_LONG = 9
 def with_city_county(df: DataFrame, city_col: str, out: str, city_table: DataFrame) -> DataFrame:
     """Add ``out``: the county code of ``city_col`` through ``city_table``.
 
-    Cities match case-insensitively after trimming; an unknown or null city
-    is placed in Los Angeles county.
+    Cities match in upper case; accents and spaces count.  An unknown city is
+    placed in Los Angeles county, a null city in none.
     """
     table = city_table.select("city_key", "county_name")
-    keyed = df.withColumn("_city_key", F.upper(F.trim(F.col(city_col))))
+    keyed = df.withColumn("_city_key", F.upper(F.col(city_col)))
     joined = keyed.join(table, keyed["_city_key"] == table["city_key"], "left")
     county = F.coalesce(F.col("county_name"), F.lit(codes.DEFAULT_COUNTY))
-    return joined.withColumn(out, codes.lookup(county, codes.COUNTY_CODES, codes.COUNTY_OTHER)).drop(
+    return joined.withColumn(out, F.when(F.col(city_col).isNotNull(), codes.county_code(county))).drop(
         "_city_key", "city_key", "county_name")
 
 
-def facility_table(organizations: DataFrame, registry: DataFrame, city_table: DataFrame) -> DataFrame:
-    """Per organization: name, state facility ids, hospital ZIP and county code."""
+def facility_ids(organizations: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per organization: name, state facility ids, hospital ZIP and city."""
     orgs = organizations.select("organization_id", F.col("name").alias("facility_name"), "city", "zip")
     ids = registry.select(F.col("name").alias("_reg_name"), "hcai_id")
     matched = orgs.join(ids, orgs["facility_name"] == ids["_reg_name"], "left")
     hcai = F.coalesce(F.col("hcai_id"), F.lit(""))
-    table = matched.select(
+    return matched.select(
         "organization_id",
         "facility_name",
         F.right(hcai, F.lit(FACILITY_ID_SHORT)).alias("oshpd_id"),
@@ -47,7 +47,11 @@ def facility_table(organizations: DataFrame, registry: DataFrame, city_table: Da
         F.substring("zip", 1, 5).alias("hplzip"),
         "city",
     )
-    return with_city_county(table, "city", "hplcnty", city_table).drop("city")
+
+
+def facility_table(organizations: DataFrame, registry: DataFrame, city_table: DataFrame) -> DataFrame:
+    """The same with the county code of the hospital's city instead of the city."""
+    return with_city_county(facility_ids(organizations, registry), "city", "hplcnty", city_table).drop("city")
 
 
 def with_facility(encounters: DataFrame, facilities: DataFrame) -> DataFrame:

@@ -11,10 +11,6 @@ from wardline.functions import codes, dates
 from wardline.functions.draws import DEFAULT_SEED
 from wardline.operators.numbering import number_rows
 
-# Largest sample taken with a top-k; larger samples are numbered in a
-# distributed sort instead of being gathered into one task.
-TOP_K_SAMPLE_LIMIT = 100_000
-
 
 def demographics(patients: DataFrame) -> DataFrame:
     """Layout demographics of every patient.
@@ -96,11 +92,9 @@ def sample(patients: DataFrame, size: int = 100, seed: int = DEFAULT_SEED) -> Da
     """
     if size < 0:
         raise ValueError("sample size must not be negative")
-    ranked = patients.withColumn("_rank", F.xxhash64(F.lit(seed), F.col("patient_id")))
-    if size <= TOP_K_SAMPLE_LIMIT:
-        return ranked.orderBy("_rank", "patient_id").limit(size).drop("_rank")
-    numbered = number_rows(ranked, [F.col("_rank"), F.col("patient_id")], "_n")
-    return numbered.filter(F.col("_n") <= size).drop("_rank", "_n")
+    ranked = patients.select("patient_id", F.xxhash64(F.lit(seed), F.col("patient_id")).alias("_rank"))
+    chosen = number_rows(ranked, [F.col("_rank"), F.col("patient_id")], "_n").filter(F.col("_n") <= size)
+    return patients.join(chosen.select("patient_id"), "patient_id", "left_semi")
 
 
 def ssn_link_key(ssn: Column) -> Column:

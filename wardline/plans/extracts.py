@@ -26,13 +26,14 @@ def pdd_records(src: Sources, options: records.ExtractOptions = records.ExtractO
 def inpatient_records(src: Sources, options: records.ExtractOptions = records.ExtractOptions(),
                       verbose: bool = False) -> DataFrame:
     """Discharge records in the inpatient layout (159 columns when ``verbose``)."""
-    recs = records.discharge_records(src, options, whole_lists=verbose)
+    recs = records.discharge_records(src, options, whole_lists=verbose, with_pat_id=False)
     return layouts.conform(recs, layouts.INPATIENT_VERBOSE_FIELDS if verbose else layouts.INPATIENT_FIELDS)
 
 
 def inpatient_lines(src: Sources, options: records.ExtractOptions = records.ExtractOptions()) -> DataFrame:
     """Inpatient records as fixed-width lines of 1,431 characters."""
-    return layouts.fixed_width_lines(records.discharge_records(src, options), layouts.INPATIENT_FIELDS)
+    return layouts.fixed_width_lines(records.discharge_records(src, options, with_pat_id=False),
+                                     layouts.INPATIENT_FIELDS)
 
 
 def _written(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None, text: bool = False,

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from wardline.functions import codes, dates
 from wardline.functions.draws import DEFAULT_SEED, uniform_choice
 from wardline.operators import diagnoses, encounters, enrich, numbering, patients, procedures
-from wardline.sources.lookups import city_county_table, crosswalk_lookup, registry_lookup
+from wardline.sources.lookups import city_lookup, crosswalk_lookup, registry_lookup
 from wardline.sources.tables import Sources
 
 DATA_SET_BASE = 1_000_000_000
@@ -41,9 +41,7 @@ class ExtractOptions:
     """What one extract selects and how it fills drawn fields.
 
     ``cohort`` (a DataFrame with ``patient_id``) limits the patients;
-    ``population`` keeps a reproducible sample of that many of them;
-    ``city_table`` (``city_key``, ``county_name``) places hospital cities in
-    counties and defaults to a table learned from the patients' addresses.
+    ``population`` keeps a reproducible sample of that many of them.
     """
 
     encounter_class: str | None = encounters.INPATIENT
@@ -52,7 +50,6 @@ class ExtractOptions:
     country_code: str = "US"
     cohort: DataFrame | None = None
     population: int | None = None
-    city_table: DataFrame | None = None
 
 
 def selected_encounters(src: Sources, options: ExtractOptions) -> DataFrame:
@@ -104,14 +101,24 @@ def record_grain(src: Sources, options: ExtractOptions, groups: DataFrame | None
 
 
 def number_records(records: DataFrame) -> DataFrame:
-    """Add counter, data_id and pat_id in export order."""
+    """Add counter and data_id in export order."""
     order = [F.col(c).asc_nulls_first() for c in RECORD_ORDER]
     numbered = numbering.number_rows(records, order, "counter")
-    numbered = numbered.withColumn("data_id", F.lit(DATA_SET_BASE) + F.col("counter"))
-    with_pat = numbering.running_distinct_count(
-        numbered, codes.ssn_key(F.col("ssn")), "counter", "_distinct_ssn")
-    return with_pat.withColumn(
-        "pat_id", F.lit(PATIENT_NUMBER_BASE) + F.col("_distinct_ssn")).drop("_distinct_ssn")
+    return numbered.withColumn("data_id", F.lit(DATA_SET_BASE) + F.col("counter"))
+
+
+def patient_numbers(src: Sources, options: ExtractOptions) -> DataFrame:
+    """(patient_id, pat_id) of every patient with a record.
+
+    ``pat_id`` counts the distinct SSNs up to the patient's records.  Records are in patient order and a
+    patient has one SSN, so the count is taken over patients, before any record is built.
+    """
+    present = selected_encounters(src, options).select("patient_id").distinct()
+    pats = selected_patients(src, options).select("patient_id", "src_order", "ssn").join(
+        present, "patient_id", "left_semi")
+    numbered = numbering.number_rows(pats, [F.col("src_order").asc_nulls_first()], "_n")
+    counted = numbering.running_distinct_count(numbered, codes.ssn_key(F.col("ssn")), "_n", "_distinct")
+    return counted.select("patient_id", (F.lit(PATIENT_NUMBER_BASE) + F.col("_distinct")).alias("pat_id"))
 
 
 def _draws(seed: int, key: Column) -> list[Column]:
@@ -184,16 +191,18 @@ def coverage_codes(pay_cat: Column, coverage_type: Column, has_coverage: Column,
 
 
 def discharge_records(src: Sources, options: ExtractOptions = ExtractOptions(),
-                      whole_lists: bool = False) -> DataFrame:
+                      whole_lists: bool = False, with_pat_id: bool = True) -> DataFrame:
     """Numbered discharge records with every field either layout needs.
 
+    ``with_pat_id`` numbers the patients, which only the PDD layout reports.
+
     ``whole_lists`` adds the uncapped procedure and diagnosis lists used by
     the verbose inpatient export.
     """
     seed = options.seed
-    city_table = options.city_table if options.city_table is not None else city_county_table(src.patients)
     crosswalk = crosswalk_lookup(src.code_crosswalk)
-    facilities = enrich.facility_table(src.organizations, registry_lookup(src.hospital_registry), city_table)
+    facilities = enrich.facility_table(src.organizations, registry_lookup(src.hospital_registry),
+                                       city_lookup(src.city_county))
 
     enc = selected_encounters(src, options).select(
         "src_order", "encounter_id", "patient_id", "organization_id", "payer_id",
@@ -203,6 +212,8 @@ def discharge_records(src: Sources, options: ExtractOptions = ExtractOptions(),
     enc = diagnoses.with_reason_icd(enc, crosswalk)
 
     pats = patients.demographics(selected_patients(src, options))
+    if with_pat_id:
+        pats = pats.join(patient_numbers(src, options), "patient_id")
     base = enc.join(pats, "patient_id")
     base = enrich.with_languages(base, enrich.language_rows(src.observations))
 

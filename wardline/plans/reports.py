@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.functions import codes, dates
 from wardline.operators import encounters, enrich, linkage, patients, profiling
-from wardline.operators.numbering import number_rows
 from wardline.plans import sql_text as q
 from wardline.sources.lookups import crosswalk_lookup, registry_lookup
 from wardline.sources.schemas import SCHEMAS, SOURCE_TABLES
 from wardline.sources.tables import read_table
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_SKETCH_RSD = 0.01
-# Groups whose sketch estimate is at most this are counted exactly.
-EXACT_DISTINCT_LIMIT = 500
+# Entries of the distinct-count sketch, as a power of two: counts up to there are exact, others within about 1%.
+DISTINCT_SKETCH_BITS = 14
 # Accuracy of the quantile sketch (rank error about 1 / accuracy).
 QUANTILE_ACCURACY = 10_000
 TOP_PROCEDURES = 5
@@ -241,18 +238,13 @@ SELECT organization_id, rank, code, procedures FROM r WHERE rank <= 5
 def approx_distinct_patients_by_facility(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct patients with an inpatient encounter per organization.
 
-    A HyperLogLog++ sketch per organization; organizations whose estimate
-    is small are recounted exactly, so small counts are exact.
+    One theta sketch per organization, which is exact until it is full.
     """
     rows = encounters.of_class(read_table(spark, source_dir, "encounters")).filter(
-        F.col("organization_id").isNotNull()).select("organization_id", "patient_id")
-    estimates = rows.groupBy("organization_id").agg(
-        F.approx_count_distinct("patient_id", DISTINCT_SKETCH_RSD).alias("estimate"))
-    small = estimates.filter(F.col("estimate") <= EXACT_DISTINCT_LIMIT).select("organization_id")
-    exact = rows.join(small, "organization_id", "left_semi").groupBy(
-        "organization_id").agg(F.count_distinct("patient_id").alias("exact"))
-    return estimates.join(exact, "organization_id", "left").select(
-        "organization_id", F.coalesce("exact", "estimate").cast("long").alias("patients_approx"))
+        F.col("organization_id").isNotNull())
+    sketch = F.theta_sketch_agg("patient_id", DISTINCT_SKETCH_BITS)
+    return rows.groupBy("organization_id").agg(
+        F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("long").alias("patients_approx"))
 
 
 def approx_stay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -337,42 +329,41 @@ READMISSION_DAYS = 30
 def readmissions_30d(spark: SparkSession, source_dir: str) -> DataFrame:
     """Discharges followed by the same patient's next admission within 30 days, per organization.
 
-    Current inpatient discharges of known patients are numbered in
-    (patient, admission time, encounter id) order with the distributed
-    numbering; a discharge's next stay is the row numbered one higher, found
-    by a one-to-one join on that number, so no window or pair set spans a
-    patient's stays.
+    Current inpatient stays of known patients count; the next admission may still be open, and stays that
+    overlap the first don't hide it.  Admissions are listed per patient and stretch of 31 days, so a
+    discharge finds all that matter in its own stretch and the next one.
     """
-    cur = current_inpatient(spark, source_dir, "patient_id", "organization_id", "start_ts", "stop_ts").filter(
-        F.col("stop_ts").isNotNull())
-    pats = read_table(spark, source_dir, "patients").select("patient_id")
-    stays = cur.join(pats, "patient_id").select(
-        "encounter_id", "patient_id", "organization_id", "start_ts",
-        dates.utc_date(F.col("start_ts")).alias("admit_date"), dates.utc_date(F.col("stop_ts")).alias("dsch_date"))
-    numbered = number_rows(stays, [F.col("patient_id"), F.col("start_ts"), F.col("encounter_id")], "n")
-    following = numbered.select(
-        (F.col("n") - 1).alias("n"), F.col("patient_id").alias("next_patient"),
-        F.col("admit_date").alias("next_admit"))
-    gap = F.datediff(F.col("next_admit"), F.col("dsch_date"))
-    flagged = numbered.join(following, "n", "left").withColumn(
-        "readmitted", (F.col("next_patient") == F.col("patient_id")) & (gap >= 0) & (gap <= READMISSION_DAYS))
-    return flagged.groupBy("organization_id").agg(
-        F.count(F.lit(1)).alias("discharges"),
-        F.count(F.when(F.col("readmitted"), True)).alias("readmissions"),
+    cur = current_inpatient(spark, source_dir, "patient_id", "organization_id", "start_ts", "stop_ts")
+    stays = cur.join(read_table(spark, source_dir, "patients").select("patient_id"), "patient_id")
+
+    def stretch(ts: str) -> Column:
+        return F.floor(F.unix_date(dates.utc_date(F.col(ts))) / (READMISSION_DAYS + 1)).alias("_stretch")
+
+    admitted = stays.groupBy("patient_id", stretch("start_ts")).agg(F.collect_list("start_ts").alias("_starts"))
+    following = admitted.select("patient_id", (F.col("_stretch") - 1).alias("_stretch"), F.col("_starts").alias("_later"))
+    discharged = stays.filter(F.col("stop_ts").isNotNull()).withColumn("_stretch", stretch("stop_ts"))
+    near = discharged.join(admitted, ["patient_id", "_stretch"], "left").join(
+        following, ["patient_id", "_stretch"], "left")
+
+    def readmitted(start: Column) -> Column:
+        gap = F.datediff(dates.utc_date(start), dates.utc_date(F.col("stop_ts")))
+        return (start >= F.col("stop_ts")) & (start > F.col("start_ts")) & (gap <= READMISSION_DAYS)
+
+    found = F.coalesce(F.exists("_starts", readmitted), F.lit(False)) | F.coalesce(
+        F.exists("_later", readmitted), F.lit(False))
+    return near.groupBy("organization_id").agg(
+        F.count(F.lit(1)).alias("discharges"), F.count_if(found).alias("readmissions"),
     ).withColumn("rate", F.col("readmissions") / F.col("discharges"))
 
 
 READMISSIONS_30D_SQL = f"""
 WITH {q.CURRENT},
-s AS (SELECT c.encounter_id, c.patient_id, c.organization_id, {q.utc_date('c.stop_ts')} AS dsch_date,
-        lead(c.patient_id) OVER w AS next_patient, lead({q.utc_date('c.start_ts')}) OVER w AS next_admit
-      FROM cur c JOIN patients p ON c.patient_id = p.patient_id
-      WHERE c.{q.INPATIENT} AND c.stop_ts IS NOT NULL
-      WINDOW w AS (ORDER BY c.patient_id, c.start_ts, c.encounter_id))
-SELECT organization_id, count(*) AS discharges,
-  count(*) FILTER (WHERE next_patient = patient_id AND date_diff('day', dsch_date, next_admit) BETWEEN 0 AND 30)
-    AS readmissions,
-  count(*) FILTER (WHERE next_patient = patient_id AND date_diff('day', dsch_date, next_admit) BETWEEN 0 AND 30)
-    / count(*) AS rate
-FROM s GROUP BY organization_id
+s AS (SELECT c.* FROM cur c JOIN patients p ON c.patient_id = p.patient_id WHERE c.{q.INPATIENT}),
+d AS (SELECT organization_id, EXISTS (
+        SELECT 1 FROM s n WHERE n.patient_id = s.patient_id AND n.start_ts >= s.stop_ts AND n.start_ts > s.start_ts
+          AND date_diff('day', {q.utc_date('s.stop_ts')}, {q.utc_date('n.start_ts')}) <= 30) AS again
+      FROM s WHERE stop_ts IS NOT NULL)
+SELECT organization_id, count(*) AS discharges, count(*) FILTER (WHERE again) AS readmissions,
+  count(*) FILTER (WHERE again) / count(*) AS rate
+FROM d GROUP BY organization_id
 """

@@ -11,7 +11,7 @@ from wardline.functions import codes
 from wardline.functions.draws import DEFAULT_SEED
 from wardline.operators import encounters, enrich, patients
 from wardline.plans import sql_text as q
-from wardline.sources.lookups import city_county_table, registry_lookup
+from wardline.sources.lookups import city_lookup, registry_lookup
 from wardline.sources.tables import read_table
 
 # Study parameters of the contraception (LARC) study.
@@ -145,9 +145,8 @@ WHERE encounter_class = 'emergency' AND patient_id IN (
 def facility_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """State facility ids and hospital ZIP of every inpatient encounter row."""
     src = {t: read_table(spark, source_dir, t) for t in
-           ("encounters", "organizations", "hospital_registry", "patients")}
-    facilities = enrich.facility_table(src["organizations"], registry_lookup(src["hospital_registry"]),
-                                       city_county_table(src["patients"]))
+           ("encounters", "organizations", "hospital_registry")}
+    facilities = enrich.facility_ids(src["organizations"], registry_lookup(src["hospital_registry"]))
     enc = encounters.of_class(src["encounters"]).select("src_order", "organization_id")
     return enrich.with_facility(enc, facilities).select("src_order", "oshpd_id", "oshpd_id9", "hplzip")
 
@@ -166,17 +165,31 @@ WHERE e.{q.INPATIENT}
 def city_county_code(spark: SparkSession, source_dir: str) -> DataFrame:
     """County code of every patient's and organization's city.
 
-    The city table is learned from the patients' own California addresses;
-    unknown cities fall to Los Angeles county.
+    Unknown cities fall to Los Angeles county.
     """
     pats = read_table(spark, source_dir, "patients")
     orgs = read_table(spark, source_dir, "organizations")
-    table = city_county_table(pats)
+    table = city_lookup(read_table(spark, source_dir, "city_county"))
     rows = pats.select(F.lit("patients").alias("source"), F.col("patient_id").alias("id"), "city").unionByName(
         orgs.select(F.lit("organizations").alias("source"), F.col("organization_id").alias("id"), "city"))
     return enrich.with_city_county(rows, "city", "county_code", table)
 
 
+def hospital_county_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """County code of every organization's city; null without a city."""
+    orgs = read_table(spark, source_dir, "organizations").select("organization_id", "city")
+    table = city_lookup(read_table(spark, source_dir, "city_county"))
+    return enrich.with_city_county(orgs, "city", "hplcnty", table).select("organization_id", "hplcnty")
+
+
+HOSPITAL_COUNTY_CODES_SQL = f"""
+WITH place AS (SELECT upper(city) AS city, replace(arg_max(county, src_order), ' County', '') AS county
+               FROM city_county GROUP BY 1)
+SELECT o.organization_id, CASE WHEN o.city IS NOT NULL THEN {q.county("coalesce(p.county, 'Los Angeles')")} END AS hplcnty
+FROM organizations o LEFT JOIN place p ON upper(o.city) = p.city
+"""
+
+
 def payer_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payer category under both layout rules and plan code per inpatient row."""
     enc = encounters.of_class(read_table(spark, source_dir, "encounters")).select("src_order", "payer_id")

@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from wardline.operators.numbering import number_rows
 from wardline.session import ensure_utc
+from wardline.sources.lookups import learned_city_county
 from wardline.sources.schemas import CSV_POSITIONS, SCHEMAS
 
 TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
@@ -75,14 +76,15 @@ def _declared(df: DataFrame, table: str) -> DataFrame:
 
 
 def ingest_csv_exports(spark: SparkSession, export_dir: str, crosswalk_csv: str, registry_csv: str,
-                       out_dir: str, header: bool = True) -> dict[str, str]:
+                       out_dir: str, header: bool = True, cities_csv: str | None = None) -> dict[str, str]:
     """Turn the simulator's CSV exports into the Parquet tables the jobs read.
 
     ``export_dir`` is the simulator's output folder; ``crosswalk_csv`` (concept
     code, ICD code) and ``registry_csv`` (the facility registry) are the two
     lookup files.  Every table gets its declared schema, ``src_order`` in file
     order, and null for columns the CSV does not carry.  The CSV exports have
-    no patient attribute table, so an empty one is written.  Returns table
+    no patient attribute table, so an empty one is written.  ``cities_csv`` (city, county) places hospitals
+    in counties; without it the cities are learned from the patients' addresses.  Returns table
     name -> written folder (``<out_dir>/<table>.parquet``).
     """
     sources = {table: f"{export_dir.rstrip('/')}/{rel}" for table, rel in EXPORT_FILES.items()}
@@ -96,4 +98,9 @@ def ingest_csv_exports(spark: SparkSession, export_dir: str, crosswalk_csv: str,
     target = f"{out_dir.rstrip('/')}/patient_attributes.parquet"
     spark.createDataFrame([], SCHEMAS["patient_attributes"]).write.mode("errorifexists").parquet(target)
     written["patient_attributes"] = target
+    target = f"{out_dir.rstrip('/')}/city_county.parquet"
+    cities = (read_csv_export(spark, cities_csv, "city_county", header) if cities_csv
+              else learned_city_county(spark.read.parquet(written["patients"])))
+    _declared(cities, "city_county").write.mode("errorifexists").parquet(target)
+    written["city_county"] = target
     return written

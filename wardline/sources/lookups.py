@@ -30,19 +30,22 @@ def registry_lookup(hospital_registry: DataFrame) -> DataFrame:
     return _latest(hospital_registry, "name", "hcai_id")
 
 
-def city_county_table(patients: DataFrame) -> DataFrame:
-    """City -> county name, learned from the patients' own California addresses.
+def city_lookup(city_county: DataFrame) -> DataFrame:
+    """Upper-case city -> county name, the latest row of each city."""
+    return city_county.groupBy(F.upper("city").alias("city_key")).agg(
+        F.max_by("county", "src_order").alias("county_name"))
 
-    For every upper-cased, trimmed city of California patients whose county
-    is a California county, the county seen most often (ties: the first
-    name in alphabetical order).  Callers with an authoritative city table
-    pass it instead; it needs the same two columns.
+
+def learned_city_county(patients: DataFrame) -> DataFrame:
+    """A city_county table from the patients' own California addresses, for exports that bring none.
+
+    A city gets the county seen most often with it (ties: the first name in alphabetical order).
     """
     county = F.replace(F.col("county"), F.lit(" County"), F.lit(""))
     pairs = patients.filter(
         (F.col("state") == "California") & county.isin(*codes.CALIFORNIA_COUNTIES)
-    ).select(F.upper(F.trim(F.col("city"))).alias("city_key"), county.alias("county_name"))
-    counted = pairs.filter(F.col("city_key") != "").groupBy("city_key", "county_name").count()
-    best = F.min(F.struct(F.negative(F.col("count")).alias("rank"), F.col("county_name")))
-    return counted.groupBy("city_key").agg(best.alias("_best")).select(
-        "city_key", F.col("_best.county_name").alias("county_name"))
+    ).select(F.upper(F.trim(F.col("city"))).alias("city"), county.alias("county"))
+    counted = pairs.filter(F.col("city") != "").groupBy("city", "county").count()
+    best = F.min(F.struct(F.negative(F.col("count")).alias("rank"), F.col("county")))
+    return counted.groupBy("city").agg(best.alias("_best")).select(
+        F.lit(0).cast("long").alias("src_order"), "city", F.col("_best.county").alias("county"))

@@ -77,8 +77,11 @@ SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# The exports of the patient-care system; cities and their counties are a table of the library's users.
 SOURCE_TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+SCHEMAS["city_county"] = _schema(("src_order", L), ("city", S), ("county", S))
+
 # Fixed-size lookup exports: they do not grow with the clinical data.
 LOOKUP_TABLES = ("payers", "organizations", "code_crosswalk", "hospital_registry")
 
@@ -99,4 +102,5 @@ CSV_POSITIONS: dict[str, dict[int, str]] = {
     "coverages": {0: "coverage_id", 4: "coverage_type"},
     "code_crosswalk": {0: "snomed_code", 1: "icd_code"},
     "hospital_registry": {2: "name", 19: "hcai_id"},
+    "city_county": {0: "city", 1: "county"},
 }

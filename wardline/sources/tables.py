@@ -35,7 +35,22 @@ class Sources:
     code_crosswalk: DataFrame
     hospital_registry: DataFrame
     patient_attributes: DataFrame
+    city_county: DataFrame
 
-    @classmethod
-    def load(cls, spark: SparkSession, source_dir: str) -> "Sources":
-        return cls(**{name: read_table(spark, source_dir, name) for name in SCHEMAS})
+    @staticmethod
+    def load(spark: SparkSession, source_dir: str) -> "Sources":
+        return _StoredSources(spark, source_dir)
+
+
+class _StoredSources(Sources):
+    """Sources that open each table when it is first used, so a job needs only its own."""
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        object.__setattr__(self, "_folder", (spark, source_dir))
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in SCHEMAS:
+            raise AttributeError(name)
+        table = read_table(*self._folder, name)
+        object.__setattr__(self, name, table)
+        return table
