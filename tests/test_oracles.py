@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same, data_dir
-from wardline.plans import clinical, core, extracts, ingest, reports, rules, selection
+from wardline.plans import clinical, core, extracts, ingest, reports, review, rules, selection, stays
 from wardline.streaming import encounters as streaming
 
 CASES = [
@@ -39,6 +39,7 @@ CASES = [
     (rules.stage_row_counts, rules.STAGE_ROW_COUNTS_SQL),
     (extracts.pdd_yearly_extract, extracts.PDD_YEARLY_EXTRACT_SQL),
     (extracts.inpatient_yearly_extract, extracts.INPATIENT_YEARLY_EXTRACT_SQL),
+    (extracts.study_yearly_extract, extracts.STUDY_YEARLY_EXTRACT_SQL),
     (reports.source_fill_rates, reports.SOURCE_FILL_RATES_SQL),
     (reports.demographic_counts, reports.DEMOGRAPHIC_COUNTS_SQL),
     (reports.discharges_by_facility_year, reports.DISCHARGES_BY_FACILITY_YEAR_SQL),
@@ -52,6 +53,13 @@ CASES = [
     (reports.discharges_by_county_year, reports.DISCHARGES_BY_COUNTY_YEAR_SQL),
     (reports.payer_mix_by_facility, reports.PAYER_MIX_BY_FACILITY_SQL),
     (reports.readmissions_30d, reports.READMISSIONS_30D_SQL),
+    (stays.care_episodes, stays.CARE_EPISODES_SQL),
+    (stays.daily_inpatient_census, stays.DAILY_INPATIENT_CENSUS_SQL),
+    (stays.coverage_at_admission, stays.COVERAGE_AT_ADMISSION_SQL),
+    (stays.expected_stay_by_facility, stays.EXPECTED_STAY_BY_FACILITY_SQL),
+    (stays.comorbid_diagnoses, stays.COMORBID_DIAGNOSES_SQL),
+    (review.discharge_validation, review.DISCHARGE_VALIDATION_SQL),
+    (review.discharge_record_diff, review.DISCHARGE_RECORD_DIFF_SQL),
     (ingest.source_ingest, ingest.SOURCE_INGEST_SQL),
     (ingest.encounter_upsert, ingest.ENCOUNTER_UPSERT_SQL),
     (streaming.streaming_discharge_extract, streaming.STREAMING_DISCHARGE_EXTRACT_SQL),

@@ -77,7 +77,8 @@ def test_patient_numbers_share_repeated_ssns(spark):
                                stop_ts=ts("2023-05-30T01:00:00Z"), patient_id=f"p{i}",
                                encounter_class="inpatient", exported_at=ts("2023-06-01T00:00:00Z"))
                           for i in range(5)]
-    rows = records.patient_numbers(sources(spark, **case), records.ExtractOptions())
+    src = sources(spark, **case)
+    rows = records.patient_numbers(records.selected_encounters(src, records.ExtractOptions()), src.patients)
     got = [r.pat_id - 100000000000 for r in rows.orderBy("patient_id").collect()]
     assert got == [1, 1, 2, 3, 3]
 

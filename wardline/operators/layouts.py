@@ -13,6 +13,8 @@ one list of expressions.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -231,6 +233,11 @@ INPATIENT_VERBOSE_FIELDS: list[Field] = (
 LINE_WIDTH = sum(f.width for f in INPATIENT_FIELDS)
 
 
+def uses(fields: Sequence[Field], column: str) -> bool:
+    """Whether any of the fields is filled from the record column."""
+    return any(re.search(rf"\b{column}\b", f.source) for f in fields if f.source)
+
+
 def conform(records: DataFrame, fields: list[Field], use_ids: bool = False,
             keep: tuple[str, ...] = ()) -> DataFrame:
     """Project records onto a layout: every field, in order, typed and named.

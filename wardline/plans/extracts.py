@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators import encounters, layouts
 from wardline.plans import records, selection
 from wardline.plans import sql_text as q
-from wardline.session import materialize, work_dir
+from wardline.session import passing_work, work_dir
 from wardline.sinks import files
 from wardline.sources.tables import Sources
 
@@ -26,13 +27,13 @@ def pdd_records(src: Sources, options: records.ExtractOptions = records.ExtractO
 def inpatient_records(src: Sources, options: records.ExtractOptions = records.ExtractOptions(),
                       verbose: bool = False) -> DataFrame:
     """Discharge records in the inpatient layout (159 columns when ``verbose``)."""
-    recs = records.discharge_records(src, options, whole_lists=verbose, with_pat_id=False)
-    return layouts.conform(recs, layouts.INPATIENT_VERBOSE_FIELDS if verbose else layouts.INPATIENT_FIELDS)
+    fields = layouts.INPATIENT_VERBOSE_FIELDS if verbose else layouts.INPATIENT_FIELDS
+    return layouts.conform(records.discharge_records(src, options, fields), fields)
 
 
 def inpatient_lines(src: Sources, options: records.ExtractOptions = records.ExtractOptions()) -> DataFrame:
     """Inpatient records as fixed-width lines of 1,431 characters."""
-    return layouts.fixed_width_lines(records.discharge_records(src, options, with_pat_id=False),
+    return layouts.fixed_width_lines(records.discharge_records(src, options, layouts.INPATIENT_FIELDS),
                                      layouts.INPATIENT_FIELDS)
 
 
@@ -56,6 +57,7 @@ def _written(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None,
 Options = records.ExtractOptions | None
 
 
+@passing_work()
 def pdd_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                 options: Options = None, single_file: bool = False) -> DataFrame:
     """PDD records written as CSV with short field ids; returns the written records."""
@@ -64,6 +66,7 @@ def pdd_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None
                     single_file=single_file)
 
 
+@passing_work()
 def pdd_verbose_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                         options: Options = None, single_file: bool = False) -> DataFrame:
     """PDD records written as CSV under the layout's long names."""
@@ -72,6 +75,7 @@ def pdd_verbose_extract(spark: SparkSession, source_dir: str, out_dir: str | Non
     return _written(spark, laid_out, "pdd-verbose", out_dir, single_file=single_file)
 
 
+@passing_work()
 def inpatient_csv_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                           options: Options = None, single_file: bool = False) -> DataFrame:
     """Inpatient records (154 columns) written as CSV."""
@@ -80,6 +84,7 @@ def inpatient_csv_extract(spark: SparkSession, source_dir: str, out_dir: str | N
                     single_file=single_file)
 
 
+@passing_work()
 def inpatient_verbose_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                               options: Options = None, single_file: bool = False) -> DataFrame:
     """Inpatient records plus facility name and whole code lists (159 columns) written as CSV."""
@@ -88,6 +93,7 @@ def inpatient_verbose_extract(spark: SparkSession, source_dir: str, out_dir: str
     return _written(spark, laid_out, "inpatient-verbose", out_dir, single_file=single_file)
 
 
+@passing_work()
 def inpatient_fixed_width_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                                   options: Options = None, single_file: bool = False) -> DataFrame:
     """Inpatient records written as fixed-width text lines of 1,431 characters."""
@@ -96,68 +102,82 @@ def inpatient_fixed_width_extract(spark: SparkSession, source_dir: str, out_dir:
     return _written(spark, lines, "inpatient-fw", out_dir, text=True, single_file=single_file)
 
 
+def study_options(src: Sources, years: tuple[int, int] | None = None) -> records.ExtractOptions:
+    """The contraception study's selection: emergency encounters of its cohort."""
+    return records.ExtractOptions(encounter_class=selection.STUDY_ENCOUNTER_CLASS, years=years,
+                                  cohort=records.study_cohort(src, selection.STUDY_AS_OF))
+
+
+@passing_work()
 def larc_study_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Study preset: PDD extract of emergency encounters of the study cohort."""
     src = Sources.load(spark, source_dir)
-    options = records.ExtractOptions(encounter_class=selection.STUDY_ENCOUNTER_CLASS,
-                                     cohort=records.study_cohort(src, selection.STUDY_AS_OF))
-    return _written(spark, pdd_records(src, options), "larc-study", out_dir)
+    return _written(spark, pdd_records(src, study_options(src)), "larc-study", out_dir)
 
 
-def _split_by_year(spark: SparkSession, laid_out: DataFrame, year_col: str, name: str,
-                   out_dir: str | None, helpers: tuple[str, ...] = (), as_text: bool = False) -> DataFrame:
-    """Write the full extract and one folder per year; return records per year.
+def _split_by_year(spark: SparkSession, laid_out: DataFrame, year_col: str, order: str, root: str,
+                   helpers: tuple[str, ...] = (), as_text: bool = False) -> DataFrame:
+    """Write the full extract, one folder per year and the records per year; return the latter.
 
-    ``helpers`` are columns carried only to split the rows; they are not
-    written.  The counts are kept in the checkpoint folder, so the records
-    are computed once for both writes and the counts.
+    ``helpers`` are columns carried only to split the rows; they are not written to the extract.  The numbered
+    records are already stored, so each of the three writes only lays them out again.
     """
-    root = out_dir or work_dir(spark, name)
-    kept = laid_out.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if as_text:
-            files.write_fixed_width(kept.drop(*helpers), f"{root}/full")
-        else:
-            files.write_csv(kept.drop(*helpers), f"{root}/full")
-        files.write_by_year(kept, f"{root}/by_year", year_col, as_text=as_text, drop=helpers)
-        counts = kept.groupBy(F.col(year_col).cast("int").alias("dsch_yr")).agg(
-            F.count(F.lit(1)).alias("records"))
-        return materialize(counts, f"{name}-counts")
-    finally:
-        kept.unpersist()
+    if as_text:
+        files.write_fixed_width(laid_out.drop(*helpers), f"{root}/full")
+    else:
+        files.write_csv(laid_out.drop(*helpers), f"{root}/full")
+    files.write_by_year(laid_out, f"{root}/by_year", year_col, as_text=as_text, drop=helpers, order=order)
+    laid_out.groupBy(F.col(year_col).cast("int").alias("dsch_yr")).agg(
+        F.count(F.lit(1)).alias("records")).write.mode("errorifexists").parquet(f"{root}/counts")
+    return spark.read.parquet(f"{root}/counts")
 
 
+def _pdd_by_year(spark: SparkSession, src: Sources, options: records.ExtractOptions, root: str,
+                 long_names: bool = False) -> DataFrame:
+    year, order = ("Discharge Year", "Counter") if long_names else ("dsch_yr", "counter")
+    return _split_by_year(spark, pdd_records(src, options, long_names=long_names), year, order, root)
+
+
+@passing_work()
 def pdd_yearly_extract(spark: SparkSession, source_dir: str, years: str = PDD_YEARS,
-                       out_dir: str | None = None, long_names: bool = False) -> DataFrame:
+                       out_dir: str | None = None, long_names: bool = False, options: Options = None) -> DataFrame:
     """PDD records of a discharge-year range, written whole and split per year.
 
-    The range is validated first; the year column stays inside each file
-    (as ``dsch_yr``, or ``Discharge Year`` with ``long_names``) and years
-    without records get no folder.
+    The range is validated first and takes the place of the one in ``options``; the year column stays inside
+    each file (as ``dsch_yr``, or ``Discharge Year`` with ``long_names``) and years without records get no folder.
     """
     span = encounters.parse_year_range(years)
+    chosen = replace(options or records.ExtractOptions(), years=span)
+    return _pdd_by_year(spark, Sources.load(spark, source_dir), chosen, out_dir or work_dir(spark, "pdd-yearly"),
+                        long_names)
+
+
+@passing_work()
+def study_yearly_extract(spark: SparkSession, source_dir: str, years: str = PDD_YEARS,
+                         out_dir: str | None = None) -> DataFrame:
+    """The study's PDD extract of a discharge-year range, written whole and split per year."""
+    span = encounters.parse_year_range(years)
     src = Sources.load(spark, source_dir)
-    laid_out = pdd_records(src, records.ExtractOptions(years=span), long_names=long_names)
-    year_col = "Discharge Year" if long_names else "dsch_yr"
-    return _split_by_year(spark, laid_out, year_col, "pdd-yearly", out_dir)
+    return _pdd_by_year(spark, src, study_options(src, span), out_dir or work_dir(spark, "study-yearly"))
 
 
+@passing_work()
 def inpatient_yearly_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                             fixed_width: bool = False) -> DataFrame:
+                             fixed_width: bool = False, verbose: bool = False, options: Options = None) -> DataFrame:
     """Inpatient records written whole and split per discharge year (null year included).
 
-    CSV by default, fixed-width lines with ``fixed_width``.  The inpatient
-    layout has no year column; the discharge date inside every file carries
+    CSV by default, with the code lists of the verbose layout if ``verbose``, or fixed-width lines with
+    ``fixed_width``.  The inpatient layouts have no year column; the discharge date inside every file carries
     the year, and the split uses a helper copy of it.
     """
-    src = Sources.load(spark, source_dir)
-    recs = records.discharge_records(src, records.ExtractOptions())
-    if fixed_width:
-        laid_out = layouts.fixed_width_lines(recs, layouts.INPATIENT_FIELDS, keep=("dsch_yr",))
-    else:
-        laid_out = layouts.conform(recs, layouts.INPATIENT_FIELDS, keep=("dsch_yr",))
-    return _split_by_year(spark, laid_out, "dsch_yr", "inpatient-yearly", out_dir, helpers=("dsch_yr",),
-                          as_text=fixed_width)
+    if fixed_width and verbose:
+        raise ValueError("the verbose layout has no fixed widths")
+    fields = layouts.INPATIENT_VERBOSE_FIELDS if verbose else layouts.INPATIENT_FIELDS
+    recs = records.discharge_records(Sources.load(spark, source_dir), options or records.ExtractOptions(), fields)
+    lay_out = layouts.fixed_width_lines if fixed_width else layouts.conform
+    helpers = (records.YEAR, "counter")
+    return _split_by_year(spark, lay_out(recs, fields, keep=helpers), *helpers,
+                          out_dir or work_dir(spark, "inpatient-yearly"), helpers=helpers, as_text=fixed_width)
 
 
 _YEARLY_RECORDS = f"""
@@ -172,6 +192,20 @@ GROUP BY 1
 
 INPATIENT_YEARLY_EXTRACT_SQL = _YEARLY_RECORDS + "GROUP BY 1\n"
 
+STUDY_YEARLY_EXTRACT_SQL = f"""
+WITH {q.CROSSWALK}, {q.LANGUAGE_ROWS}, {q.GROUPS},
+women AS (SELECT patient_id FROM patients p WHERE sex = 'F' AND state = 'California'
+  AND {q.years_between('birth_date', "DATE '2024-12-31'")} BETWEEN 15 AND 50
+  AND EXISTS (SELECT 1 FROM patient_attributes a WHERE a.patient_id = p.patient_id AND a.number_of_children >= 1))
+SELECT CAST(year(timezone('UTC', e.stop_ts)) AS INTEGER) AS dsch_yr, count(*) AS records
+FROM encounters e JOIN women w ON e.patient_id = w.patient_id
+LEFT JOIN lang l ON l.encounter_id = e.encounter_id
+LEFT JOIN grp g ON g.encounter_id = e.encounter_id
+LEFT JOIN coverages c ON c.coverage_id = g.coverage_id
+WHERE e.encounter_class = 'emergency' AND year(timezone('UTC', e.stop_ts)) BETWEEN 2015 AND 2020
+GROUP BY 1
+"""
+
 
 def pdd_fill_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of non-empty values in every column of the PDD extract."""

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardline.operators import encounters
 from wardline.session import work_dir
@@ -64,36 +66,58 @@ SOURCE_INGEST_SQL = "\nUNION ALL\n".join(
 
 VERSION_KEYS = "versions_seen"
 CURRENT = "current"
+# The table is split by a hash of the encounter id; a merge rewrites only the parts that its rows belong to.
+PART = "part"
+PARTS = 16
+KEYS = T.StructType([f for f in SCHEMAS["encounters"].fields if f.name in ("encounter_id", "src_order")])
 
 
 def merge_encounters(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
     """Merge a batch of encounter rows into the current-state table at ``target``.
 
-    The target keeps two parts: the (encounter_id, src_order) pairs seen so
-    far and the current version of every id.  Both are recomputed from the
-    previous state and the batch with set union and "latest wins", so
-    merging a batch again, or batches in another order, gives the same
-    table.  A new snapshot is written to a new folder under ``target`` and
-    only then marked complete, so a stop mid-merge leaves the previous
-    snapshot in force and the merge can simply be rerun; nothing written
-    before is replaced.
+    Every part keeps the (encounter_id, src_order) pairs seen so far and the
+    current version of every id.  Both are recomputed from the part's
+    previous state and the batch with set union and "latest wins", so merging
+    a batch again, or batches in another order, gives the same table.  A merge
+    writes the parts it touches to a new folder under ``target`` and only then
+    marks it complete, so a stop mid-merge leaves the previous state in force
+    and the merge can simply be rerun; nothing written before is replaced.
     """
-    previous = latest_snapshot(spark, target)
     cols = [f.name for f in SCHEMAS["encounters"].fields]
+    part = F.pmod(F.xxhash64("encounter_id"), F.lit(PARTS)).cast("int").alias(PART)
     rows = batch.select(*cols)
-    seen = rows.select("encounter_id", "src_order")
-    current = rows
-    if previous is not None:
-        seen = seen.unionByName(spark.read.parquet(f"{previous}/{VERSION_KEYS}"))
-        current = current.unionByName(spark.read.parquet(f"{previous}/{CURRENT}").select(*cols))
+    touched = [r[PART] for r in rows.select(part).distinct().collect()]  # PARTS numbers at most
+    seen = rows.select("encounter_id", "src_order").unionByName(_stored(spark, target, VERSION_KEYS, KEYS, touched))
+    current = rows.unionByName(_stored(spark, target, CURRENT, SCHEMAS["encounters"], touched))
     seen = seen.distinct()
     latest = encounters.current_versions(current).drop("versions")
     counts = seen.groupBy("encounter_id").agg(F.count(F.lit(1)).cast("int").alias("versions"))
-    snapshot = f"{target.rstrip('/')}/{_next_generation(spark, target):010d}-{uuid.uuid4().hex[:8]}"
-    seen.write.mode("errorifexists").parquet(f"{snapshot}/{VERSION_KEYS}")
-    latest.join(counts, "encounter_id").write.mode("errorifexists").parquet(f"{snapshot}/{CURRENT}")
-    _mark_complete(spark, snapshot)
-    return spark.read.parquet(f"{snapshot}/{CURRENT}")
+    folder = f"{target.rstrip('/')}/{_next_generation(spark, target):010d}-{uuid.uuid4().hex[:8]}"
+    for name, table in ((VERSION_KEYS, seen), (CURRENT, latest.join(counts, "encounter_id"))):
+        table.select("*", part).repartitionByRange(PART, "encounter_id").write.mode("errorifexists").partitionBy(
+            PART).parquet(f"{folder}/{name}")
+    _mark_complete(spark, folder)
+    return current_encounters(spark, target)
+
+
+def _stored(spark: SparkSession, target: str, name: str, schema: T.StructType, parts: Collection[int]) -> DataFrame:
+    """Rows of the given parts, each from the latest complete merge that wrote it."""
+    by_folder: dict[str, list[int]] = {}
+    for part, folder in stored_parts(spark, target).items():
+        if part in parts:
+            by_folder.setdefault(folder, []).append(part)
+    rows = spark.createDataFrame([], schema)
+    split = T.StructType([*schema.fields, T.StructField(PART, T.IntegerType())])
+    for folder, mine in by_folder.items():
+        rows = rows.unionByName(spark.read.schema(split).parquet(f"{folder}/{name}").filter(
+            F.col(PART).isin(mine)).drop(PART))
+    return rows
+
+
+def current_encounters(spark: SparkSession, target: str) -> DataFrame:
+    """The current version of every encounter id in the table at ``target``, with its version count."""
+    schema = T.StructType([*SCHEMAS["encounters"].fields, T.StructField("versions", T.IntegerType())])
+    return _stored(spark, target, CURRENT, schema, range(PARTS))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -102,37 +126,36 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _generations(spark: SparkSession, target: str) -> list[int]:
-    fs, root = _fs(spark, target)
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        number = name.split("-", 1)[0]
-        if number.isdigit():
-            found.append((int(number), name))
-    return sorted(found)
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    fs, path = _fs(spark, folder)
+    return sorted(status.getPath().getName() for status in fs.listStatus(path)) if fs.exists(path) else []
+
+
+def _generations(spark: SparkSession, target: str) -> list[str]:
+    """Folders of all merges, complete or not, oldest first."""
+    return [name for name in _names(spark, target) if name.split("-", 1)[0].isdigit()]
 
 
 def _next_generation(spark: SparkSession, target: str) -> int:
     existing = _generations(spark, target)
-    return (existing[-1][0] + 1) if existing else 0
+    return int(existing[-1].split("-", 1)[0]) + 1 if existing else 0
 
 
-def _mark_complete(spark: SparkSession, snapshot: str) -> None:
-    fs, path = _fs(spark, f"{snapshot}/_COMPLETE")
+def _mark_complete(spark: SparkSession, folder: str) -> None:
+    fs, path = _fs(spark, f"{folder}/_COMPLETE")
     fs.create(path, True).close()
 
 
-def latest_snapshot(spark: SparkSession, target: str) -> str | None:
-    """The newest completely written snapshot of a current-state table, if any."""
-    for _, name in reversed(_generations(spark, target)):
-        snapshot = f"{target.rstrip('/')}/{name}"
-        fs, marker = _fs(spark, f"{snapshot}/_COMPLETE")
+def stored_parts(spark: SparkSession, target: str) -> dict[int, str]:
+    """Part number -> folder of the latest complete merge that wrote it."""
+    latest = {}
+    for name in _generations(spark, target):
+        folder = f"{target.rstrip('/')}/{name}"
+        fs, marker = _fs(spark, f"{folder}/_COMPLETE")
         if fs.exists(marker):
-            return snapshot
-    return None
+            latest |= {int(part.split("=")[1]): folder for part in _names(spark, f"{folder}/{CURRENT}")
+                       if part.startswith(f"{PART}=")}
+    return latest
 
 
 def encounter_upsert(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:

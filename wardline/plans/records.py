@@ -18,6 +18,7 @@ broadcast threshold.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import codes, dates
 from wardline.functions.draws import DEFAULT_SEED, uniform_choice
-from wardline.operators import diagnoses, encounters, enrich, numbering, patients, procedures
+from wardline.operators import diagnoses, encounters, enrich, layouts, numbering, patients, procedures
 from wardline.sources.lookups import city_lookup, crosswalk_lookup, registry_lookup
 from wardline.sources.tables import Sources
 
@@ -34,6 +35,8 @@ PATIENT_NUMBER_BASE = 100_000_000_000
 
 # Export order of records.
 RECORD_ORDER = ("patient_order", "src_order", "obs_order", "coverage_id")
+# Column with the discharge year, kept for splitting layouts that don't report it.
+YEAR = "dsch_yr"
 
 
 @dataclass(frozen=True)
@@ -107,16 +110,15 @@ def number_records(records: DataFrame) -> DataFrame:
     return numbered.withColumn("data_id", F.lit(DATA_SET_BASE) + F.col("counter"))
 
 
-def patient_numbers(src: Sources, options: ExtractOptions) -> DataFrame:
-    """(patient_id, pat_id) of every patient with a record.
+def patient_numbers(enc: DataFrame, pats: DataFrame) -> DataFrame:
+    """(patient_id, pat_id) of every selected patient with a selected encounter.
 
     ``pat_id`` counts the distinct SSNs up to the patient's records.  Records are in patient order and a
     patient has one SSN, so the count is taken over patients, before any record is built.
     """
-    present = selected_encounters(src, options).select("patient_id").distinct()
-    pats = selected_patients(src, options).select("patient_id", "src_order", "ssn").join(
-        present, "patient_id", "left_semi")
-    numbered = numbering.number_rows(pats, [F.col("src_order").asc_nulls_first()], "_n")
+    present = enc.select("patient_id").distinct()
+    found = pats.select("patient_id", "src_order", "ssn").join(present, "patient_id", "left_semi")
+    numbered = numbering.number_rows(found, [F.col("src_order").asc_nulls_first()], "_n")
     counted = numbering.running_distinct_count(numbered, codes.ssn_key(F.col("ssn")), "_n", "_distinct")
     return counted.select("patient_id", (F.lit(PATIENT_NUMBER_BASE) + F.col("_distinct")).alias("pat_id"))
 
@@ -191,48 +193,55 @@ def coverage_codes(pay_cat: Column, coverage_type: Column, has_coverage: Column,
 
 
 def discharge_records(src: Sources, options: ExtractOptions = ExtractOptions(),
-                      whole_lists: bool = False, with_pat_id: bool = True) -> DataFrame:
-    """Numbered discharge records with every field either layout needs.
+                      fields: Sequence[layouts.Field] = layouts.PDD_FIELDS) -> DataFrame:
+    """Numbered discharge records with every column that ``fields`` are filled from.
 
-    ``with_pat_id`` numbers the patients, which only the PDD layout reports.
-
-    ``whole_lists`` adds the uncapped procedure and diagnosis lists used by
-    the verbose inpatient export.
+    Patients are numbered, and procedure and diagnosis lists kept beyond their slots, only for layouts that
+    report them.  Claims and procedures of encounters that are not selected go before anything is grouped.
     """
     seed = options.seed
     crosswalk = crosswalk_lookup(src.code_crosswalk)
     facilities = enrich.facility_table(src.organizations, registry_lookup(src.hospital_registry),
                                        city_lookup(src.city_county))
 
-    enc = selected_encounters(src, options).select(
-        "src_order", "encounter_id", "patient_id", "organization_id", "payer_id",
-        "start_ts", "stop_ts", "total_cost", "reason_code")
+    rows = selected_encounters(src, options)
+    chosen = selected_patients(src, options)
+    if options.cohort is not None or options.population is not None:
+        rows = rows.join(chosen.select("patient_id"), "patient_id", "left_semi")
+    encounter_ids = rows.select("encounter_id")
+
+    enc = rows.select("src_order", "encounter_id", "patient_id", "organization_id", "payer_id",
+                      "start_ts", "stop_ts", "total_cost", "reason_code")
     enc = enrich.with_facility(enc, facilities)
     enc = enrich.with_payer(enc, src.payers)
     enc = diagnoses.with_reason_icd(enc, crosswalk)
 
-    pats = patients.demographics(selected_patients(src, options))
-    if with_pat_id:
-        pats = pats.join(patient_numbers(src, options), "patient_id")
+    pats = patients.demographics(chosen)
+    if layouts.uses(fields, "pat_id"):
+        pats = pats.join(patient_numbers(rows, chosen), "patient_id")
     base = enc.join(pats, "patient_id")
     base = enrich.with_languages(base, enrich.language_rows(src.observations))
 
-    mapped = diagnoses.mapped_claim_lines(src.claims, crosswalk)
-    groups = diagnoses.diagnosis_slot_lists(mapped)
-    if whole_lists:
-        groups = groups.join(diagnoses.diagnosis_whole_lists(mapped).withColumnRenamed(
-            "diagnoses", "all_diagnoses"), ["encounter_id", "coverage_id"], "left")
+    mapped = diagnoses.mapped_claim_lines(src.claims.join(encounter_ids, "encounter_id", "left_semi"), crosswalk)
+    if layouts.uses(fields, "all_diagnoses"):
+        groups = diagnoses.diagnosis_whole_lists(mapped).withColumnRenamed("diagnoses", "all_diagnoses").withColumn(
+            "diagnoses", F.slice("all_diagnoses", 1, diagnoses.DIAGNOSIS_SLOTS))
+    else:
+        groups = diagnoses.diagnosis_slot_lists(mapped)
     fanned = groups.join(coverage_rows(src), "coverage_id", "left")
     base = base.join(fanned, "encounter_id", "left")
 
-    admitted = procedures.admissions(encounters.of_class(src.encounters, options.encounter_class))
+    admitted = procedures.admissions(encounters.of_class(src.encounters, options.encounter_class).join(
+        encounter_ids, "encounter_id", "left_semi"))
     dated = procedures.dated_procedures(src.procedures, admitted)
     recoded = dated.withColumn("code", procedures.recode_devices(F.col("code"), seed, F.col("proc_order")))
-    base = base.join(procedures.procedure_slot_lists(recoded), "encounter_id", "left")
+    if layouts.uses(fields, "all_procedures"):
+        lists = procedures.procedure_whole_lists(recoded).withColumnRenamed("procedures", "all_procedures").withColumn(
+            "procedures", F.slice("all_procedures", 1, procedures.PROCEDURE_SLOTS))
+    else:
+        lists = procedures.procedure_slot_lists(recoded)
+    base = base.join(lists, "encounter_id", "left")
     base = base.join(procedures.delivery_drgs(dated), "encounter_id", "left")
-    if whole_lists:
-        base = base.join(procedures.procedure_whole_lists(recoded).withColumnRenamed(
-            "procedures", "all_procedures"), "encounter_id", "left")
 
     first_dx = F.get(F.col("diagnoses"), 0)
     derived = base.select(
@@ -249,7 +258,9 @@ def discharge_records(src: Sources, options: ExtractOptions = ExtractOptions(),
         *_draws(seed, F.col("src_order")),
     )
     derived = enrich.with_language_codes(derived, seed)
-    return number_records(derived)
+    # numbering writes its rows, so columns that no field needs go first
+    return number_records(derived.select(
+        *[c for c in derived.columns if c in (*RECORD_ORDER, YEAR) or layouts.uses(fields, c)]))
 
 
 def study_cohort(src: Sources, as_of: dt.date) -> DataFrame:

@@ -118,7 +118,8 @@ def patient_numbering(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources.load(spark, source_dir)
     grain = records.record_grain(src, records.ExtractOptions())
     numbered = records.number_records(grain)
-    return numbered.join(records.patient_numbers(src, records.ExtractOptions()), "patient_id").select(
+    numbers = records.patient_numbers(records.selected_encounters(src, records.ExtractOptions()), src.patients)
+    return numbered.join(numbers, "patient_id").select(
         "counter", "patient_id", "pat_id")
 
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,6 +79,27 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/wardline/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Folders written by ``materialize`` since the enclosing ``passing_work`` began.
+_passing: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("passing_work", default=None)
+
+
+@contextmanager
+def passing_work() -> Iterator[None]:
+    """Delete what ``materialize`` wrote inside the block (or decorated function) when it ends.
+
+    For jobs that have written their output by then; nothing they return may read those folders.
+    """
+    folders: list[tuple[SparkSession, str]] = []
+    outer = _passing.set(folders)
+    try:
+        yield
+    finally:
+        _passing.reset(outer)
+        for spark, folder in folders:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below the checkpoint root and read it back.
 
@@ -86,5 +110,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
+    if (folders := _passing.get()) is not None:
+        folders.append((spark, path))
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

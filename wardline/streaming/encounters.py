@@ -13,12 +13,15 @@ no data files behind, and repeated rows of a batch are identical).  The stream's
 row is discarded for lateness: there is no watermark, the current state
 decides what counts.  The discharge tables read the latest change of each
 id, so a revised version replaces (or removes) the row or count of its
-earlier version.
+earlier version.  Each job merges the changes since its last call into a
+compacted state, so a read never goes back over the whole log.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +33,15 @@ from wardline.sources.schemas import SCHEMAS
 from wardline.sources.tables import read_table
 
 CHANGES = "changes"
+COMPACTED = "compacted"
 BATCH = "batch_id"
 ATTEMPT = "attempt"
 
+# What picks the current version of an encounter, and what each discharge table needs of it.
+VERSION_COLUMNS = ("encounter_id", "src_order", "exported_at")
+TABLE_COLUMNS = ("patient_id", "encounter_class", "start_ts", "stop_ts", "total_cost")
+DAILY_COLUMNS = ("encounter_class", "stop_ts")
+
 # The state of a long history (one row per encounter id) does not fit in
 # executor memory, so streams keep it in Spark's RocksDB state store, whose
 # changelog checkpoints go to the stream's checkpoint folder, unless the
@@ -55,11 +64,13 @@ def _has_complete_attempt(spark: SparkSession, folder: str) -> bool:
 
 
 def run_encounter_stream(spark: SparkSession, source: str, state: str, checkpoint: str,
-                         glob: str = "encounters*.parquet", files_per_batch: int | None = None) -> None:
+                         glob: str = "encounters*.parquet", files_per_batch: int | None = None,
+                         columns: Sequence[str] | None = None) -> None:
     """Process every encounter file available under ``source`` into ``state``, then stop.
 
     Rerunning with the same ``checkpoint`` continues where the last run
-    stopped; files already processed are not read again.
+    stopped; files already processed are not read again.  ``columns`` limits what
+    is kept of each encounter, and must stay the same for a checkpoint.
     """
     ensure_utc(spark)
     for key, value in STATE_STORE_CONF.items():
@@ -68,7 +79,10 @@ def run_encounter_stream(spark: SparkSession, source: str, state: str, checkpoin
     reader = spark.readStream.schema(SCHEMAS["encounters"]).option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    latest = encounters.current_versions(reader.parquet(source))
+    rows = reader.parquet(source)
+    if columns:
+        rows = rows.select(*VERSION_COLUMNS, *columns)
+    latest = encounters.current_versions(rows)
 
     def append_changes(batch: DataFrame, batch_id: int) -> None:
         folder = f"{state}/{CHANGES}/{BATCH}={batch_id}"
@@ -81,15 +95,47 @@ def run_encounter_stream(spark: SparkSession, source: str, state: str, checkpoin
     query.awaitTermination()
 
 
+def _newest(spark: SparkSession, folder: str, number: re.Pattern) -> tuple[int, str] | None:
+    """The subfolder with the greatest number in its name that holds finished output, here or one level down."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+        if (match := number.fullmatch(name)) and (done or _has_complete_attempt(spark, f"{folder}/{name}")):
+            found.append((int(match[1]), f"{folder}/{name}"))
+    return max(found, default=None)
+
+
 def current_state(spark: SparkSession, state: str) -> DataFrame:
-    """The current version of every encounter id: its change from the latest batch."""
-    changes = spark.read.parquet(f"{state}/{CHANGES}")
-    cols = [c for c in changes.columns if c not in ("encounter_id", BATCH, ATTEMPT)]
+    """The current version of every encounter id: its latest change since the compacted state, or its row there."""
+    changes = spark.read.parquet(f"{state}/{CHANGES}").drop(ATTEMPT)
+    compacted = _newest(spark, f"{state}/{COMPACTED}", re.compile(r"(\d+)-\w+"))
+    if compacted:
+        batch, folder = compacted
+        changes = changes.filter(F.col(BATCH) > batch).unionByName(
+            spark.read.parquet(folder).withColumn(BATCH, F.lit(batch)))
+    cols = [c for c in changes.columns if c not in ("encounter_id", BATCH)]
     latest = changes.groupBy("encounter_id").agg(
         F.max(F.struct(F.col(BATCH).alias("_b"), *[F.col(c) for c in cols])).alias("_v"))
     return latest.select("encounter_id", *[F.col(f"_v.{c}").alias(c) for c in cols])
 
 
+def compact_changes(spark: SparkSession, state: str) -> DataFrame:
+    """Write the current state as of the latest batch, unless that is done, and return it."""
+    newest = _newest(spark, f"{state}/{CHANGES}", re.compile(rf"{BATCH}=(\d+)"))
+    compacted = _newest(spark, f"{state}/{COMPACTED}", re.compile(r"(\d+)-\w+"))
+    if compacted and compacted[0] >= newest[0]:
+        return spark.read.parquet(compacted[1])
+    folder = f"{state}/{COMPACTED}/{newest[0]}-{uuid.uuid4().hex[:12]}"
+    current_state(spark, state).write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def discharge_table(current: DataFrame, patients: DataFrame) -> DataFrame:
     """Current inpatient discharges of known patients with dates, stay and charge."""
     rows = encounters.of_class(current).join(patients.select("patient_id"), "patient_id")
@@ -106,27 +152,33 @@ def daily_discharges(current: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("discharges"))
 
 
-def _streamed_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the folder's encounter export (one file, or a folder of part files) into new state."""
-    root = work_dir(spark, "encounter-stream")
+def _streamed_state(spark: SparkSession, source_dir: str, state_dir: str | None, columns: Sequence[str]) -> DataFrame:
+    """Stream the folder's encounter export (one file, or a folder of part files) into the state below ``state_dir``."""
+    root = state_dir or work_dir(spark, "encounter-stream")
     table = f"{source_dir.rstrip('/')}/encounters.parquet"
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table)
-    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
-        run_encounter_stream(spark, table, f"{root}/state", f"{root}/checkpoint", glob="*.parquet")
-    else:
-        run_encounter_stream(spark, source_dir, f"{root}/state", f"{root}/checkpoint")
-    return current_state(spark, f"{root}/state")
+    folder = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
+    source, glob = (table, "*.parquet") if folder else (source_dir, "encounters*.parquet")
+    run_encounter_stream(spark, source, f"{root}/state", f"{root}/checkpoint", glob=glob, columns=columns)
+    return compact_changes(spark, f"{root}/state")
+
 
+def streaming_discharge_extract(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the encounter exports into current state; return the discharge table.
+
+    Calls with the same ``state_dir`` read only files that arrived since the last one.
+    """
+    current = _streamed_state(spark, source_dir, state_dir, TABLE_COLUMNS)
+    return discharge_table(current, read_table(spark, source_dir, "patients"))
 
-def streaming_discharge_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the encounter exports into current state; return the discharge table."""
-    return discharge_table(_streamed_state(spark, source_dir), read_table(spark, source_dir, "patients"))
 
+def streaming_daily_discharges(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the encounter exports into current state; return daily discharge counts.
 
-def streaming_daily_discharges(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the encounter exports into current state; return daily discharge counts."""
-    return daily_discharges(_streamed_state(spark, source_dir))
+    Calls with the same ``state_dir`` read only files that arrived since the last one.
+    """
+    return daily_discharges(_streamed_state(spark, source_dir, state_dir, DAILY_COLUMNS))
 
 
 _CURRENT_SQL = """WITH cur AS (
