@@ -56,8 +56,9 @@ def test_weekday_code_saturday_is_zero(spark):
 
 
 def test_tolerant_date_parse(spark):
-    got = _one_col(spark, ["02281990", "19900228", "1990-02-28", "garbage", None], dates.parse_date_text)
-    assert got == [dt.date(1990, 2, 28)] * 3 + [None, None]
+    got = _one_col(spark, ["02281990", "19900228", "1990-02-28", "02/28/1990", "2/28/1990", "garbage", None],
+                   dates.parse_date_text)
+    assert got == [dt.date(1990, 2, 28)] * 5 + [None, None]
 
 
 def test_charge_is_cut_and_capped(spark):
