@@ -180,6 +180,13 @@ def test_url_rules_and_parts(spark):
     assert url_filter.filter_urls(pages.limit(0), url_filter.RULES).count() == 0
 
 
+def test_a_rule_for_one_path_does_not_speak_for_its_domain(spark):
+    pages = tables.read_corpus_table(spark, data_dir("sf0.1"), "pages")
+    for rules in (url_filter.RULES, {"example.com/de/": "block"}):
+        rest = url_filter.filter_urls(pages, rules).filter("rule is null and host like '%.example.com'")
+        assert rest.filter("verdict = 'block'").count() < 0.25 * rest.count()
+
+
 def test_pipeline_stages_take_odd_rows(spark, odd, tmp_path):
     for name in ("labels", "benchmark"):
         os.symlink(f"{data_dir('sf0.001')}/{name}.parquet", tmp_path / f"{name}.parquet")

@@ -2,7 +2,8 @@
 
 All steps are DataFrame expressions and Spark's own tree learner.  The trees see how a URL is written:
 length, depth, digits, entropy, parameters, and how often URLs with the same host suffix are blocked.  They
-learn from labelled URLs; the registered job labels those that a rule decides.
+learn from labelled URLs; the registered job labels those that a rule decides.  A rule for one path says
+nothing of the rest of its domain, so a suffix has a rate of its own only if a rule covers all of it.
 """
 
 from __future__ import annotations
@@ -55,22 +56,27 @@ def _count(text: Column, letter: Column) -> Column:
 
 
 def with_features(urls: DataFrame) -> DataFrame:
-    """Lexical features of the columns url, host and path; ``suffix`` is the last two labels of the host."""
-    url = F.coalesce("url", F.lit(""))
+    """Lexical features of the columns url, host and path; ``suffix`` is the last two labels of the host.
+
+    Letters of the suffix count for none of them, as they would give away which domain it is.
+    """
+    suffix = F.substring_index("host", ".", -2)
+    name = F.left("host", F.length("host") - F.length(suffix))
+    url = F.concat(name, F.regexp_replace(F.coalesce("url", F.lit("")), r"(?s)^(.*?://)[^/?#]*", "$1"))
     size = F.greatest(F.length(url), F.lit(1))
     letters = F.array_distinct(F.split(url, ""))
     entropy = F.aggregate(F.filter(letters, lambda c: c != ""), F.lit(0.0),
                           lambda total, c: total - (_count(url, c) / size) * F.log2(_count(url, c) / size))
     return urls.withColumns({
-        "length": F.length(url), "host_length": F.length("host"), "depth": _count(F.col("path"), F.lit("/")),
+        "length": F.length(url), "host_length": F.length(name), "depth": _count(F.col("path"), F.lit("/")),
         "digit_ratio": F.length(F.regexp_replace(url, "[^0-9]", "")) / size, "entropy": entropy,
         "parameters": _count(url, F.lit("=")), "host_labels": _count(F.col("host"), F.lit(".")),
-        "hyphens": _count(F.col("host"), F.lit("-")), "suffix": F.substring_index("host", ".", -2)})
+        "hyphens": _count(F.col("host"), F.lit("-")), "suffix": suffix})
 
 
 @dataclass
 class UrlModel:
-    """Fitted trees (or one verdict for all, if the labels had one class) and blocked rates by suffix."""
+    """Fitted trees (none if the labels had one class, which tells nothing apart) and blocked rates by suffix."""
 
     trees: GBTClassificationModel | None
     suffixes: DataFrame
@@ -79,7 +85,7 @@ class UrlModel:
     def blocked(self, featured: DataFrame) -> DataFrame:
         """Adds ``blocked``, whether the trees would block the URL."""
         if self.trees is None:
-            return featured.withColumn("blocked", F.lit(self.base_rate > 0.5))
+            return featured.withColumn("blocked", F.lit(False))
         ready = _assembled(featured, self.suffixes, self.base_rate)
         judged = self.trees.transform(ready)
         return judged.withColumn("blocked", vector_to_array("probability")[1] > BLOCK_FROM)
@@ -91,31 +97,42 @@ def _assembled(featured: DataFrame, suffixes: DataFrame, base_rate: float) -> Da
 
 
 def fit_urls(featured: DataFrame, urls: int = SAMPLE_URLS) -> UrlModel:
-    """Fit on about ``urls`` rows, chosen by a hash, that have a ``label`` of 1 (block) or 0."""
+    """Fit on about ``urls`` rows, chosen by a hash, that have a ``label`` of 1 (block) or 0.
+
+    ``whole`` tells whether the labels speak for the URL's whole suffix; only those make its rate.  Every
+    other URL is learned from as if its suffix were unknown.  Otherwise the trees would take the lack of a rate
+    as a sign of the few paths that have rules.
+    """
     labelled = featured.filter("label is not null")
     total = labelled.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.avg("label"), F.lit(0.0)).alias("rate")).first()
     n, rate = total["n"], float(total["rate"])
-    suffixes = materialize(labelled.groupBy("suffix").agg(
+    suffixes = materialize(labelled.filter("whole").groupBy("suffix").agg(
         ((F.sum("label") + SUFFIX_PRIOR * rate) / (F.count(F.lit(1)) + SUFFIX_PRIOR)).alias("suffix_rate")), "url-suffixes")
     if rate in (0.0, 1.0):
         return UrlModel(None, suffixes, rate)
     sample = labelled.filter(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < F.lit(1_000_000 * urls / n))
+    sample = sample.withColumn("suffix", F.when(F.pmod(F.xxhash64(F.lit(1), "url"), F.lit(2)) == 0, F.col("suffix")))
     ready = _assembled(sample, suffixes, rate).select("features", F.col("label").cast("double").alias("label")).coalesce(4)
     return UrlModel(GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(ready), suffixes, rate)
 
 
-def filter_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
-    """page_id, host, path, rule and verdict (allow or block) of every page.
-
-    A null url, or one without ://, has an empty host and path and fits no rule.  Where no URL is labelled
-    all are allowed, and where all labels agree that verdict holds.  Repeated rows are judged one by one.
-    """
+def with_labels(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
+    """Features of every page's URL, its rule and verdict by ``rules``, and what ``fit_urls`` learns from."""
     parts = pages.select("page_id", "url", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     verdict = F.element_at(F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]), F.col("rule"))
     label = F.when(verdict == "block", 1).when(verdict == "allow", 0)
-    featured = materialize(
-        with_features(parts.withColumn("rule", rule)).withColumn("ruled", verdict).withColumn("label", label), "url-features")
+    whole = matching_rule(F.col("suffix"), F.lit("/"), rules).isNotNull()
+    return with_features(parts.withColumn("rule", rule)).withColumns({"ruled": verdict, "label": label, "whole": whole})
+
+
+def filter_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
+    """page_id, host, path, rule and verdict (allow or block) of every page.
+
+    A null url, or one without ://, has an empty host and path and fits no rule.  Where no URL is labelled, or
+    all labels agree, URLs without a rule are allowed.  Repeated rows are judged one by one.
+    """
+    featured = materialize(with_labels(pages, rules), "url-features")
     judged = fit_urls(featured).blocked(featured)
     own = F.when(F.col("blocked"), "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("ruled", own).alias("verdict"))
