@@ -17,11 +17,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.tables import read_documents
-from wardline.llm.texts import share_package, with_text_columns
+from wardline.llm.texts import share_package, text_key, under_own_names, with_text_columns
 from wardline.llm.words import SPACED, RollingHash, Slice, find_words, mix, shingles, slices
 from wardline.operators.linkage import component_labels
 from wardline.session import materialize
@@ -152,12 +152,6 @@ def _verify(width: int, similarity: float):
     return verify
 
 
-def _text_key(text: Column) -> list[Column]:
-    """Two hashes that stand for a text."""
-    text = F.coalesce(text, F.lit(""))
-    return [F.xxhash64(text).alias("_a"), F.xxhash64(F.lit(1), text).alias("_b")]
-
-
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, width: int = SHINGLE_WORDS,
                     recall: float = RECALL, trees: int = TREES, block_texts: int = BLOCK_TEXTS) -> DataFrame:
     """doc_id, class_id, text_id and n_links of every document.
@@ -169,13 +163,20 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, width: int
     it with.  A text that is null or has no word is alone in its class.  Repeated rows are copies; a null
     doc_id counts as larger than all others.
     """
+    return _text_classes(docs, similarity, width, recall, trees, block_texts).select("doc_id", "class_id", "text_id", "n_links")
+
+
+def _text_classes(docs: DataFrame, similarity: float = SIMILARITY, width: int = SHINGLE_WORDS, recall: float = RECALL,
+                  trees: int = TREES, block_texts: int = BLOCK_TEXTS) -> DataFrame:
+    """Also the text's hashes ``_a`` and ``_b``, and ``_first``, whether it is the one text that stands for its class."""
     spark = docs.sparkSession
     depth = prefix_depth(similarity, recall, trees)
     keyed = materialize(with_text_columns(
-        docs.select("doc_id", *_text_key(F.col("text")), "text"), "text", ["doc_id", "_a", "_b"], "keys array<long>",
+        docs.select("doc_id", *text_key(F.col("text")), "text"), "text", ["doc_id", "_a", "_b"], "keys array<long>",
         lambda part: trie_keys(part, width, trees, depth)), "trie-keys")
     wordless = keyed.filter(F.size("keys") == 0).select(
-        "doc_id", F.col("doc_id").alias("class_id"), F.col("doc_id").alias("text_id"), F.lit(0).cast("long").alias("n_links"))
+        "doc_id", F.col("doc_id").alias("class_id"), F.col("doc_id").alias("text_id"), F.lit(0).cast("long").alias("n_links"),
+        "_a", "_b", F.lit(True).alias("_first"))
     copies = keyed.filter(F.size("keys") > 0)
     # numbered once written, so the numbers hold whatever is run again
     texts = materialize(copies.groupBy("_a", "_b").agg(F.min("doc_id").alias("text_id"), F.first("keys").alias("keys"))
@@ -192,7 +193,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, width: int
     block = F.pmod(F.xxhash64("number"), F.col("_blocks")).cast("int")
     blocks = candidates.join(sizes, "group").withColumn("own", block).join(
         texts.withColumn("_id", F.coalesce("text_id", F.lit(_NO_ID))).drop("text_id"), "number")
-    source = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("_id"), *_text_key(F.col("text")), "text")
+    source = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("_id"), *text_key(F.col("text")), "text")
     rows = blocks.join(source, ["_id", "_a", "_b"]).select(
         "group", "own", "number", "keys", "text",
         F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_other")).select(
@@ -208,20 +209,27 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, width: int
         linked.select("first", "first"))
     classes = component_labels(members, links.join(texts, "number").select(F.col("number").alias("node"), label))
     found = links.join(classes, links["number"] == classes["node"]).select(
-        "number", F.col("label.order").alias("class_id"), "n_links")
+        "number", F.col("label.order").alias("class_id"), "n_links", (F.col("label.id") == F.col("number")).alias("_first"))
     named = texts.select("_a", "_b", "text_id", "number").join(found, "number", "left")
     return copies.select("doc_id", "_a", "_b").join(named, ["_a", "_b"]).select(
         "doc_id", F.nullif(F.coalesce("class_id", "text_id"), F.lit(_NO_ID)).alias("class_id"), "text_id",
-        F.coalesce("n_links", F.lit(0)).alias("n_links")).unionByName(wordless)
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), "_a", "_b",
+        F.coalesce("_first", F.lit(True)).alias("_first")).unionByName(wordless)
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The document with the least doc_id of every class of near duplicates.
 
-    Documents without a doc_id can't be told apart and all stay; of rows that share a doc_id one stays.
+    Documents are told apart by doc_id and text, so different texts that share a doc_id, or have none, are judged
+    one by one.  Of rows that agree in both one stays.
     """
-    first = near_duplicates(docs).filter("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id is null"))
+    def pick(docs: DataFrame) -> DataFrame:
+        key = ["_id", "_a", "_b"]
+        number = F.coalesce("doc_id", F.lit(_NO_ID)).alias("_id")
+        first = _text_classes(docs).filter("_first and doc_id <=> text_id").select(number, "_a", "_b")
+        return docs.select("*", number, *text_key(F.col("text"))).join(first, key, "left_semi").dropDuplicates(key).drop(*key)
+
+    return under_own_names(docs, pick)
 
 
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

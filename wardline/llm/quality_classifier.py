@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.quality_rules import text_counts
 from wardline.llm.tables import read_corpus_table, read_documents
-from wardline.llm.texts import with_text_columns
+from wardline.llm.texts import text_key, with_text_columns
 from wardline.llm.words import ALPHANUMERIC, RollingHash, Slice, find_words, sums
 from wardline.session import materialize
 
@@ -154,30 +154,35 @@ def _evidence(model) -> Callable[[Slice], Sequence]:
     return lambda part: [model.value.log_odds(part)]
 
 
-def classify_quality(docs: DataFrame, model: Evidence, host: str = "source", path: str = "lang") -> DataFrame:
+def classify_quality(docs: DataFrame, model: Evidence, host: str = "source", path: str = "lang",
+                     keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``site_rate`` of bad documents, ``p_bad`` of the document itself, and ``kept``.
 
-    A document is kept unless it is more likely bad than not.  A null text counts as empty; null hosts and
+    The columns ``keep`` come first.  A document is kept unless it is more likely bad than not.  A null text counts as empty; null hosts and
     paths are groups of their own; repeated rows are judged, and counted for their site, one by one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    own = with_text_columns(docs.select("doc_id", F.col(host).alias("_h"), F.col(path).alias("_l"), "text"), "text",
-                            ["doc_id", "_h", "_l"], "_odds double", _evidence(shared))
+    own = with_text_columns(docs.select(*keep, "doc_id", F.col(host).alias("_h"), F.col(path).alias("_l"), "text"), "text",
+                            [*keep, "doc_id", "_h", "_l"], "_odds double", _evidence(shared))
     scored = materialize(own.withColumn("_p", 1 / (1 + F.exp(-F.col("_odds")))), "document-evidence")
     rates = site_rates(scored, "_h", "_l", model.base_rate)
     base = float(np.log(model.base_rate / (1 - model.base_rate)))
     odds = F.col("_odds") - base + _log_odds(F.greatest(F.least("site_rate", F.lit(1 - 1e-6)), F.lit(1e-6)))
     return scored.join(rates, F.col("_h").eqNullSafe(F.col("_host")) & F.col("_l").eqNullSafe(F.col("_path"))).select(
-        "doc_id", "site_rate", (1 / (1 + F.exp(-odds))).alias("p_bad"), (odds <= 0).alias("kept"))
+        *keep, "doc_id", "site_rate", (1 / (1 + F.exp(-odds))).alias("p_bad"), (odds <= 0).alias("kept"))
 
 
 def good_documents(docs: DataFrame, model: Evidence) -> DataFrame:
     """``docs`` without those that ``classify_quality`` rejects.
 
-    Where rows share a doc_id, all of them go with a rejected one; rows without a doc_id stay.
+    Every row has its own verdict, also where rows share a doc_id or have none.
     """
-    rejected = classify_quality(docs, model).filter(~F.col("kept")).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    a, b = text_key(F.col("text"))
+    own = docs.select("doc_id", "text", "source", "lang", F.col("source").alias("_source"), F.col("lang").alias("_lang"), a, b)
+    rejected = classify_quality(own, model, keep=["_source", "_lang", "_a", "_b"]).filter(~F.col("kept"))
+    a, b = text_key(docs["text"])
+    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"]) & (a == rejected["_a"]) & (b == rejected["_b"])
+                     & docs["source"].eqNullSafe(rejected["_source"]) & docs["lang"].eqNullSafe(rejected["_lang"]), "left_anti")
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

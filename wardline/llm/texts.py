@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,6 +22,12 @@ def share_package(spark: SparkSession) -> None:
     spark.sparkContext.environment.setdefault("PYTHONPATH", PACKAGE_ROOT)
 
 
+def text_key(text: Column) -> list[Column]:
+    """Two hashes that stand for a text."""
+    text = F.coalesce(text, F.lit(""))
+    return [F.xxhash64(text).alias("_a"), F.xxhash64(F.lit(1), text).alias("_b")]
+
+
 def under_own_names(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``change(docs)``, which must keep the columns, with names that no operator uses for all but doc_id and text."""
     names = [c if c in ("doc_id", "text") else f"column_{i}_" for i, c in enumerate(docs.columns)]
