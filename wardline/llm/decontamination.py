@@ -5,12 +5,16 @@ it gives, at each word, the longest run that ends there and occurs in an item; t
 run holds a whole window.  Words that no item has end every run, and so do pairs that no item has, so
 numpy first picks the stretches of known pairs that are long enough, and only these are streamed.
 
+A passage in which words were changed may hold no whole window.  With a coverage limit, shorter runs count
+too: a stretch about as long as an item is hit as a whole if its runs hold that share of the item's words.
+
 The items are the small side: they are read into automata of at most ``PART_WORDS`` words each, which
 bounds what is broadcast; a longer benchmark takes several automata, one pass over the documents each.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -23,15 +27,18 @@ from wardline.llm.texts import under_own_names, with_text_columns
 from wardline.llm.words import ALPHANUMERIC, RollingHash, Slice, find_words, slices
 
 PART_WORDS = 500_000
+COVERAGE = 0.8  # share of an item's words from which a changed copy counts as one
+RUN_WORDS = 5  # shortest run that counts for the coverage
 
 
 class ItemAutomaton:
     """Suffix automaton over the word numbers of many items, with the items in which each window occurs."""
 
-    def __init__(self, items: list[tuple[str, np.ndarray]], window: int):
-        self.window = window
+    def __init__(self, items: list[tuple[str, np.ndarray]], window: int, coverage: float | None = None):
+        self.window, self.coverage = window, coverage
+        self._names, self._sizes = [i for i, _ in items], [len(h) for _, h in items]
         self.vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *(h for _, h in items)]))
-        self.shortest = min([window, *(len(h) for _, h in items)])
+        self.shortest = min([window if coverage is None else min(window, RUN_WORDS), *self._sizes])
         self._next: list[dict[int, int]] = [{}]
         self._link, self._length = [-1], [0]
         self._items: dict[int, set[str]] = {}  # by the state of a whole window
@@ -44,16 +51,21 @@ class ItemAutomaton:
                 last = self._extend(last, word)
             pairs.update(a * len(self.vocabulary) + b for a, b in zip(words, words[1:]))
         self.pairs = np.array(sorted(pairs), np.int64)
-        for item, words in numbered:
+        runs = array("q")  # state, item and place of every run of RUN_WORDS words
+        for own, (item, words) in enumerate(numbered):
             if len(words) < window:
                 state = self._walk(words)
                 self._short.setdefault(state, {}).setdefault(len(words), set()).add(item)
             else:
                 state, length = 0, 0
-                for word in words:
+                for at, word in enumerate(words, 1):
                     state, length = self._step(state, length, word)
                     if length >= window:
                         self._items.setdefault(self._shorten(state, window), set()).add(item)
+                    if coverage is not None and length >= RUN_WORDS:
+                        runs.extend((self._shorten(state, RUN_WORDS), own, at - RUN_WORDS))
+        table = np.array(runs, np.int64).reshape(-1, 3)
+        self._runs = table[np.argsort(table[:, 0], kind="stable")].T.copy()
         self.known = np.zeros(1 << 20, bool)
         self.known[self.vocabulary >> np.uint64(44)] = True
 
@@ -107,8 +119,11 @@ class ItemAutomaton:
             state = self._link[state]
         return state
 
-    def match(self, words: list[int], hit: np.ndarray, first: int, found: set[str]) -> None:
-        """Mark in ``hit`` the words of one stretch, the first at ``first``, that lie in a window."""
+    def match(self, words: list[int], hit: np.ndarray, first: int, found: set[str], runs: list[tuple[int, int]]) -> None:
+        """Mark in ``hit`` the words of one stretch, the first at ``first``, that lie in a window.
+
+        With a coverage limit, ``runs`` gets the first word and the state of each run of RUN_WORDS words.
+        """
         state, length, marked = 0, 0, first
         for i, word in enumerate(words, first + 1):
             state, length = self._step(state, length, word)
@@ -116,6 +131,8 @@ class ItemAutomaton:
                 hit[max(marked, i - self.window):i] = True
                 marked = i
                 found |= self._items.get(self._shorten(state, self.window), set())
+            if self.coverage is not None and length >= RUN_WORDS:
+                runs.append((i - RUN_WORDS, self._shorten(state, RUN_WORDS)))
             if self._short:
                 above, most = state, length
                 while above > 0:
@@ -126,6 +143,34 @@ class ItemAutomaton:
                     above = self._link[above]
                     most = self._length[above]
 
+    def cover(self, runs: list[tuple[int, int]], hit: np.ndarray, found: set[str]) -> None:
+        """Mark the stretches of one text whose ``runs`` hold enough of an item's words."""
+        word, state = np.array(runs, np.int64).reshape(-1, 2).T
+        first, last = (np.searchsorted(self._runs[0], state, side) for side in ("left", "right"))
+        count = last - first
+        at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        item, place, word = self._runs[1][at], self._runs[2][at], np.repeat(word, count)
+        order = np.argsort(item, kind="stable")  # the words of each item stay in order
+        names, starts = np.unique(item[order], return_index=True)
+        for own, a, b in zip(names.tolist(), starts.tolist(), [*starts[1:].tolist(), len(order)]):
+            size = self._sizes[own]
+            if (b - a) * RUN_WORDS < self.coverage * size:
+                continue
+            words, places = word[order[a:b]].tolist(), place[order[a:b]].tolist()
+            times, held, left = [0] * size, 0, 0
+            for right, start in enumerate(words):
+                for p in range(places[right], places[right] + RUN_WORDS):
+                    held += not times[p]
+                    times[p] += 1
+                while start + RUN_WORDS - words[left] > size / self.coverage:
+                    for p in range(places[left], places[left] + RUN_WORDS):
+                        times[p] -= 1
+                        held -= not times[p]
+                    left += 1
+                if held >= self.coverage * size:
+                    hit[words[left]:start + RUN_WORDS] = True
+                    found.add(self._names[own])
+
     def stretches(self, hashes: np.ndarray, text: np.ndarray) -> Iterator[tuple[int, list[int]]]:
         """Runs of words that may hold a window: (first word, word numbers)."""
         if not len(self.vocabulary):
@@ -148,7 +193,8 @@ class ItemAutomaton:
             yield int(at[a]), number[a:b].tolist()
 
 
-def item_automata(benchmark: DataFrame, window: int, part_words: int = PART_WORDS) -> Iterator[ItemAutomaton]:
+def item_automata(benchmark: DataFrame, window: int, part_words: int = PART_WORDS,
+                  coverage: float | None = None) -> Iterator[ItemAutomaton]:
     """Automata over all items, each of at most ``part_words`` words (or one longer item)."""
     items, total = [], 0
     rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).filter("text is not null")
@@ -159,11 +205,11 @@ def item_automata(benchmark: DataFrame, window: int, part_words: int = PART_WORD
         if not len(words.start):
             continue
         if items and total + len(words.start) > part_words:
-            yield ItemAutomaton(items, window)
+            yield ItemAutomaton(items, window, coverage)
             items, total = [], 0
         items.append((item, RollingHash(mapped).ranges(words.start, words.end)))
         total += len(words.start)
-    yield ItemAutomaton(items, window)
+    yield ItemAutomaton(items, window, coverage)
 
 
 def _matches(automaton) -> Callable[[Slice], Sequence]:
@@ -174,8 +220,13 @@ def _matches(automaton) -> Callable[[Slice], Sequence]:
         text = words.text
         hit = np.zeros(len(text), bool)
         found: dict[int, set[str]] = {}
+        runs: dict[int, list[tuple[int, int]]] = {}
         for first, numbers in own.stretches(RollingHash(mapped).ranges(words.start, words.end), text):
-            own.match(numbers, hit, first, found.setdefault(int(text[first]), set()))
+            t = int(text[first])
+            own.match(numbers, hit, first, found.setdefault(t, set()), runs.setdefault(t, []))
+        for t, some in runs.items():
+            if some:
+                own.cover(some, hit, found[t])
         spans: list[list[list[int]]] = [[] for _ in range(len(part))]
         new = np.zeros(len(hit) + 1, bool)
         new[words.bounds] = True  # a run of hit words ends with its text
@@ -192,11 +243,13 @@ def _matches(automaton) -> Callable[[Slice], Sequence]:
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, keep: Sequence[str] = ("doc_id",),
-                      text: str = "text", part_words: int = PART_WORDS) -> DataFrame:
+                      text: str = "text", part_words: int = PART_WORDS, coverage: float | None = None) -> DataFrame:
     """Words of every document that lie in a benchmark window, and the items they come from.
 
     Words are runs of letters, digits and characters beyond ASCII, A-Z in lower case.  A window is
-    ``window`` consecutive words of an item; an item of fewer words, but not none, is one window.  Adds
+    ``window`` consecutive words of an item; an item of fewer words, but not none, is one window.  With
+    ``coverage``, a stretch that holds this share of an item's words in runs of at least RUN_WORDS is hit too, with
+    the changed words in it; it may be longer than the item by the same share.  Adds
     ``n_words``, ``n_hit``, ``items`` (distinct ids as text, sorted) and ``hit_spans``, arrays of first
     word, end word, first byte and end byte.  A null text has no words; an empty benchmark hits nothing;
     repeated documents are searched one by one; repeated items count once, by their id.
@@ -204,7 +257,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, k
     context = docs.sparkSession.sparkContext
     found = docs.select(*keep, F.col(text).alias("_text"))
     names: list[str] = []
-    for k, automaton in enumerate(item_automata(benchmark, window, part_words)):
+    for k, automaton in enumerate(item_automata(benchmark, window, part_words, coverage)):
         found = with_text_columns(found, "_text", [*keep, *names, "_text"],
                                   f"_words{k} long, _spans{k} array<array<int>>, _items{k} array<string>",
                                   _matches(context.broadcast(automaton)))
@@ -231,10 +284,10 @@ def without_spans(text: Column, spans: Column) -> Column:
         lambda done: F.concat(done["kept"], piece(done["at"], F.octet_length(text))))
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """``docs`` with every passage that lies in a benchmark window cut out of the text; null texts stay null."""
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, coverage: float = COVERAGE) -> DataFrame:
+    """``docs`` with every benchmark window, and every changed copy of an item, cut out of the text; null texts stay null."""
     def cut(docs: DataFrame) -> DataFrame:
-        found = benchmark_matches(docs, benchmark, window, keep=docs.columns)
+        found = benchmark_matches(docs, benchmark, window, keep=docs.columns, coverage=coverage)
         clean = F.when(F.size("hit_spans") > 0, without_spans(F.col("text"), F.col("hit_spans"))).otherwise(F.col("text"))
         return found.select(*[clean.alias(c) if c == "text" else c for c in docs.columns])
 
