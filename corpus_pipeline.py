@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.llm.decontamination import without_benchmark
 from wardline.llm.near_duplicates import one_of_each
-from wardline.llm.packing import pack_texts
+from wardline.llm.packing import packed_tokens
 from wardline.llm.quality_classifier import good_documents, labelled_sample
 from wardline.llm.repeated_spans import without_repeats
 from wardline.llm.tables import read_corpus_table, read_documents
@@ -39,8 +39,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of all documents in training sequences."""
-    return pack_texts(docs)
+    """Place the tokens of all documents in training sequences, which the result holds."""
+    return packed_tokens(docs)
 
 
 STAGES = [

@@ -9,15 +9,17 @@ cut into pieces.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.tables import read_documents, tokenizer_file
-from wardline.llm.texts import share_package
-from wardline.llm.token_counts import token_counts
+from wardline.llm.texts import share_package, text_rows
+from wardline.llm.token_counts import prefix_counter, read_definition, token_counts
+from wardline.llm.words import Slice
 from wardline.session import materialize
 
 SIZES = (512, 1024, 2048, 4096, 8192)
@@ -95,6 +97,34 @@ def pack_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     return pack_documents(materialize(counts.select("doc_id", "n_tokens"), "token-lengths"))
 
 
+def _token_pieces(definition, longest: int) -> Callable[[Slice], tuple[np.ndarray, Sequence]]:
+    def cut(part: Slice) -> tuple[np.ndarray, Sequence]:
+        ids = prefix_counter(definition.value).token_ids(part)
+        places = [(text, k) for text, own in enumerate(ids) for k in range(-(-len(own) // longest))]
+        tokens = [ids[text][k * longest:(k + 1) * longest] for text, k in places]
+        return np.array([text for text, _ in places], np.int64), [
+            [k for _, k in places], [k * longest for _, k in places], [len(t) for t in tokens], tokens]
+
+    return cut
+
+
+def packed_tokens(docs: DataFrame, tokenizer: str | None = None, sizes: Sequence[int] = SIZES) -> DataFrame:
+    """The rows of ``pack_documents`` with ``tokens``, the piece's token ids, so that they hold the sequences themselves.
+
+    A sequence is the pieces of a bin by bin_offset, each followed by a separator.
+    """
+    definition = docs.sparkSession.sparkContext.broadcast(
+        read_definition(tokenizer or tokenizer_file("word_bpe_49k.json")))
+    pieces = text_rows(docs, "text", ["doc_id"], "piece int, first_token long, n_tokens long, tokens array<int>",
+                       _token_pieces(definition, max(sizes) - SEPARATOR))
+    # numbered once written, as documents may share an id
+    pieces = materialize(pieces.withColumn("_piece", F.monotonically_increasing_id()), "token-pieces")
+    placed = pack_documents(pieces.select(F.col("_piece").alias("doc_id"), "n_tokens"), sizes).select(
+        F.col("doc_id").alias("_piece"), "bin_id", "bin_offset", "bin_size")
+    return pieces.join(placed, "_piece").select(
+        "doc_id", "piece", "first_token", "n_tokens", "bin_id", "bin_offset", "bin_size", "tokens")
+
+
 def document_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training sequences of all documents."""
     return pack_texts(read_documents(spark, source_dir))

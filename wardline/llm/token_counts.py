@@ -64,6 +64,12 @@ class PrefixCounter:
                 out[i] = len(self._tokenizer.encode(text, add_special_tokens=False).ids)
         return out
 
+    def token_ids(self, part: Slice) -> list[list[int]]:
+        """The tokens of each text of a slice."""
+        data, ends = part.data.tobytes(), part.offsets.tolist()
+        texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
+        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
     def prefixes(self, part: Slice) -> tuple[Words, np.ndarray]:
         """The pieces of a slice, and how many tokens come before each piece's end within the slice."""
         mapped = SPACED[part.data]
