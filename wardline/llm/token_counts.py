@@ -64,6 +64,14 @@ class PrefixCounter:
                 out[i] = len(self._tokenizer.encode(text, add_special_tokens=False).ids)
         return out
 
+    def cut(self, piece: bytes, budget: int) -> int:
+        """Bytes up to the last token's end at which the start of a piece has at most ``budget`` tokens itself."""
+        text = piece.decode("utf-8", "replace")
+        for _, end in reversed(self._tokenizer.encode(text, add_special_tokens=False).offsets[:budget]):
+            if len(self._tokenizer.encode(text[:end], add_special_tokens=False).ids) <= budget:
+                return len(text[:end].encode())
+        return 0
+
     def token_ids(self, part: Slice) -> list[list[int]]:
         """The tokens of each text of a slice."""
         data, ends = part.data.tobytes(), part.offsets.tolist()
@@ -104,7 +112,8 @@ def read_definition(path: str) -> str:
 
 def _counts(definition, budget: int, store: bool) -> Callable[[Slice], Sequence]:
     def count(part: Slice) -> Sequence:
-        pieces, until = prefix_counter(definition.value).prefixes(part)
+        counter = prefix_counter(definition.value)
+        pieces, until = counter.prefixes(part)
         until = np.concatenate([[0], until])
         before = until[pieces.bounds[:-1]]
         tokens = until[pieces.bounds[1:]] - before
@@ -114,6 +123,11 @@ def _counts(definition, budget: int, store: bool) -> Callable[[Slice], Sequence]
         ends = np.concatenate([[0], pieces.end])
         size = np.diff(part.offsets)
         fits = np.where(tokens <= budget, size, np.where(last > pieces.bounds[:-1], ends[last] - part.offsets[:-1], 0))
+        for t in np.flatnonzero(tokens > budget).tolist():  # the budget ends in the next piece
+            start, end = int(pieces.start[last[t]]), int(pieces.end[last[t]])
+            more = counter.cut(part.data[start:end].tobytes(), int(before[t] + budget - until[last[t]]))
+            if more:
+                fits[t] = start + more - part.offsets[t]
         out = [size, tokens, tokens > budget, fits]
         if store:
             bounds = pa.array(pieces.bounds, pa.int32())
@@ -131,7 +145,7 @@ def token_counts(docs: DataFrame, tokenizer: str, budget: int, text: str = "text
 
     ``tokenizer`` is the path of a definition for the ``tokenizers`` library that drops white space and
     marks word ends.  Adds ``n_bytes``, ``n_tokens``, ``over_limit`` (more than ``budget`` tokens) and
-    ``bytes_within_limit`` (the longest prefix, ending with a piece, within the budget; all of a text that
+    ``bytes_within_limit`` (the longest prefix, ending with a token, within the budget; all of a text that
     fits).  ``store_prefixes`` also keeps the table itself: ``prefix_bytes``, the end of every piece, and
     ``prefix_tokens``, the tokens up to there.  A null text is empty: 0 bytes and tokens.  Repeated rows
     are counted one by one; other columns play no part.
