@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter
 
@@ -98,3 +99,25 @@ def host_and_path(url: str | None) -> tuple[str, str]:
     rest = url.split("://", 1)[1]
     host = re.split("[/?#]", rest, maxsplit=1)[0]
     return host.translate(LOWER), re.split("[?#]", rest[len(host):], maxsplit=1)[0]
+
+
+def ranked(docs: list[tuple[int | None, str | None]], items: list[tuple[object, str | None]], size: int) -> list[tuple]:
+    """(item, rank, doc_id, score) of the best documents, every document scored for every item."""
+    terms = [(i, Counter(ALPHANUMERIC.findall((t or "").translate(LOWER)))) for i, t in docs]
+    terms = [(i, c) for i, c in terms if c]
+    n, total = len(terms), sum(c.total() for _, c in terms)
+    holders = Counter(t for _, c in terms for t in c)
+    wanted: dict[object, set[str]] = {}
+    for item, text in items:
+        wanted.setdefault(item, set()).update(ALPHANUMERIC.findall((text or "").translate(LOWER)))
+    out = []
+    for item, own in wanted.items():
+        scores = []
+        for i, c in terms:
+            m = 50 + 50 * c.total() * n // total
+            score = sum(math.floor(1000 * math.log((2 * n + 2) / (2 * holders[t] + 1))) *
+                        (10 ** 9 * c[t] // (1000 * c[t] + 20 * m)) for t in own if t in c)
+            if score > 0:
+                scores.append((-score, i is not None, i))
+        out += [(item, rank, i, -score) for rank, (score, _, i) in enumerate(sorted(scores)[:size], 1)]
+    return out
