@@ -102,7 +102,7 @@ def with_next(docs: DataFrame, columns: list[str], group_rows: int = GROUP_ROWS)
     placed = rows.withColumn("place", F.explode(
         F.when(F.col("number") % group_rows == 0, F.array(own, guest)).otherwise(F.array(own))))
     following = Window.partitionBy("place.group").orderBy("place.at")
-    return placed.withColumn("next", F.lead(F.struct(*columns)).over(following)).filter("place.own").drop("place", "number")
+    return placed.withColumn("next", F.struct(*[F.lead(c).over(following).alias(c) for c in columns])).filter("place.own").drop("place", "number")
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
