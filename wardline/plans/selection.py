@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import codes
 from wardline.functions.draws import DEFAULT_SEED
-from wardline.operators import encounters, enrich, patients
+from wardline.operators import cities, encounters, enrich, patients
 from wardline.plans import sql_text as q
 from wardline.sources.lookups import city_lookup, registry_lookup
 from wardline.sources.tables import read_table
@@ -190,6 +190,13 @@ FROM organizations o LEFT JOIN place p ON upper(o.city) = p.city
 """
 
 
+def misspelled_city_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every city text of patients and organizations with the city of the authoritative table that it means."""
+    texts = read_table(spark, source_dir, "patients").select("city").unionByName(
+        read_table(spark, source_dir, "organizations").select("city"))
+    return cities.nearest_cities(texts, read_table(spark, source_dir, "city_county"))
+
+
 def payer_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payer category under both layout rules and plan code per inpatient row."""
     enc = encounters.of_class(read_table(spark, source_dir, "encounters")).select("src_order", "payer_id")
