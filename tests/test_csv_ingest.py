@@ -49,3 +49,23 @@ def test_csv_exports_to_pdd_record(spark):
     got = rows[0].asDict()
     for field, want in EXPECTED_PDD.items():
         assert got[field] == want, (field, got[field], want)
+
+
+def test_malformed_records_are_told_apart(spark, tmp_path):
+    """Made-up text: sound records with quoted marks and line breaks, and one record for each fault."""
+    from wardline.plans.ingest import LOADED, load_checked_export
+
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "a.csv").write_text(
+        "src_order,city,county\n"
+        '1,"Big ""Bay"",\nEast",Kern\n'
+        "2, Delano ,\n"
+        "3\n"
+        '4,"a, b",Kern,x\n'
+        'five,"a, ""b"", \nc",Kern\n', newline="")
+    bad = load_checked_export(spark, f"{tmp_path}/csv", "city_county", str(tmp_path))
+    assert {(r.src_order, r.fault, r.record) for r in bad.collect()} == {
+        (3, "short", "3"), (4, "long", '4,"a, b",Kern,x'), (None, "value", 'five,"a, ""b"", \nc",Kern')}
+    assert all(r.file.endswith("/a.csv") for r in bad.collect())
+    loaded = {tuple(r) for r in spark.read.parquet(f"{tmp_path}/{LOADED}").collect()}
+    assert loaded == {(1, 'Big "Bay",\nEast', "Kern"), (2, " Delano ", None)}

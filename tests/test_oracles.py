@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same, data_dir
-from wardline.plans import clinical, core, extracts, ingest, reports, review, rules, selection, stays
+from wardline.plans import clinical, core, extracts, ingest, refresh, reports, review, rules, selection, stays
 from wardline.streaming import encounters as streaming
 
 CASES = [
@@ -60,6 +60,7 @@ CASES = [
     (stays.comorbid_diagnoses, stays.COMORBID_DIAGNOSES_SQL),
     (review.discharge_validation, review.DISCHARGE_VALIDATION_SQL),
     (review.discharge_record_diff, review.DISCHARGE_RECORD_DIFF_SQL),
+    (refresh.yearly_refresh, refresh.YEARLY_REFRESH_SQL),
     (ingest.source_ingest, ingest.SOURCE_INGEST_SQL),
     (ingest.encounter_upsert, ingest.ENCOUNTER_UPSERT_SQL),
     (streaming.streaming_discharge_extract, streaming.STREAMING_DISCHARGE_EXTRACT_SQL),

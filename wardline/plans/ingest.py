@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardline.operators import encounters
-from wardline.session import work_dir
+from wardline.session import materialize, passing_work, work_dir
+from wardline.sources.csv_exports import read_checked_csv
 from wardline.sources.lookups import crosswalk_lookup, registry_lookup
 from wardline.sources.schemas import SCHEMAS, SOURCE_TABLES
 from wardline.sources.tables import read_table
@@ -62,6 +63,22 @@ SOURCE_INGEST_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS \"table\", count(*) AS rows FROM {t}" for t in SOURCE_TABLES)
 
 
+QUARANTINE, LOADED = "quarantine", "loaded"
+
+
+@passing_work()
+def load_checked_export(spark: SparkSession, csv_dir: str, table: str, out_dir: str) -> DataFrame:
+    """Load the CSV files of one export into a typed table and set its malformed records aside.
+
+    Writes ``loaded`` (the table's columns) and ``quarantine`` (also fault, file and the record's text; what could
+    be parsed of its fields is filled) below ``out_dir``, and returns the latter.  Each record is in one of both.
+    """
+    checked = materialize(read_checked_csv(spark, csv_dir, table), "checked-csv")  # so the text is parsed once
+    checked.filter("fault is null").select(*SCHEMAS[table].names).write.mode("errorifexists").parquet(f"{out_dir}/{LOADED}")
+    checked.filter("fault is not null").write.mode("errorifexists").parquet(f"{out_dir}/{QUARANTINE}")
+    return spark.read.parquet(f"{out_dir}/{QUARANTINE}")
+
+
 # --- current-state encounter table -------------------------------------------------
 
 VERSION_KEYS = "versions_seen"

@@ -53,6 +53,34 @@ def read_csv_export(spark: SparkSession, path: str, table: str, header: bool = T
     return number_rows(positioned, [F.col("_file_order")], "src_order").drop("_file_order")
 
 
+# A timestamp with its fraction, as complete exports carry it.
+FULL_TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"
+RECORD = "_record"
+
+
+def read_checked_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read CSV files that hold all columns of ``table``, and find the malformed records.
+
+    Adds ``fault``, ``file`` and ``record``.  A record with too few fields is ``short``, one with too many
+    ``long``, and one whose filled field doesn't fit its column's type has a ``value`` fault; ``record`` is then
+    its text as it stands in the file.  All three are null for sound records, whose values are unchanged, but
+    that empty text is null.  Values may hold line breaks, so a file is read by one task: large exports
+    should come as several files.
+    """
+    ensure_utc(spark)
+    columns = SCHEMAS[table]
+    rows = spark.read.schema(StructType([*columns, StructField(RECORD, StringType())])).options(
+        header="true", escape='"', multiLine="true", mode="PERMISSIVE", columnNameOfCorruptRecord=RECORD,
+        timestampFormat=FULL_TIMESTAMP_TEXT, dateFormat=DATE_TEXT).csv(path)
+    # a doubled quote ends one quoted part and begins the next, so what is left outside has only separators
+    separators = F.length(F.regexp_replace(F.regexp_replace(RECORD, '"[^"]*"', ""), "[^,]", ""))
+    fault = F.when(separators < len(columns) - 1, "short").when(separators > len(columns) - 1, "long").when(
+        F.col(RECORD).isNotNull(), "value")
+    return rows.select(*columns.names, fault.alias("fault"),
+                       F.when(F.col(RECORD).isNotNull(), F.col("_metadata.file_path")).alias("file"),
+                       F.col(RECORD).alias("record"))
+
+
 # Where the simulator writes each export, relative to its output folder.
 EXPORT_FILES = {
     "patients": "csv/patients.csv",
