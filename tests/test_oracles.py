@@ -37,6 +37,7 @@ CASES = [
     (rules.record_numbering, rules.RECORD_NUMBERING_SQL),
     (rules.patient_numbering, rules.PATIENT_NUMBERING_SQL),
     (rules.stage_row_counts, rules.STAGE_ROW_COUNTS_SQL),
+    (extracts.extract_run_report, extracts.EXTRACT_RUN_REPORT_SQL),
     (extracts.pdd_yearly_extract, extracts.PDD_YEARLY_EXTRACT_SQL),
     (extracts.inpatient_yearly_extract, extracts.INPATIENT_YEARLY_EXTRACT_SQL),
     (extracts.study_yearly_extract, extracts.STUDY_YEARLY_EXTRACT_SQL),

@@ -160,3 +160,14 @@ def test_records_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_stages_without_rows_are_reported(spark):
+    case = one_record_case()
+    for name, empty in (("encounters", True), ("claims", False), ("procedures", False)):
+        rows = case | ({t: [] for t in ("encounters", "claims", "procedures")} if empty else {name: []})
+        stages = records.StageCounts()
+        made = records.discharge_records(sources(spark, **rows), stages=stages)
+        assert stages.rows()["records"] == made.count() == (0 if empty else 1)
+        assert stages.rows()["diagnoses"] == (0 if empty or name == "claims" else 2)
+        assert stages.rows()["procedure_lists"] == (0 if empty or name == "procedures" else 1)

@@ -18,9 +18,9 @@ PDD_YEARS = "2015-2020"
 
 
 def pdd_records(src: Sources, options: records.ExtractOptions = records.ExtractOptions(),
-                long_names: bool = False) -> DataFrame:
+                long_names: bool = False, stages: records.StageCounts | None = None) -> DataFrame:
     """Discharge records in the 213-column PDD layout (short ids unless ``long_names``)."""
-    return layouts.conform(records.discharge_records(src, options), layouts.PDD_FIELDS,
+    return layouts.conform(records.discharge_records(src, options, stages=stages), layouts.PDD_FIELDS,
                            use_ids=not long_names)
 
 
@@ -66,6 +66,32 @@ def pdd_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None
                     single_file=single_file)
 
 
+@passing_work()
+def extract_run_report(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                       options: Options = None) -> DataFrame:
+    """Write the PDD extract and return how many rows passed each of its stages in that run."""
+    src, stages = Sources.load(spark, source_dir), records.StageCounts()
+    _written(spark, pdd_records(src, options or records.ExtractOptions(), stages=stages), "pdd", out_dir)
+    return spark.createDataFrame(list(stages.rows().items()), "stage string, rows long")
+
+
+EXTRACT_RUN_REPORT_SQL = f"""
+WITH {q.CROSSWALK}, {q.LANGUAGE_ROWS}, {q.GROUPS}, {q.RECORDS},
+known AS (SELECT encounter_id FROM encounters e JOIN patients p ON e.patient_id = p.patient_id WHERE e.{q.INPATIENT}),
+proc AS (SELECT encounter_id FROM procedures WHERE encounter_id IN (SELECT encounter_id FROM known)),
+dx AS (SELECT c.encounter_id, c.coverage_id FROM claims c JOIN cw ON c.diagnosis_code = cw.snomed_code AND cw.icd_code <> ''
+       WHERE c.coverage_id IS NOT NULL AND c.encounter_id IN (SELECT encounter_id FROM known))
+SELECT 'inpatient' AS stage, count(*) AS rows FROM encounters WHERE {q.INPATIENT}
+UNION ALL SELECT 'with_patient', count(*) FROM known
+UNION ALL SELECT 'with_language', count(*) FROM known k LEFT JOIN lang l ON l.encounter_id = k.encounter_id
+UNION ALL SELECT 'procedures', count(*) FROM proc
+UNION ALL SELECT 'procedure_lists', count(DISTINCT encounter_id) FROM proc
+UNION ALL SELECT 'diagnoses', count(*) FROM dx
+UNION ALL SELECT 'diagnosis_lists', count(*) FROM (SELECT DISTINCT encounter_id, coverage_id FROM dx)
+UNION ALL SELECT 'records', count(*) FROM rec
+"""
+
+
 @passing_work()
 def pdd_verbose_extract(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                         options: Options = None, single_file: bool = False) -> DataFrame:

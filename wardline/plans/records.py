@@ -21,12 +21,14 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardline.functions import codes, dates
 from wardline.functions.draws import DEFAULT_SEED, uniform_choice
 from wardline.operators import diagnoses, encounters, enrich, layouts, numbering, patients, procedures
+from wardline.session import materialize
 from wardline.sources.lookups import city_lookup, crosswalk_lookup, registry_lookup
 from wardline.sources.tables import Sources
 
@@ -117,7 +119,10 @@ def patient_numbers(enc: DataFrame, pats: DataFrame) -> DataFrame:
     patient has one SSN, so the count is taken over patients, before any record is built.
     """
     present = enc.select("patient_id").distinct()
-    found = pats.select("patient_id", "src_order", "ssn").join(present, "patient_id", "left_semi")
+    return _numbered(pats.select("patient_id", "src_order", "ssn").join(present, "patient_id", "left_semi"))
+
+
+def _numbered(found: DataFrame) -> DataFrame:
     numbered = numbering.number_rows(found, [F.col("src_order").asc_nulls_first()], "_n")
     counted = numbering.running_distinct_count(numbered, codes.ssn_key(F.col("ssn")), "_n", "_distinct")
     return counted.select("patient_id", (F.lit(PATIENT_NUMBER_BASE) + F.col("_distinct")).alias("pat_id"))
@@ -192,57 +197,89 @@ def coverage_codes(pay_cat: Column, coverage_type: Column, has_coverage: Column,
     return [pay_type.alias("pay_type"), pay_plan.alias("pay_plan")]
 
 
+class StageCounts:
+    """Rows that pass each stage of an extract, counted by the run that writes it.
+
+    Should Spark have to repeat tasks of a stage whose results were lost with an executor, it may count their
+    rows again; ``records`` and the rows that are written between stages are safe from that.
+    """
+
+    def __init__(self) -> None:
+        self._stages: dict[str, tuple[Observation, DataFrame]] = {}
+
+    def watch(self, rows: DataFrame, stage: str) -> DataFrame:
+        """``rows``, counted as ``stage`` when they are first computed."""
+        self._stages[stage] = Observation(), rows
+        return rows.observe(self._stages[stage][0], F.count(F.lit(1)).alias("rows"))
+
+    def rows(self) -> dict[str, int]:
+        """Stage -> rows, in the order of the stages; to be called once the extract is written."""
+        return {stage: self._count(*watched) for stage, watched in self._stages.items()}
+
+    @staticmethod
+    def _count(seen: Observation, rows: DataFrame) -> int:
+        try:
+            return seen.get["rows"]
+        except Py4JJavaError:  # a join with an empty table: Spark dropped the stage from its plan, and the count with it
+            return rows.count()
+
+
+def selection(src: Sources, options: ExtractOptions, fields: Sequence[layouts.Field], stages: StageCounts) -> DataFrame:
+    """Selected encounter rows with their patient, one for each language row, written once for all later steps."""
+    rows = stages.watch(selected_encounters(src, options).select(
+        "src_order", "encounter_id", "patient_id", "organization_id", "payer_id", "start_ts", "stop_ts", "total_cost",
+        "reason_code"), "inpatient")
+    people = patients.demographics(selected_patients(src, options))
+    needed = ("patient_id", "patient_order", "birth_date", "ssn")
+    people = people.select(*[c for c in people.columns if c in needed or layouts.uses(fields, c)])
+    base = stages.watch(rows.join(people, "patient_id"), "with_patient")
+    spoken = enrich.with_languages(base, enrich.language_rows(src.observations))
+    return materialize(stages.watch(spoken, "with_language"), "selected-encounters")
+
+
 def discharge_records(src: Sources, options: ExtractOptions = ExtractOptions(),
-                      fields: Sequence[layouts.Field] = layouts.PDD_FIELDS) -> DataFrame:
+                      fields: Sequence[layouts.Field] = layouts.PDD_FIELDS, stages: StageCounts | None = None) -> DataFrame:
     """Numbered discharge records with every column that ``fields`` are filled from.
 
     Patients are numbered, and procedure and diagnosis lists kept beyond their slots, only for layouts that
     report them.  Claims and procedures of encounters that are not selected go before anything is grouped.
+    A procedure's day counts from the admission of its encounter's first selected row.
     """
-    seed = options.seed
+    seed, stages = options.seed, stages or StageCounts()
     crosswalk = crosswalk_lookup(src.code_crosswalk)
     facilities = enrich.facility_table(src.organizations, registry_lookup(src.hospital_registry),
                                        city_lookup(src.city_county))
 
-    rows = selected_encounters(src, options)
-    chosen = selected_patients(src, options)
-    if options.cohort is not None or options.population is not None:
-        rows = rows.join(chosen.select("patient_id"), "patient_id", "left_semi")
-    encounter_ids = rows.select("encounter_id")
-
-    enc = rows.select("src_order", "encounter_id", "patient_id", "organization_id", "payer_id",
-                      "start_ts", "stop_ts", "total_cost", "reason_code")
-    enc = enrich.with_facility(enc, facilities)
-    enc = enrich.with_payer(enc, src.payers)
-    enc = diagnoses.with_reason_icd(enc, crosswalk)
-
-    pats = patients.demographics(chosen)
+    base = selected = selection(src, options, fields, stages)
+    encounter_ids = selected.select("encounter_id")
+    base = enrich.with_facility(base, facilities)
+    base = enrich.with_payer(base, src.payers)
+    base = diagnoses.with_reason_icd(base, crosswalk)
     if layouts.uses(fields, "pat_id"):
-        pats = pats.join(patient_numbers(rows, chosen), "patient_id")
-    base = enc.join(pats, "patient_id")
-    base = enrich.with_languages(base, enrich.language_rows(src.observations))
+        people = selected.select("patient_id", F.col("patient_order").alias("src_order"), "ssn").distinct()
+        base = base.join(_numbered(people), "patient_id")
 
-    mapped = diagnoses.mapped_claim_lines(src.claims.join(encounter_ids, "encounter_id", "left_semi"), crosswalk)
-    if layouts.uses(fields, "all_diagnoses"):
-        groups = diagnoses.diagnosis_whole_lists(mapped).withColumnRenamed("diagnoses", "all_diagnoses").withColumn(
-            "diagnoses", F.slice("all_diagnoses", 1, diagnoses.DIAGNOSIS_SLOTS))
-    else:
-        groups = diagnoses.diagnosis_slot_lists(mapped)
-    fanned = groups.join(coverage_rows(src), "coverage_id", "left")
-    base = base.join(fanned, "encounter_id", "left")
-
-    admitted = procedures.admissions(encounters.of_class(src.encounters, options.encounter_class).join(
-        encounter_ids, "encounter_id", "left_semi"))
-    dated = procedures.dated_procedures(src.procedures, admitted)
+    dated = materialize(stages.watch(procedures.dated_procedures(src.procedures, procedures.admissions(selected)),
+                                     "procedures"), "dated-procedures")
     recoded = dated.withColumn("code", procedures.recode_devices(F.col("code"), seed, F.col("proc_order")))
     if layouts.uses(fields, "all_procedures"):
         lists = procedures.procedure_whole_lists(recoded).withColumnRenamed("procedures", "all_procedures").withColumn(
             "procedures", F.slice("all_procedures", 1, procedures.PROCEDURE_SLOTS))
     else:
         lists = procedures.procedure_slot_lists(recoded)
-    base = base.join(lists, "encounter_id", "left")
+    base = base.join(stages.watch(lists, "procedure_lists"), "encounter_id", "left")
     base = base.join(procedures.delivery_drgs(dated), "encounter_id", "left")
 
+    mapped = stages.watch(diagnoses.coverage_groups(diagnoses.mapped_claim_lines(
+        src.claims.join(encounter_ids, "encounter_id", "left_semi"), crosswalk)), "diagnoses")
+    if layouts.uses(fields, "all_diagnoses"):
+        groups = diagnoses.diagnosis_whole_lists(mapped).withColumnRenamed("diagnoses", "all_diagnoses").withColumn(
+            "diagnoses", F.slice("all_diagnoses", 1, diagnoses.DIAGNOSIS_SLOTS))
+    else:
+        groups = diagnoses.diagnosis_slot_lists(mapped)
+    fanned = stages.watch(groups, "diagnosis_lists").join(coverage_rows(src), "coverage_id", "left")
+    base = base.join(fanned, "encounter_id", "left")
+
     first_dx = F.get(F.col("diagnoses"), 0)
     derived = base.select(
         "*",
@@ -258,9 +295,10 @@ def discharge_records(src: Sources, options: ExtractOptions = ExtractOptions(),
         *_draws(seed, F.col("src_order")),
     )
     derived = enrich.with_language_codes(derived, seed)
-    # numbering writes its rows, so columns that no field needs go first
-    return number_records(derived.select(
-        *[c for c in derived.columns if c in (*RECORD_ORDER, YEAR) or layouts.uses(fields, c)]))
+    # columns that no field needs go before the records are written; sorting them samples what it sorts, so
+    # without this write every join above would run twice
+    joined = derived.select(*[c for c in derived.columns if c in (*RECORD_ORDER, YEAR) or layouts.uses(fields, c)])
+    return number_records(materialize(stages.watch(joined, "records"), "unsorted-records"))
 
 
 def study_cohort(src: Sources, as_of: dt.date) -> DataFrame:
