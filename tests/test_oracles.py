@@ -59,6 +59,7 @@ CASES = [
     (stays.coverage_at_admission, stays.COVERAGE_AT_ADMISSION_SQL),
     (stays.expected_stay_by_facility, stays.EXPECTED_STAY_BY_FACILITY_SQL),
     (stays.comorbid_diagnoses, stays.COMORBID_DIAGNOSES_SQL),
+    (stays.readmission_curve, stays.READMISSION_CURVE_SQL),
     (review.discharge_validation, review.DISCHARGE_VALIDATION_SQL),
     (review.discharge_record_diff, review.DISCHARGE_RECORD_DIFF_SQL),
     (refresh.yearly_refresh, refresh.YEARLY_REFRESH_SQL),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,27 +143,28 @@ def larc_study_extract(spark: SparkSession, source_dir: str, out_dir: str | None
     return _written(spark, pdd_records(src, study_options(src)), "larc-study", out_dir)
 
 
-def _split_by_year(spark: SparkSession, laid_out: DataFrame, year_col: str, order: str, root: str,
-                   helpers: tuple[str, ...] = (), as_text: bool = False) -> DataFrame:
+def _split_by_year(spark: SparkSession, recs: DataFrame, lay_out: Callable[..., DataFrame], root: str,
+                   as_text: bool = False) -> DataFrame:
     """Write the full extract, one folder per year and the records per year; return the latter.
 
-    ``helpers`` are columns carried only to split the rows; they are not written to the extract.  The numbered
-    records are already stored, so each of the three writes only lays them out again.
+    ``recs`` are numbered records and ``lay_out(recs, keep=columns)`` gives them their output columns.  Records are
+    dealt to tasks by year before they are laid out, so that the shuffle moves them in their compact form.
     """
-    if as_text:
-        files.write_fixed_width(laid_out.drop(*helpers), f"{root}/full")
-    else:
-        files.write_csv(laid_out.drop(*helpers), f"{root}/full")
-    files.write_by_year(laid_out, f"{root}/by_year", year_col, as_text=as_text, drop=helpers, order=order)
-    laid_out.groupBy(F.col(year_col).cast("int").alias("dsch_yr")).agg(
+    write = files.write_fixed_width if as_text else files.write_csv
+    write(lay_out(recs), f"{root}/full")
+    year = F.col(records.YEAR).alias(files.YEAR_PARTITION)
+    dealt = recs.select("*", year).repartitionByRange(files.YEAR_PARTITION, "counter").sortWithinPartitions(
+        files.YEAR_PARTITION, "counter")
+    files.write_by_year(lay_out(dealt, keep=(files.YEAR_PARTITION,)), f"{root}/by_year", as_text=as_text)
+    recs.groupBy(F.col(records.YEAR).cast("int").alias("dsch_yr")).agg(
         F.count(F.lit(1)).alias("records")).write.mode("errorifexists").parquet(f"{root}/counts")
     return spark.read.parquet(f"{root}/counts")
 
 
 def _pdd_by_year(spark: SparkSession, src: Sources, options: records.ExtractOptions, root: str,
                  long_names: bool = False) -> DataFrame:
-    year, order = ("Discharge Year", "Counter") if long_names else ("dsch_yr", "counter")
-    return _split_by_year(spark, pdd_records(src, options, long_names=long_names), year, order, root)
+    lay_out = partial(layouts.conform, fields=layouts.PDD_FIELDS, use_ids=not long_names)
+    return _split_by_year(spark, records.discharge_records(src, options), lay_out, root)
 
 
 @passing_work()
@@ -200,10 +203,8 @@ def inpatient_yearly_extract(spark: SparkSession, source_dir: str, out_dir: str
         raise ValueError("the verbose layout has no fixed widths")
     fields = layouts.INPATIENT_VERBOSE_FIELDS if verbose else layouts.INPATIENT_FIELDS
     recs = records.discharge_records(Sources.load(spark, source_dir), options or records.ExtractOptions(), fields)
-    lay_out = layouts.fixed_width_lines if fixed_width else layouts.conform
-    helpers = (records.YEAR, "counter")
-    return _split_by_year(spark, lay_out(recs, fields, keep=helpers), *helpers,
-                          out_dir or work_dir(spark, "inpatient-yearly"), helpers=helpers, as_text=fixed_width)
+    lay_out = partial(layouts.fixed_width_lines if fixed_width else layouts.conform, fields=fields)
+    return _split_by_year(spark, recs, lay_out, out_dir or work_dir(spark, "inpatient-yearly"), as_text=fixed_width)
 
 
 _YEARLY_RECORDS = f"""

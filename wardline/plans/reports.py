@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.functions import codes, dates
-from wardline.operators import encounters, enrich, linkage, patients, profiling
+from wardline.operators import disclosure, encounters, enrich, linkage, patients, profiling
 from wardline.plans import sql_text as q
 from wardline.sources.lookups import crosswalk_lookup, registry_lookup
 from wardline.sources.schemas import SCHEMAS, SOURCE_TABLES
@@ -367,3 +367,18 @@ SELECT organization_id, count(*) AS discharges, count(*) FILTER (WHERE again) AS
   count(*) FILTER (WHERE again) / count(*) AS rate
 FROM d GROUP BY organization_id
 """
+
+
+def publishable_discharge_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current discharges by sex, race and ethnicity with all totals, hidden where a small group would be known."""
+    people = read_table(spark, source_dir, "patients").select(
+        "patient_id", codes.sex_code(F.col("sex")).alias("sex"), codes.race_code(F.col("race")).alias("race1"),
+        codes.ethnicity_code(F.col("ethnicity")).alias("ethncty"))
+    columns = ["sex", "race1", "ethncty"]
+    counted = current_inpatient(spark, source_dir, "patient_id").join(people, "patient_id").cube(*columns).agg(
+        F.count(F.lit(1)).alias("discharges")).filter("discharges > 0").fillna(disclosure.TOTAL, columns)
+    # a row for each combination of codes, some hundred at most
+    counts = {(r.sex, r.race1, r.ethncty): r.discharges for r in counted.collect()}
+    hidden = disclosure.hidden_groups(counts)
+    return spark.createDataFrame([(*group, None if group in hidden else n) for group, n in counts.items()],
+                                 "sex string, race1 string, ethncty string, discharges long")

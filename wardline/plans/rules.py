@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions import dates
+from wardline.functions import codes, dates
 from wardline.functions.draws import DEFAULT_SEED
 from wardline.operators import encounters, enrich
+from wardline.operators.donors import draw_donors
 from wardline.operators.layouts import PDD_FIELDS, conform
 from wardline.plans import records
 from wardline.plans import sql_text as q
@@ -41,6 +42,19 @@ def language_imputation(spark: SparkSession, source_dir: str, seed: int = DEFAUL
     return enrich.with_language_codes(rows, seed).select("src_order", "obs_order", "pls_wrtin", "pls_abbr")
 
 
+def language_donors(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """For each inpatient row without a stated language, that of a random patient of like county, ethnicity and race."""
+    details = ["county", "ethnicity", "race"]
+    people = read_table(spark, source_dir, "patients").select("patient_id", *details)
+    stated = read_table(spark, source_dir, "observations").filter(
+        (F.col("description") == codes.LANGUAGE_OBSERVATION) & (F.col("value") != "")).select(
+        F.col("src_order").alias("donor_order"), "encounter_id", "patient_id", F.col("value").alias("language"))
+    donors = stated.join(people, "patient_id")
+    missing = _inpatient(spark, source_dir).select("src_order", "encounter_id", "patient_id").join(people, "patient_id").join(
+        donors.select("encounter_id"), "encounter_id", "left_anti")
+    return draw_donors(missing, donors, details, "src_order", "donor_order", "language", seed)
+
+
 def admission_discharge_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Admission and discharge date texts and calendar parts per inpatient row."""
     enc = _inpatient(spark, source_dir)

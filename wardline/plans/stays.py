@@ -7,11 +7,13 @@ of all stays costs no task more than that.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.functions import dates
 from wardline.operators import diagnoses
+from wardline.operators.lists import whole_lists
 from wardline.plans import sql_text as q
 from wardline.plans.reports import current_inpatient
 from wardline.session import materialize
@@ -20,6 +22,8 @@ from wardline.sources.tables import read_table
 
 # Width in years of the age bands that stays are compared within.
 AGE_BAND_YEARS = 10
+# A sequence of procedures is common if this share of all stays has it, and this many stays.
+COMMON_PERCENT, COMMON_STAYS = 2, 5
 
 
 def _with_dates(stays: DataFrame) -> DataFrame:
@@ -182,7 +186,7 @@ def comorbid_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
         "code_a", F.explode(later).alias("code_b"), "n").groupBy("code_a", "code_b").agg(F.sum("n").alias("together"))
     total = code_sets.agg(F.sum("n")).scalar()
     return pairs.join(with_code.toDF("code_a", "a"), "code_a").join(with_code.toDF("code_b", "b"), "code_b").select(
-        "code_a", "code_b", "together", (F.col("together") * total / (F.col("a") * F.col("b"))).alias("lift"))
+        "code_a", "code_b", "together", (F.col("together").cast("double") * total / (F.col("a").cast("double") * F.col("b"))).alias("lift"))
 
 
 COMORBID_DIAGNOSES_SQL = f"""
@@ -197,3 +201,68 @@ SELECT code_a, code_b, together,
   together * (SELECT count(DISTINCT encounter_id) FROM d) / (a.n * b.n) AS lift
 FROM p JOIN k a ON a.code = code_a JOIN k b ON b.code = code_b
 """
+
+
+def readmission_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of inpatients not yet readmitted by days since discharge (Kaplan-Meier).
+
+    A discharge is followed until the patient's next stay begins on a later date.  Follow-up ends without a
+    readmission at death or with the last day of the export, so recent discharges count only for the days that
+    they could be observed.  A patient's stays are first reduced to distinct dates.
+    """
+    known = read_table(spark, source_dir, "patients").select("patient_id", "death_date")
+    stays = current_inpatient(spark, source_dir, "patient_id", "start_ts", "stop_ts").join(known, "patient_id").select(
+        "patient_id", "death_date", dates.utc_date(F.col("start_ts")).alias("start"), dates.utc_date(F.col("stop_ts")).alias("stop"))
+    stays = materialize(stays, "followed-stays")
+    last_day = read_table(spark, source_dir, "encounters").agg(F.max(dates.utc_date(F.col("start_ts")))).scalar()
+    starts = stays.groupBy("patient_id", "start").agg(F.count(F.lit(1)).alias("stays")).groupBy("patient_id").agg(
+        F.collect_list(F.struct("start", "stays")).alias("starts"))
+    # a stay that ends before it begins must not count as its own readmission
+    discharged = stays.filter("stop is not null").groupBy(
+        "patient_id", "death_date", "stop", F.when(F.col("start") > F.col("stop"), F.col("start")).alias("own")).agg(
+        F.count(F.lit(1)).alias("n"))
+    later = F.filter("starts", lambda s: (s["start"] > F.col("stop")) & ((s["stays"] > 1) | ~s["start"].eqNullSafe(F.col("own"))))
+    followed = discharged.join(starts, "patient_id").withColumns({
+        "back": F.array_min(F.transform(later, lambda s: s["start"])), "end": F.least("death_date", last_day)})
+    readmitted = F.col("back").isNotNull() & (F.col("back") <= F.col("end"))
+    per_day = followed.select(F.datediff(F.when(readmitted, F.col("back")).otherwise(F.col("end")), F.col("stop")).alias("day"),
+                              F.when(readmitted, F.col("n")).otherwise(0).alias("back"), "n").filter("day >= 1").groupBy("day").agg(
+        F.sum("n").alias("n"), F.sum("back").alias("readmitted"))
+    # windows over days of follow-up, not over stays
+    longer = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0)
+    until = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return per_day.withColumn("at_risk", F.sum("n").over(longer)).filter("readmitted > 0").select(
+        "day", "at_risk", "readmitted", F.product(1 - F.col("readmitted") / F.col("at_risk")).over(until).alias("not_readmitted"))
+
+
+READMISSION_CURVE_SQL = f"""
+WITH {q.CURRENT},
+s AS (SELECT c.encounter_id, c.patient_id, p.death_date, {q.utc_date('c.start_ts')} AS a, {q.utc_date('c.stop_ts')} AS b
+      FROM cur c JOIN patients p ON c.patient_id = p.patient_id WHERE c.{q.INPATIENT}),
+f AS (SELECT s.b, s.encounter_id, least(s.death_date, (SELECT max({q.utc_date('start_ts')}) FROM encounters)) AS stop,
+        min(o.a) AS back
+      FROM s LEFT JOIN s o ON o.patient_id = s.patient_id AND o.encounter_id <> s.encounter_id AND o.a > s.b
+      WHERE s.b IS NOT NULL GROUP BY ALL),
+d AS (SELECT CAST(date_diff('day', b, CASE WHEN back <= stop THEN back ELSE stop END) AS INTEGER) AS day,
+        coalesce(back <= stop, false) AS readmitted FROM f),
+k AS (SELECT day, (SELECT count(*) FROM d r WHERE r.day >= d.day) AS at_risk, count(*) AS readmitted
+      FROM d WHERE day >= 1 AND readmitted GROUP BY 1)
+SELECT day, at_risk, readmitted, product(1 - readmitted / at_risk) OVER (ORDER BY day) AS not_readmitted FROM k
+"""
+
+
+def procedure_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sequences of two or more procedures that many inpatient stays have in this order, with the number of stays."""
+    stays = current_inpatient(spark, source_dir).select("encounter_id")
+    coded = read_table(spark, source_dir, "procedures").select("encounter_id", "src_order", "code").filter("code is not null")
+    lists = materialize(whole_lists(coded.join(stays, "encounter_id", "left_semi"), ["encounter_id"], "src_order",
+                                    [F.col("code")], "codes").select(F.transform("codes", lambda c: F.array(c["code"])).alias("sequence")),
+                        "procedure-sequences")
+    total = lists.count()
+    needed = max(COMMON_STAYS, -(-total * COMMON_PERCENT // 100))
+    if total < needed:
+        return spark.createDataFrame([], "sequence array<string>, stays long")
+    # half a stay less than needed, so that rounding can't ask for one more
+    miner = PrefixSpan(minSupport=(needed - 0.5) / total, maxPatternLength=2**31 - 1, sequenceCol="sequence")
+    found = miner.findFrequentSequentialPatterns(lists)
+    return found.filter(F.size("sequence") > 1).select(F.flatten("sequence").alias("sequence"), F.col("freq").alias("stays"))

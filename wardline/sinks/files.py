@@ -43,24 +43,17 @@ def write_fixed_width(lines: DataFrame, path: str, single_file: bool = False,
     return path
 
 
-def write_by_year(df: DataFrame, path: str, year: str, as_text: bool = False,
-                  mode: str = "errorifexists", drop: tuple[str, ...] = (), order: str | None = None) -> str:
-    """One folder per value of ``year`` (``discharge_year=YYYY``); empty years get none.
+def write_by_year(df: DataFrame, path: str, year: str = YEAR_PARTITION, as_text: bool = False,
+                  mode: str = "errorifexists") -> str:
+    """One folder per value of ``year`` (``discharge_year=YYYY``); years without rows get none.
 
-    The partition column is a copy of ``year``, so the year column itself
-    remains in every file.  With ``as_text`` the frame holds fixed-width
-    lines in ``value`` plus the ``year`` column.  ``drop`` names helper
-    columns that are not written.  With ``order``, a column that numbers the
-    rows, tasks take rows of one year in that order (a large year gets several),
-    so they don't each write a file for every year.
+    The folders are named by a copy of ``year``, so a year column of the layout stays in every file.  With
+    ``as_text`` the frame holds fixed-width lines in ``value``.  Rows should come dealt to tasks by year, or each
+    task writes a file for every year.
     """
-    split = df.withColumn(YEAR_PARTITION, F.col(year))
-    if order:
-        split = split.repartitionByRange(YEAR_PARTITION, order).sortWithinPartitions(YEAR_PARTITION, order)
-    split = split.drop(*drop)
+    out = df.withColumn(YEAR_PARTITION, F.col(year)).write.mode(mode).partitionBy(YEAR_PARTITION)
     if as_text:
-        split = split.select("value", YEAR_PARTITION)
-        split.write.mode(mode).partitionBy(YEAR_PARTITION).text(path)
+        out.text(path)
     else:
-        split.write.mode(mode).partitionBy(YEAR_PARTITION).options(**CSV_OPTIONS).csv(path)
+        out.options(**CSV_OPTIONS).csv(path)
     return path
