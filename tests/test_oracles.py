@@ -4,6 +4,7 @@ import pytest
 
 from tests.compare import assert_same, data_dir
 from wardline.plans import clinical, core, extracts, ingest, refresh, reports, review, rules, selection, stays
+from wardline.streaming import claims
 from wardline.streaming import encounters as streaming
 
 CASES = [
@@ -65,6 +66,7 @@ CASES = [
     (refresh.yearly_refresh, refresh.YEARLY_REFRESH_SQL),
     (ingest.source_ingest, ingest.SOURCE_INGEST_SQL),
     (ingest.encounter_upsert, ingest.ENCOUNTER_UPSERT_SQL),
+    (claims.claims_matching_stream, claims.CLAIMS_MATCHING_STREAM_SQL),
     (streaming.streaming_discharge_extract, streaming.STREAMING_DISCHARGE_EXTRACT_SQL),
     (streaming.streaming_daily_discharges, streaming.STREAMING_DAILY_DISCHARGES_SQL),
 ]

@@ -73,9 +73,7 @@ def run_encounter_stream(spark: SparkSession, source: str, state: str, checkpoin
     is kept of each encounter, and must stay the same for a checkpoint.
     """
     ensure_utc(spark)
-    for key, value in STATE_STORE_CONF.items():
-        if not spark.conf.get(key, None):
-            spark.conf.set(key, value)
+    use_durable_state(spark)
     reader = spark.readStream.schema(SCHEMAS["encounters"]).option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -85,10 +83,7 @@ def run_encounter_stream(spark: SparkSession, source: str, state: str, checkpoin
     latest = encounters.current_versions(rows)
 
     def append_changes(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{state}/{CHANGES}/{BATCH}={batch_id}"
-        if _has_complete_attempt(batch.sparkSession, folder):
-            return
-        batch.write.mode("errorifexists").parquet(f"{folder}/{ATTEMPT}={uuid.uuid4().hex[:12]}")
+        append_batch(batch, f"{state}/{CHANGES}/{BATCH}={batch_id}")
 
     query = (latest.writeStream.outputMode("update").foreachBatch(append_changes)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -152,14 +147,30 @@ def daily_discharges(current: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("discharges"))
 
 
+def export_files(spark: SparkSession, source_dir: str, table: str) -> tuple[str, str]:
+    """Folder and name pattern of the files of one export: one file, or a folder of part files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{table}.parquet")
+    folder = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
+    return (path.toString(), "*.parquet") if folder else (source_dir, f"{table}*.parquet")
+
+
+def use_durable_state(spark: SparkSession) -> None:
+    """Keep the state of streams in STATE_STORE_CONF's store, unless the session chose one."""
+    for key, value in STATE_STORE_CONF.items():
+        if not spark.conf.get(key, None):
+            spark.conf.set(key, value)
+
+
+def append_batch(batch: DataFrame, folder: str, *partitions: str) -> None:
+    """Write a micro-batch once: a replay of one that was written whole writes nothing."""
+    if not _has_complete_attempt(batch.sparkSession, folder):
+        batch.write.mode("errorifexists").partitionBy(*partitions).parquet(f"{folder}/{ATTEMPT}={uuid.uuid4().hex[:12]}")
+
+
 def _streamed_state(spark: SparkSession, source_dir: str, state_dir: str | None, columns: Sequence[str]) -> DataFrame:
-    """Stream the folder's encounter export (one file, or a folder of part files) into the state below ``state_dir``."""
+    """Stream the folder's encounter export into the state below ``state_dir``."""
     root = state_dir or work_dir(spark, "encounter-stream")
-    table = f"{source_dir.rstrip('/')}/encounters.parquet"
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    folder = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
-    source, glob = (table, "*.parquet") if folder else (source_dir, "encounters*.parquet")
+    source, glob = export_files(spark, source_dir, "encounters")
     run_encounter_stream(spark, source, f"{root}/state", f"{root}/checkpoint", glob=glob, columns=columns)
     return compact_changes(spark, f"{root}/state")
 
