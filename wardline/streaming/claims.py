@@ -22,6 +22,8 @@ MATCH_DAYS = 60
 MATCHES = "matches"
 # What a stored row is about: an encounter with or without a line, or a line alone.
 ABOUT, ENCOUNTER, LINE = "about", "encounter", "line"
+# One store for each partition of the join's state instead of four; a stream goes on with the format it began with.
+STATE_FORMAT = ("spark.sql.streaming.join.stateFormatVersion", "3")
 _RESULT = "src_order long, claim_order long, encounter_id string, diagnosis_code string, present_on_admission string"
 
 
@@ -41,6 +43,7 @@ def run_matching_stream(spark: SparkSession, source_dir: str, state_dir: str, fi
     """
     ensure_utc(spark)
     use_durable_state(spark)
+    spark.conf.set(*STATE_FORMAT)
 
     def stream(table: str) -> DataFrame:
         source, glob = export_files(spark, source_dir, table)
