@@ -152,13 +152,17 @@ FROM encounters e LEFT JOIN cw ON e.reason_code = cw.snomed_code WHERE e.{q.INPA
 """
 
 
+def _inpatient_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mapped claim lines of inpatient encounters: the others go before anything is grouped."""
+    return _mapped(spark, source_dir).join(_inpatient(spark, source_dir).select("encounter_id"), "encounter_id", "left_semi")
+
+
 def diagnosis_slots(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per inpatient row and diagnosis group: principal and 24 further diagnoses."""
     crosswalk = crosswalk_lookup(read_table(spark, source_dir, "code_crosswalk"))
     enc = diagnoses.with_reason_icd(_inpatient(spark, source_dir).select(
         "src_order", "encounter_id", "reason_code"), crosswalk)
-    groups = diagnoses.diagnosis_slot_lists(
-        diagnoses.mapped_claim_lines(read_table(spark, source_dir, "claims"), crosswalk))
+    groups = diagnoses.diagnosis_slot_lists(_inpatient_lines(spark, source_dir))
     covs = read_table(spark, source_dir, "coverages").groupBy("coverage_id").agg(
         F.first("coverage_type").alias("coverage_type"), F.lit(True).alias("has_coverage"))
     rows = enc.join(groups, "encounter_id", "left").join(covs, "coverage_id", "left")
@@ -203,7 +207,7 @@ WHERE e.{q.INPATIENT}
 def verbose_code_lists(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole procedure and diagnosis lists of every inpatient row and group, as ';'-joined text."""
     enc = _inpatient(spark, source_dir).select("src_order", "encounter_id")
-    dx = diagnoses.diagnosis_whole_lists(_mapped(spark, source_dir))
+    dx = diagnoses.diagnosis_whole_lists(_inpatient_lines(spark, source_dir))
     px = procedures.procedure_whole_lists(_dated_procedures(spark, source_dir))
 
     def joined(array: str, part: str):
@@ -252,7 +256,7 @@ def coverage_plan_overrides(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payer category, type of coverage and plan code per inpatient row and claim coverage."""
     enc = with_payer(_inpatient(spark, source_dir).select("src_order", "encounter_id", "payer_id"),
                      read_table(spark, source_dir, "payers"))
-    groups = diagnoses.coverage_groups(_mapped(spark, source_dir)).select(
+    groups = diagnoses.coverage_groups(_inpatient_lines(spark, source_dir)).select(
         "encounter_id", "coverage_id").distinct()
     covs = read_table(spark, source_dir, "coverages").groupBy("coverage_id").agg(
         F.first("coverage_type").alias("coverage_type"), F.lit(True).alias("has_coverage"))

@@ -99,7 +99,8 @@ def record_grain(src: Sources, options: ExtractOptions, groups: DataFrame | None
     base = enc.join(pats, "patient_id")
     base = enrich.with_languages(base, enrich.language_rows(src.observations))
     if groups is None:
-        groups = diagnoses.coverage_groups(mapped_claims(src)).select(
+        selected = mapped_claims(src).join(enc.select("encounter_id"), "encounter_id", "left_semi")
+        groups = diagnoses.coverage_groups(selected).select(
             "encounter_id", "coverage_id").distinct()
     fanned = groups.join(coverage_rows(src), "coverage_id", "left")
     return base.join(fanned, "encounter_id", "left")
