@@ -1,8 +1,10 @@
 """Sketch-based reports against exact answers on the test tables."""
 
 import duckdb
+from pyspark.sql import functions as F
 
 from tests.compare import data_dir, duck
+from wardline.operators import patients
 from wardline.plans import reports
 
 
@@ -51,3 +53,12 @@ def test_sample_is_reproducible_and_sized(spark):
     everyone = {r[0] for r in duckdb.sql(f"SELECT patient_id FROM '{src}/patients.parquet'").fetchall()}
     assert one == two and len(one) == 100 and one <= everyone and one != other
     assert len({r.patient_id for r in selection.cohort_sample(spark, src, 10 ** 6, 11).collect()}) == len(everyone)
+
+
+def test_sample_takes_the_lowest_ranks(spark):
+    """The sample is the same as from ranking every patient, for any size."""
+    people = spark.range(3000).select(F.concat(F.lit("p"), F.col("id")).alias("patient_id"))
+    ranked = [r.patient_id for r in people.orderBy(F.xxhash64(F.lit(5), "patient_id"), "patient_id").collect()]
+    for size in (0, 1, 100, 2900, 3000, 5000):
+        assert {r.patient_id for r in patients.sample(people, size, 5).collect()} == set(ranked[:size])
+    assert patients.sample(people.limit(0), 10, 5).count() == 0

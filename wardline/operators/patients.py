@@ -88,11 +88,17 @@ def sample(patients: DataFrame, size: int = 100, seed: int = DEFAULT_SEED) -> Da
 
     Patients are ranked by a seeded hash of their id; the first ``size``
     are taken.  The rank depends only on seed and id, so the sample is the
-    same under any partitioning.
+    same under any partitioning.  Only about as many rows as are wanted get sorted.
     """
     if size < 0:
         raise ValueError("sample size must not be negative")
     ranked = patients.select("patient_id", F.xxhash64(F.lit(seed), F.col("patient_id")).alias("_rank"))
+    # ranks are spread evenly, so the lowest of them are found below a bound that nearly always holds enough
+    total = patients.count()
+    share = (size + 6 * size ** 0.5 + 20) / total if total else 1.0
+    if share < 1:
+        low = ranked.filter(F.col("_rank") < F.lit(int(share * 2**64) - 2**63))
+        ranked = low if low.count() >= size else ranked
     chosen = number_rows(ranked, [F.col("_rank"), F.col("patient_id")], "_n").filter(F.col("_n") <= size)
     return patients.join(chosen.select("patient_id"), "patient_id", "left_semi")
 
