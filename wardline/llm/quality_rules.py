@@ -1,11 +1,15 @@
 """Quality rules whose limits follow each language and source instead of fixed cutoffs.
 
-One pass counts each text's words, symbols and repetitions.  Quantile sketches of the resulting ratios are
-built per language and source, and merged into sketches per language and of the whole corpus; a group
-with too few documents takes the limits of the next wider one.  A ratio is an outlier beyond the upper
-quartile plus ``FENCE`` times the spread between the quartiles, which is the usual rule for outliers; the
-spread counts as at least the one given for the ratio, since most texts of a clean group have a ratio of 0.
-The limits, a row per group, are then joined to the counts.
+One pass counts each text's words, symbols and repetitions.  Quantile sketches of these counts by word are
+built per language and source, and merged into sketches per language and of the whole corpus.  A group's limit
+is its upper quantile plus ``FENCE`` times that quantile's distance from the median.  It is blended with the limit
+of the next wider group, which weighs as much as ``PRIOR_TEXTS`` texts, so a small group leans on its language
+and a large one speaks for itself.  Limits are blended by their logarithms, as a language whose sources differ
+widely has a very high one.  The limits, a row per group, are then joined to the counts.
+
+Counts are compared on a square root scale, on which chance moves rare and common things equally far.  There a
+text without any symbol has a value that depends on its length, so a group without symbols still has a spread and
+one symbol in a long text is no outlier.
 """
 
 from __future__ import annotations
@@ -21,11 +25,11 @@ from wardline.llm.texts import with_text_columns
 from wardline.llm.words import SPACED, RollingHash, Slice, find_words, mix, sums
 from wardline.session import materialize
 
-FENCE = 3.0
-GROUP_ROWS = 100
+FENCE = 6.0
+UPPER = 0.8  # quantile; up to a fifth of a group may be faulty without moving its limit
+PRIOR_TEXTS = 100
 SKETCH_K = 800
-# Ratios and their least spread: characters per word, symbols per word, repeated lines per word, repeated words.
-RATIOS = {"chars_per_word": 1.5, "symbols_per_word": 0.05, "dup_lines_per_word": 0.02, "repeated_words": 0.1}
+MEASURES = ["word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 _SYMBOL = np.zeros(256, bool)
@@ -77,36 +81,38 @@ def text_counts(part: Slice) -> Sequence[np.ndarray]:
     return [words.counts, chars, symbols, duplicates, repeats]
 
 
-def _ratios() -> dict[str, Column]:
-    words = F.greatest(F.col("n_words"), F.lit(1))
-    return {"chars_per_word": F.col("word_chars") / words, "symbols_per_word": F.col("n_symbols") / words,
-            "dup_lines_per_word": F.col("n_dup_lines") / words, "repeated_words": F.col("n_repeat_words") / words}
+def _by_word(count: str) -> Column:
+    """A count for each word of the text on a square root scale."""
+    return F.sqrt((F.col(count) + 0.375) / F.col("n_words"))
 
 
 def adaptive_limits(counts: DataFrame, by: tuple[str, str], fence: float = FENCE,
-                    group_rows: int = GROUP_ROWS) -> DataFrame:
-    """An upper limit per ratio for each pair of the columns ``by``, from mergeable quantile sketches."""
-    ratios = _ratios()
+                    prior_texts: int = PRIOR_TEXTS) -> DataFrame:
+    """An upper limit per measure for each pair of the columns ``by``, from mergeable quantile sketches.
+
+    The pair is in ``_by_`` columns.  Texts without words have no say; a pair with no other text has no row.
+    """
     n = F.sum("_n").alias("_n")
-    pairs = counts.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), *[
-        F.kll_sketch_agg_double(value.cast("double"), SKETCH_K).alias(name) for name, value in ratios.items()])
+    pairs = counts.filter("n_words > 0").groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), *[
+        F.kll_sketch_agg_double(_by_word(name), SKETCH_K).alias(name) for name in MEASURES])
     pairs = materialize(pairs, "quality-sketches")  # read three times below
-    merged = [F.kll_merge_agg_double(name, SKETCH_K).alias(name) for name in ratios]
+    merged = [F.kll_merge_agg_double(name, SKETCH_K).alias(name) for name in MEASURES]
     wide, all_rows = pairs.groupBy(by[0]).agg(n, *merged), pairs.agg(n, *merged)
 
     def limits(sketches: DataFrame, prefix: str) -> DataFrame:
-        low, high = [lambda c, q=q: F.kll_sketch_get_quantile_double(F.col(c), F.lit(q)) for q in (0.25, 0.75)]
+        middle, upper = [lambda c, q=q: F.kll_sketch_get_quantile_double(F.col(c), F.lit(q)) for q in (0.5, UPPER)]
         return sketches.select(
             *[F.col(c).alias(prefix + c) for c in sketches.columns if c in by], F.col("_n").alias(prefix + "n"),
-            *[(high(c) + fence * F.greatest(high(c) - low(c), F.lit(least))).alias(prefix + c)
-              for c, least in RATIOS.items()])
+            *[(upper(c) + fence * (upper(c) - middle(c))).alias(prefix + c) for c in MEASURES])
+
+    def blend(group: str, measure: str, wider: Column) -> Column:
+        size = F.col(f"{group}n")
+        return F.exp((size * F.log(group + measure) + prior_texts * F.log(wider)) / (size + prior_texts))
 
     own, wide, every = limits(pairs, "_own_"), limits(wide, "_wide_"), limits(all_rows, "_all_")
     joined = own.join(wide, F.col(f"_own_{by[0]}").eqNullSafe(F.col(f"_wide_{by[0]}"))).join(F.broadcast(every))
     return joined.select(*[F.col("_own_" + c).alias("_by_" + c) for c in by], *[
-        F.when(F.col("_own_n") >= group_rows, F.col("_own_" + c))
-        .when(F.col("_wide_n") >= group_rows, F.col("_wide_" + c)).otherwise(F.col("_all_" + c)).alias("limit_" + c)
-        for c in ratios])
+        blend("_own_", c, blend("_wide_", c, F.col("_all_" + c))).alias("limit_" + c) for c in MEASURES])
 
 
 def judge_quality(docs: DataFrame, by: tuple[str, str] = ("lang", "source"), keep: Sequence[str] = ("doc_id",),
@@ -114,17 +120,18 @@ def judge_quality(docs: DataFrame, by: tuple[str, str] = ("lang", "source"), kee
     """Counts of every text and whether it is kept.
 
     Words are runs of anything but ASCII white space.  ``base_failed`` is true below 50 words or if over
-    half of the words lie in runs of three that the text repeats; other texts are kept unless a ratio is
-    beyond the limit of their group.  A null text has no words and fails; null groups are groups like
-    others; repeated rows are judged one by one.
+    half of the words lie in runs of three that the text repeats; other texts are kept unless a measure is
+    beyond the limit of their group; one on the limit is not.  A null or empty text has no words and fails; null
+    groups are groups like others; repeated rows are judged one by one; texts of any length count whole.  An
+    empty table gives no rows.  Columns besides ``keep``, ``by`` and ``text`` are ignored, whatever their names.
     """
     counts = with_text_columns(docs, text, [*keep, *[c for c in by if c not in keep]], COUNTS, text_counts)
     counts = materialize(counts, "quality-counts")  # read by the sketches and by the join
     limits = adaptive_limits(counts, by)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     within = F.lit(True)
-    for name, value in _ratios().items():
-        within = within & (value <= F.col("limit_" + name))
+    for name in MEASURES:
+        within = within & (_by_word(name) <= F.col("limit_" + name))
     same = [counts[c].eqNullSafe(limits["_by_" + c]) for c in by]
     return counts.join(limits, same[0] & same[1], "left").select(
         *keep, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
