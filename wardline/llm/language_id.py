@@ -3,18 +3,18 @@
 The pieces are those of a fixed public subword vocabulary, and every single byte.  Each language has its
 own piece probabilities, fitted by expectation maximisation on word counts of labelled documents.  The
 forward algorithm gives the probability of a word as the sum over every way to cut it into pieces, so no
-single segmentation has to be chosen; a text's score is the sum over its words.  Every distinct word is
-scored once per task.
+single segmentation has to be chosen; a text's score is the sum over its words.  Sums are kept as logarithms, so
+a word may have any length, as in scripts that set no spaces.  Every distinct word is scored once per task.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.tables import read_documents, tokenizer_file
@@ -25,13 +25,11 @@ UNKNOWN = "und"
 # Words are runs of letters: everything beyond ASCII counts as one.
 LETTERS = byte_classes(b"abcdefghijklmnopqrstuvwxyz" + bytes(range(0x80, 0x100)), lower=True)
 START = b"\x01"  # stands before each word, as vocabularies mark pieces that begin one
-LONGEST_PIECE = 12  # bytes
-LONGEST_WORD = 48  # bytes; a longer run of letters is scored in parts of this length
-_SCALE = 16.0  # by byte, so that the probability of a long word is not rounded to 0
+STRETCH = 1 << 14  # places of a word that are in memory at once; the sums carry over to the next
+BATCH = 1 << 16  # places of all words that are summed together
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 SAMPLE_DOCUMENTS = 2_000
-SAMPLE_WORDS = 20_000
 ROUNDS = 4
 
 
@@ -45,16 +43,40 @@ def vocabulary_pieces(path: str) -> list[bytes]:
         text = model.id_to_piece(i).replace("▁", START.decode())
         if not model.is_control(i) and not model.is_byte(i) and text.lstrip(START.decode()).isalpha():
             pieces.add(text.lower().encode())
-    return sorted(p for p in pieces if len(p) <= LONGEST_PIECE)
+    return sorted(pieces)
+
+
+@dataclass
+class Matches:
+    """Pieces found in some words: word ``row`` has ``piece`` from place ``start`` to ``end``."""
+
+    row: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    piece: np.ndarray
+
+
+def _sum_paths(total: np.ndarray, row: np.ndarray, source: np.ndarray, target: np.ndarray, logs: np.ndarray,
+               step: int) -> None:
+    """Fill ``total[row, target]`` with the log sum over all ways there, going up (step 1) or down (-1)."""
+    order = np.lexsort((row, step * target))
+    row, source, target, logs = row[order], source[order], target[order], logs[order]
+    bounds = np.flatnonzero(np.diff(target, prepend=-1, append=-1)).tolist()
+    for a, b in zip(bounds, bounds[1:]):
+        ways = total[row[a:b], source[a:b]] + logs[a:b]
+        first = np.flatnonzero(np.diff(row[a:b], prepend=-1))
+        top = np.maximum.reduceat(ways, first)
+        ways = np.exp(ways - np.repeat(top, np.diff(first, append=b - a), axis=0))
+        total[row[a:b][first], target[a]] = top + np.log(np.add.reduceat(ways, first))
 
 
 @dataclass
 class PieceModel:
-    """Piece probabilities by language: ``weights[piece, language]``, each times ``_SCALE`` per byte."""
+    """Piece probabilities by language: ``logs[piece, language]``."""
 
     languages: list[str]
     pieces: list[bytes]
-    weights: np.ndarray
+    logs: np.ndarray
 
     def __post_init__(self) -> None:
         hashes = np.zeros(len(self.pieces), np.uint64)
@@ -68,110 +90,92 @@ class PieceModel:
         self._hashes, self._order = hashes[order], order
         self._known = np.zeros(1 << 20, bool)
         self._known[hashes >> np.uint64(44)] = True
+        self._lengths = {len(p) for p in self.pieces}
+        self.longest = max(self._lengths)
 
-    def lattice(self, words: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Lengths of some words of similar length, and by piece length the piece at each place, or -1."""
-        size = np.array([len(w) for w in words])
-        most = int(size.max())
-        letters = np.frombuffer(b"".join(w.ljust(most, b"\0") for w in words), np.uint8).reshape(len(words), most)
+    def matches(self, letters: np.ndarray, size: np.ndarray) -> Matches:
+        """Every piece in words of the given sizes, which are the rows of ``letters``."""
+        most = letters.shape[1]
         inside = np.arange(most) < size[:, None]
         h, found = np.zeros(letters.shape, np.uint64), []
-        for length in range(1, min(LONGEST_PIECE, most) + 1):
+        for length in range(1, min(self.longest, most) + 1):
             h = h[:, :most - length + 1] * _BASE + letters[:, length - 1:] + np.uint64(1)
+            if length not in self._lengths:
+                continue
             mixed = mix(h)
-            piece = np.full(h.shape, -1, np.int32)
-            maybe = np.nonzero(self._known[mixed >> np.uint64(44)] & inside[:, length - 1:])
-            wanted = mixed[maybe]
+            row, start = np.nonzero(self._known[mixed >> np.uint64(44)] & inside[:, length - 1:])
+            wanted = mixed[row, start]
             at = np.minimum(np.searchsorted(self._hashes, wanted), len(self._hashes) - 1)
-            piece[maybe] = np.where(self._hashes[at] == wanted, self._order[at], -1)
-            found.append(piece)
-        return size, found
-
-    def forward(self, size: np.ndarray, found: list[np.ndarray]) -> np.ndarray:
-        """By word, place and language: the sum over all segmentations of the letters before the place."""
-        weights = np.vstack([self.weights, np.zeros((1, len(self.languages)))])  # a piece of -1 has no weight
-        total = np.zeros((len(size), int(size.max()) + 1, len(self.languages)))
-        total[:, 0] = 1
-        for end in range(1, total.shape[1]):
-            for length in range(1, min(len(found), end) + 1):
-                piece = found[length - 1][:, end - length]
-                rows = np.flatnonzero(piece >= 0)
-                total[rows, end] += total[rows, end - length] * weights[piece[rows]]
-        return total
-
-    def backward(self, size: np.ndarray, found: list[np.ndarray]) -> np.ndarray:
-        """The same from the end of each word to its start."""
-        total = np.zeros((len(size), int(size.max()) + 1, len(self.languages)))
-        total[np.arange(len(size)), size] = 1
-        for start in range(total.shape[1] - 2, -1, -1):
-            for length in range(1, min(len(found), total.shape[1] - 1 - start) + 1):
-                piece = found[length - 1][:, start]
-                rows = np.flatnonzero(piece >= 0)
-                total[rows, start] += total[rows, start + length] * self.weights[piece[rows]]
-        return total
+            same = self._hashes[at] == wanted
+            found.append((row[same], start[same], start[same] + length, self._order[at[same]]))
+        return Matches(*[np.concatenate(column) for column in zip(*found)])
 
     def score(self, words: list[bytes]) -> np.ndarray:
         """Log probability of each word by language."""
-        parts, owner = _parts(words)
-        size = np.array([len(p) for p in parts])
-        logs = np.zeros((len(parts), len(self.languages)))
-        order = np.argsort(size, kind="stable")
-        for i in range(0, len(order), 4096):
-            some = order[i:i + 4096]
-            length, found = self.lattice([parts[k] for k in some])
-            whole = self.forward(length, found)[np.arange(len(some)), length]
-            logs[some] = np.log(np.maximum(whole, 1e-300)) - length[:, None] * np.log(_SCALE)
         out = np.zeros((len(words), len(self.languages)))
-        np.add.at(out, owner, logs)
+        for some, letters, size in _batches(words):
+            lowest, before = 0, np.zeros((len(some), 1, len(self.languages)))  # sums at places lowest to begin
+            for begin in range(0, letters.shape[1], STRETCH):
+                stop = min(begin + STRETCH, letters.shape[1])
+                found = self.matches(letters[:, lowest:stop], size - lowest)
+                new = found.end > begin - lowest
+                total = np.full((len(some), stop - lowest + 1, len(self.languages)), -np.inf)
+                total[:, :before.shape[1]] = before
+                _sum_paths(total, found.row[new], found.start[new], found.end[new], self.logs[found.piece[new]], 1)
+                ending = np.flatnonzero((size > begin) & (size <= stop))
+                out[some[ending]] = total[ending, size[ending] - lowest]
+                following = max(0, stop - self.longest + 1)
+                lowest, before = following, total[:, following - lowest:]
         return out
 
 
-def _parts(words: list[bytes]) -> tuple[list[bytes], np.ndarray]:
-    parts, owner = [], []
-    for i, word in enumerate(words):
-        word = START + word.decode("utf-8", "replace").lower().encode()
-        for k in range(0, len(word), LONGEST_WORD):
-            parts.append(word[k:k + LONGEST_WORD])
-            owner.append(i)
-    return parts, np.array(owner, np.int64)
+def _batches(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Words of similar length: their numbers, their letters as a matrix, and their sizes."""
+    marked = [START + w.decode("utf-8", "replace").lower().encode() for w in words]
+    size = np.array([len(w) for w in marked], np.int64)
+    order, first = np.argsort(size, kind="stable"), 0
+    while first < len(order):
+        # sizes ascend, so the last word of a batch sets its width
+        width = size[order[first:first + BATCH]]
+        count = max(1, int(np.searchsorted(width * np.arange(1, len(width) + 1), BATCH, "right")))
+        some = order[first:first + count]
+        most = int(size[some[-1]])
+        letters = np.frombuffer(b"".join(marked[k].ljust(most, b"\0") for k in some), np.uint8)
+        yield some, letters.reshape(len(some), most), size[some]
+        first += count
 
 
 def fit_pieces(pieces: list[bytes], words: dict[str, list[tuple[str, int]]], rounds: int = ROUNDS) -> PieceModel:
     """Expectation maximisation of the piece probabilities of each language on its word counts."""
     languages = sorted(words)
-    scale = _SCALE ** np.array([len(p) for p in pieces], float)[:, None]
-    weights = []
+    # shorter pieces start as the more likely ones
+    share = 1.0 / 256.0 ** np.minimum([len(p) for p in pieces], 3)
+    share = 0.5 * share / share.sum() + 0.5 / len(pieces)
+    logs = []
     for language in languages:
-        parts, owner = _parts([w.encode() for w, _ in words[language]])
-        counts = np.array([n for _, n in words[language]], float)[owner]
-        order = np.argsort([len(p) for p in parts], kind="stable")
-        # shorter pieces start as the more likely ones
-        share = 1.0 / (256.0 ** np.minimum([len(p) for p in pieces], 3))[:, None]
-        share = 0.5 * share / share.sum() + 0.5 / len(pieces)
-        model = PieceModel([language], pieces, share * scale)
+        counts = np.array([n for _, n in words[language]], float)
+        model = PieceModel([language], pieces, np.log(share)[:, None])
         for _ in range(rounds):
             expected = np.zeros(len(pieces))
-            for i in range(0, len(order), 4096):
-                some = order[i:i + 4096]
-                size, found = model.lattice([parts[k] for k in some])
-                ahead, behind = model.forward(size, found)[..., 0], model.backward(size, found)[..., 0]
-                per_word = counts[some] / np.maximum(behind[:, 0], 1e-300)
-                for length, piece in enumerate(found, 1):
-                    row, at = np.nonzero(piece >= 0)
-                    own = piece[row, at]
-                    expected += np.bincount(own, ahead[row, at] * model.weights[own, 0] * behind[row, at + length]
-                                            * per_word[row], len(pieces))
+            for some, letters, size in _batches([w.encode() for w, _ in words[language]]):
+                found = model.matches(letters, size)
+                own = model.logs[found.piece]
+                ahead, behind = np.full((2, len(some), letters.shape[1] + 1, 1), -np.inf)
+                ahead[:, 0] = behind[np.arange(len(some)), size] = 0
+                _sum_paths(ahead, found.row, found.start, found.end, own, 1)
+                _sum_paths(behind, found.row, found.end, found.start, own, -1)
+                use = ahead[found.row, found.start] + own + behind[found.row, found.end] - behind[found.row, 0]
+                expected += np.bincount(found.piece, np.exp(use[:, 0]) * counts[some][found.row], len(pieces))
             smooth = expected + 0.05
-            model.weights = (smooth / smooth.sum())[:, None] * scale
-        weights.append(model.weights)
-    return PieceModel(languages, pieces, np.hstack(weights) if weights else np.zeros((len(pieces), 0)))
+            model.logs = np.log(smooth / smooth.sum())[:, None]
+        logs.append(model.logs)
+    return PieceModel(languages, pieces, np.hstack(logs) if logs else np.zeros((len(pieces), 0)))
 
 
-def sample_words(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS,
-                 words: int = SAMPLE_WORDS) -> dict[str, list[tuple[str, int]]]:
-    """The most frequent words of a bounded sample of each language's documents (columns lang, text).
+def sample_words(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> dict[str, list[tuple[str, int]]]:
+    """All words of a bounded sample of each language's documents (columns lang, text), with their counts.
 
-    At most about ``documents`` texts by language, chosen by a hash, and ``words`` words of them.
+    At most about ``documents`` texts by language, chosen by a hash.
     """
     labelled = labelled.filter("lang is not null and text is not null")
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows"))
@@ -179,9 +183,8 @@ def sample_words(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS,
     chosen = labelled.join(F.broadcast(sizes), "lang").filter(place < documents / F.col("_rows"))
     counted = chosen.select("lang", F.explode(F.split(F.lower("text"), r"[\x00-\x60\x7B-\x7F]+")).alias("word")).filter(
         "word <> ''").groupBy("lang", "word").count()
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     out: dict[str, list[tuple[str, int]]] = {}
-    for row in counted.withColumn("_rank", rank).filter(F.col("_rank") <= words).collect():
+    for row in counted.collect():
         out.setdefault(row["lang"], []).append((row["word"], row["count"]))
     return {language: sorted(found) for language, found in out.items()}
 
@@ -211,7 +214,8 @@ def identify_language(docs: DataFrame, model: PieceModel, keep: Sequence[str] =
     """``lang_pred`` and its probability ``score`` among the model's languages, for every text.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model has
-    learned no language.  Equally likely languages go by name.  Repeated rows are judged one by one.
+    learned no language.  Equally likely languages go by name.  Repeated rows are judged one by one, texts and words
+    of any length whole.  An empty table gives no rows.  Columns besides ``keep`` and ``text`` are ignored.
     """
     has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     if not model.languages:
