@@ -18,6 +18,7 @@ CASES = [
     (selection.cohort_filter, selection.COHORT_FILTER_SQL),
     (selection.keep_rule_mothers, selection.KEEP_RULE_MOTHERS_SQL),
     (selection.larc_study_encounters, selection.LARC_STUDY_ENCOUNTERS_SQL),
+    (selection.study_matched_controls, selection.STUDY_MATCHED_CONTROLS_SQL),
     (selection.facility_ids, selection.FACILITY_IDS_SQL),
     (selection.payer_enrichment, selection.PAYER_ENRICHMENT_SQL),
     (selection.language_fanout, selection.LANGUAGE_FANOUT_SQL),

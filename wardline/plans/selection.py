@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions import codes
+from wardline.functions import codes, dates
 from wardline.functions.draws import DEFAULT_SEED
 from wardline.operators import cities, encounters, enrich, patients
+from wardline.operators.pairing import matched_controls
 from wardline.plans import sql_text as q
 from wardline.sources.lookups import city_lookup, registry_lookup
 from wardline.sources.tables import read_table
@@ -142,6 +143,35 @@ WHERE encounter_class = 'emergency' AND patient_id IN (
 """
 
 
+def study_matched_controls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Women of the study who received a device, each with one of like county and age who did not."""
+    women = patients.cohort(read_table(spark, source_dir, "patients"), sex=STUDY_SEX, min_age=STUDY_MIN_AGE,
+                            max_age=STUDY_MAX_AGE, state=STUDY_STATE, as_of=STUDY_AS_OF)
+    mothers = patients.with_children(women, read_table(spark, source_dir, "patient_attributes")).select(
+        "patient_id", "county",
+        F.floor((dates.completed_years(F.col("birth_date"), F.lit(STUDY_AS_OF)) + 1) / 5).cast("int").alias("age_band"))
+    devices = read_table(spark, source_dir, "procedures").filter(
+        F.col("code").isin(*codes.DEVICE_CONCEPTS)).select("patient_id").distinct()
+    return matched_controls(mothers.join(devices, "patient_id", "left_semi"), mothers.join(devices, "patient_id", "left_anti"),
+                            ["county", "age_band"], "patient_id")
+
+
+STUDY_MATCHED_CONTROLS_SQL = f"""
+WITH women AS (
+  SELECT patient_id, county, CAST(({q.years_between('birth_date', "DATE '2024-12-31'")} + 1) // 5 AS INTEGER) AS age_band,
+    patient_id IN (SELECT patient_id FROM procedures
+                   WHERE code IN ('65200003', '169553002') AND patient_id IS NOT NULL) AS device
+  FROM patients
+  WHERE sex = 'F' AND state = 'California'
+    AND {q.years_between('birth_date', "DATE '2024-12-31'")} BETWEEN 15 AND 50
+    AND patient_id IN (SELECT patient_id FROM patient_attributes WHERE number_of_children >= 1)),
+placed AS (SELECT *, row_number() OVER (PARTITION BY county, age_band, device ORDER BY patient_id) AS place FROM women)
+SELECT a.patient_id AS case_id, a.county, a.age_band, b.patient_id AS control_id
+FROM (FROM placed WHERE device) a LEFT JOIN (FROM placed WHERE NOT device) b
+  ON a.county IS NOT DISTINCT FROM b.county AND a.age_band = b.age_band AND a.place = b.place
+"""
+
+
 def facility_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """State facility ids and hospital ZIP of every inpatient encounter row."""
     src = {t: read_table(spark, source_dir, t) for t in
